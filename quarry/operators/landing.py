@@ -82,6 +82,8 @@ def merge_latest(
     map-side, so a key holding a large share of the rows never lands whole
     in one task.
     """
+    if updates.isEmpty():
+        return
     bucket = F.pmod(F.xxhash64(*[F.col(k) for k in key]), F.lit(buckets)).cast("int")
     incoming = updates.withColumn(BUCKET, bucket)
     existing = read_or_none(spark, target)
@@ -98,7 +100,7 @@ def merge_latest(
     staging = f"{staging_root.rstrip('/')}/merge-{uuid.uuid4().hex[:12]}"
     merged.write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
     (
-        spark.read.parquet(staging)
+        spark.read.schema(merged.schema).parquet(staging)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(BUCKET)
