@@ -8,6 +8,10 @@ histories, tree nodes, topic matrices) come back to the driver.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark import StorageLevel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +20,24 @@ from pyspark.sql import types as T
 from quarry.session import work_dir
 
 
+@contextmanager
+def persisted(*frames: DataFrame) -> Iterator[None]:
+    """Keep DataFrames cached (memory, spilling to disk) for the duration of a fit.
+
+    Iterative estimators and multi-pass reports read their input many times;
+    without this each pass would re-read and re-parse the source.  Caches
+    are released on exit; a lost executor's blocks are recomputed from
+    lineage.
+    """
+    for df in frames:
+        df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield
+    finally:
+        for df in frames:
+            df.unpersist()
+
+
 def class_one_probability(probability: str = "probability") -> Column:
     """The class-1 entry of an MLlib probability vector."""
     return F.get(vector_to_array(F.col(probability)), 1)

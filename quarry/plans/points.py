@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import clusters as C
 from quarry.operators.metrics import accuracy, metrics_by_label, regression_metrics, weighted_metrics
-from quarry.operators.models import forest_nodes, loss_history, require_two_classes, tree_nodes
+from quarry.operators.models import forest_nodes, loss_history, persisted, require_two_classes, tree_nodes
 from quarry.operators.sampling import keyed_split
 from quarry.plans.specimens import binary_logistic_report
 from quarry.session import work_dir
@@ -113,7 +113,8 @@ def multiclass_logistic_report(spark: SparkSession, folder: str) -> MulticlassRe
     """Softmax logistic model (maxIter 10, regParam 0.3, elasticNet 0.8) on the
     three-class points, with per-label and weighted training metrics."""
     pts, _ = _points(spark, folder, "multiclass")
-    model = LogisticRegression(maxIter=10, regParam=0.3, elasticNetParam=0.8, family="multinomial").fit(pts)
+    with persisted(pts):
+        model = LogisticRegression(maxIter=10, regParam=0.3, elasticNetParam=0.8, family="multinomial").fit(pts)
     pred = model.transform(pts).select("label", "prediction")
     return MulticlassReport(
         metrics_by_label(pred),
@@ -145,15 +146,16 @@ def _indexed_tree_fit(spark: SparkSession, folder: str, classifier, weights) ->
     """Index labels and features on all rows, split by key, fit, restore labels."""
     pts, _ = _points(spark, folder, "multiclass")
     pts = pts.select("path", "line_no", "label", "features")
-    label_idx = StringIndexer(inputCol="label", outputCol="indexed_label").fit(pts)
-    feature_idx = VectorIndexer(inputCol="features", outputCol="indexed_features", maxCategories=4).fit(pts)
-    train, test = keyed_split(pts, weights, SPLIT_SEED, "path", "line_no")
-    restore = IndexToString(inputCol="prediction", outputCol="predicted_text", labels=label_idx.labels)
-    model = Pipeline(stages=[label_idx, feature_idx, classifier, restore]).fit(train)
-    pred = model.transform(test).select(
-        "path", "line_no", "label", F.col("predicted_text").cast("double").alias("predicted_label")
-    )
-    err = accuracy(pred, "label", "predicted_label").first()["error"]
+    with persisted(pts):
+        label_idx = StringIndexer(inputCol="label", outputCol="indexed_label").fit(pts)
+        feature_idx = VectorIndexer(inputCol="features", outputCol="indexed_features", maxCategories=4).fit(pts)
+        train, test = keyed_split(pts, weights, SPLIT_SEED, "path", "line_no")
+        restore = IndexToString(inputCol="prediction", outputCol="predicted_text", labels=label_idx.labels)
+        model = Pipeline(stages=[label_idx, feature_idx, classifier, restore]).fit(train)
+        pred = model.transform(test).select(
+            "path", "line_no", "label", F.col("predicted_text").cast("double").alias("predicted_label")
+        )
+        err = accuracy(pred, "label", "predicted_label").first()["error"]
     return TreeReport(pred, err, model.stages[2])
 
 
@@ -192,9 +194,11 @@ def perceptron_report(spark: SparkSession, folder: str) -> tuple[DataFrame, floa
     pts, width = _points(spark, folder, "multiclass", 4)
     train, test = keyed_split(pts, [0.6, 0.4], SPLIT_SEED, "path", "line_no")
     mlp = MultilayerPerceptronClassifier(layers=[width, 5, 4, 3], blockSize=128, seed=SPLIT_SEED, maxIter=100)
-    model = mlp.fit(train)
-    pred = model.transform(test).select("path", "line_no", "label", "prediction")
-    return pred, accuracy(pred).first()["accuracy"]
+    with persisted(pts):
+        model = mlp.fit(train)
+        pred = model.transform(test).select("path", "line_no", "label", "prediction")
+        acc = accuracy(pred).first()["accuracy"]
+    return pred, acc
 
 
 def perceptron_classification(spark: SparkSession, folder: str) -> DataFrame:
@@ -213,10 +217,11 @@ class NaiveBayesReport:
 def naive_bayes_report(spark: SparkSession, folder: str) -> NaiveBayesReport:
     pts, _ = _points(spark, folder, "binary")
     train, test = keyed_split(pts, [0.6, 0.4], SPLIT_SEED, "path", "line_no")
-    model = NaiveBayes(smoothing=1.0, modelType="multinomial").fit(train)
-    pred = model.transform(test).select("path", "line_no", "label", "prediction")
-    return NaiveBayesReport(pred, accuracy(pred).first()["accuracy"], model.pi.toArray().tolist(),
-                            model.theta.toArray().tolist())
+    with persisted(pts):
+        model = NaiveBayes(smoothing=1.0, modelType="multinomial").fit(train)
+        pred = model.transform(test).select("path", "line_no", "label", "prediction")
+        acc = accuracy(pred).first()["accuracy"]
+    return NaiveBayesReport(pred, acc, model.pi.toArray().tolist(), model.theta.toArray().tolist())
 
 
 def naive_bayes_classification(spark: SparkSession, folder: str) -> DataFrame:
@@ -241,9 +246,10 @@ class LinearReport:
 
 def linear_regression_fit(spark: SparkSession, folder: str) -> LinearReport:
     pts = _regression_points(spark, folder)
-    model = LinearRegression(maxIter=10, regParam=0.3, elasticNetParam=0.8).fit(pts)
-    pred = model.transform(pts).select("path", "line_no", "label", "prediction")
-    m = regression_metrics(pred).first()
+    with persisted(pts):
+        model = LinearRegression(maxIter=10, regParam=0.3, elasticNetParam=0.8).fit(pts)
+        pred = model.transform(pts).select("path", "line_no", "label", "prediction")
+        m = regression_metrics(pred).first()
     summary = spark.createDataFrame(
         [([float(c) for c in model.coefficients.toArray()], float(model.intercept),
           int(model.summary.totalIterations), float(m["rmse"]), float(m["r2"]))],
@@ -272,22 +278,25 @@ def glm_fit(spark: SparkSession, folder: str):
 
 def glm_gaussian_coefficients(spark: SparkSession, folder: str) -> DataFrame:
     """Penalised Gaussian GLM: coefficient, standard error, t and p per term."""
-    model, _ = glm_fit(spark, folder)
-    s = model.summary
-    coefs = [float(c) for c in model.coefficients.toArray()] + [float(model.intercept)]
-    terms = [f"x{i}" for i in range(len(coefs) - 1)] + ["intercept"]
-    rows = list(zip(terms, coefs, [float(v) for v in s.coefficientStandardErrors],
-                    [float(v) for v in s.tValues], [float(v) for v in s.pValues]))
+    model, pts = glm_fit(spark, folder)
+    with persisted(pts):
+        s = model.summary
+        coefs = [float(c) for c in model.coefficients.toArray()] + [float(model.intercept)]
+        terms = [f"x{i}" for i in range(len(coefs) - 1)] + ["intercept"]
+        rows = list(zip(terms, coefs, [float(v) for v in s.coefficientStandardErrors],
+                        [float(v) for v in s.tValues], [float(v) for v in s.pValues]))
     return spark.createDataFrame(rows, "term string, coefficient double, std_error double, t_value double, p_value double")
 
 
 def glm_fit_statistics(spark: SparkSession, folder: str) -> DataFrame:
     """Deviance, null deviance, degrees of freedom, dispersion and AIC of the GLM."""
-    model, _ = glm_fit(spark, folder)
-    s = model.summary
+    model, pts = glm_fit(spark, folder)
+    with persisted(pts):
+        s = model.summary
+        row = (float(s.deviance), float(s.nullDeviance), int(s.residualDegreeOfFreedom),
+               int(s.residualDegreeOfFreedomNull), float(s.dispersion), float(s.aic))
     return spark.createDataFrame(
-        [(float(s.deviance), float(s.nullDeviance), int(s.residualDegreeOfFreedom),
-          int(s.residualDegreeOfFreedomNull), float(s.dispersion), float(s.aic))],
+        [row],
         "deviance double, null_deviance double, residual_df bigint, null_df bigint, dispersion double, aic double",
     )
 
@@ -311,9 +320,11 @@ def random_forest_regression_report(spark: SparkSession, folder: str) -> ForestR
     train, test = keyed_split(pts, [0.7, 0.3], SPLIT_SEED, "path", "line_no")
     forest = RandomForestRegressor(featuresCol="indexed_features", numTrees=20, maxDepth=5, maxBins=32,
                                    impurity="variance", seed=SPLIT_SEED)
-    model = Pipeline(stages=[indexer, forest]).fit(train)
-    pred = model.transform(test).select("path", "line_no", "label", "prediction")
-    return ForestRegressionReport(pred, regression_metrics(pred).first()["rmse"], model.stages[1])
+    with persisted(pts):
+        model = Pipeline(stages=[indexer, forest]).fit(train)
+        pred = model.transform(test).select("path", "line_no", "label", "prediction")
+        rmse = regression_metrics(pred).first()["rmse"]
+    return ForestRegressionReport(pred, rmse, model.stages[1])
 
 
 def random_forest_regression(spark: SparkSession, folder: str) -> DataFrame:
@@ -357,12 +368,13 @@ def kmeans_assignments(spark: SparkSession, folder: str) -> DataFrame:
 def kmeans_cluster_report(spark: SparkSession, folder: str) -> DataFrame:
     """k-means (k = 2): centre, size and overall silhouette per cluster."""
     pts = _cluster_points(spark, folder)
-    model = KMeans(k=2, seed=1, featuresCol="features", predictionCol="raw").fit(pts)
-    assigned = model.transform(pts)
-    centres = {i: [float(v) for v in c] for i, c in enumerate(model.clusterCenters())}
-    mapping = C.renumber_by_centre(centres)
-    sizes = {r["raw"]: r["n"] for r in assigned.groupBy("raw").agg(F.count(F.lit(1)).alias("n")).collect()}
-    sil = C.silhouette(assigned, "x", "raw", 3).first()["silhouette"]
+    with persisted(pts):
+        model = KMeans(k=2, seed=1, featuresCol="features", predictionCol="raw").fit(pts)
+        assigned = model.transform(pts)
+        centres = {i: [float(v) for v in c] for i, c in enumerate(model.clusterCenters())}
+        mapping = C.renumber_by_centre(centres)
+        sizes = {r["raw"]: r["n"] for r in assigned.groupBy("raw").agg(F.count(F.lit(1)).alias("n")).collect()}
+        sil = C.silhouette(assigned, "x", "raw", 3).first()["silhouette"]
     rows = [(mapping[i], centres[i], int(sizes.get(i, 0)), sil) for i in centres]
     return spark.createDataFrame(sorted(rows), "cluster int, center array<double>, size bigint, silhouette double")
 
@@ -370,10 +382,11 @@ def kmeans_cluster_report(spark: SparkSession, folder: str) -> DataFrame:
 def bisecting_kmeans_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Top-down bisection into 2 clusters: mean centre, size and total cost."""
     pts = _cluster_points(spark, folder)
-    model = BisectingKMeans(k=2, seed=1, featuresCol="features", predictionCol="raw").fit(pts)
-    assigned, stats = _renumbered(model.transform(pts), "raw")
-    centres = {s["cluster"]: s["centre"] for s in stats}
-    cost = assigned.agg(F.sum(C.assigned_cost(F.col("x"), F.col("cluster"), centres, 3))).first()[0]
+    with persisted(pts):
+        model = BisectingKMeans(k=2, seed=1, featuresCol="features", predictionCol="raw").fit(pts)
+        assigned, stats = _renumbered(model.transform(pts), "raw")
+        centres = {s["cluster"]: s["centre"] for s in stats}
+        cost = assigned.agg(F.sum(C.assigned_cost(F.col("x"), F.col("cluster"), centres, 3))).first()[0]
     rows = [(s["cluster"], s["centre"], s["n"], float(cost)) for s in stats]
     return spark.createDataFrame(rows, "cluster int, center array<double>, size bigint, cost double")
 
@@ -387,7 +400,8 @@ class MixtureReport:
 
 def gaussian_mixture_report(spark: SparkSession, folder: str, seed: int = 1) -> MixtureReport:
     pts = _cluster_points(spark, folder)
-    model = GaussianMixture(k=2, seed=seed, maxIter=100, tol=0.01, featuresCol="features").fit(pts)
+    with persisted(pts):
+        model = GaussianMixture(k=2, seed=seed, maxIter=100, tol=0.01, featuresCol="features").fit(pts)
     comps = []
     for i, (w, g) in enumerate(zip(model.weights, model.gaussians)):
         comps.append((i, float(w), [float(v) for v in g.mean.toArray()],
@@ -437,7 +451,9 @@ class TopicReport:
 def lda_report(spark: SparkSession, folder: str, seed: int = 1) -> TopicReport:
     docs, _ = _points(spark, folder, "term_counts")
     docs = docs.select("path", "line_no", "features")
-    model = LDA(k=10, maxIter=10, seed=seed, featuresCol="features").fit(docs)
+    with persisted(docs):
+        model = LDA(k=10, maxIter=10, seed=seed, featuresCol="features").fit(docs)
+        bounds = (float(model.logLikelihood(docs)), float(model.logPerplexity(docs)))
     topics = model.describeTopics(3).select(
         F.col("topic").cast("int").alias("topic"),
         F.posexplode(F.arrays_zip("termIndices", "termWeights")).alias("pos", "t"),
@@ -448,7 +464,7 @@ def lda_report(spark: SparkSession, folder: str, seed: int = 1) -> TopicReport:
         F.col("t.termWeights").alias("weight"),
     )
     documents = model.transform(docs).select("path", "line_no", vector_to_array("topicDistribution").alias("topics"))
-    return TopicReport(topics, documents, float(model.logLikelihood(docs)), float(model.logPerplexity(docs)))
+    return TopicReport(topics, documents, *bounds)
 
 
 def lda_topic_report(spark: SparkSession, folder: str) -> DataFrame:

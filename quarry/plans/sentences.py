@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from quarry.functions.text import collapse_whitespace, nfc, terms, tokenize, words
 from quarry.operators.landing import append_new
 from quarry.operators.metrics import accuracy
-from quarry.operators.models import class_one_probability
+from quarry.operators.models import class_one_probability, persisted
 from quarry.operators.ranking import top_k_per_group
 from quarry.operators.sampling import keyed_split
 from quarry.session import work_dir
@@ -180,8 +180,9 @@ def word2vec(spark: SparkSession, folder: str, seed: int = SEED, partitions: int
     serial; raise it on a large corpus).
     """
     df = sentences(spark, folder).select("sentence_id", words(F.col("text")).alias("words"))
-    model = Word2Vec(vectorSize=3, minCount=0, seed=seed, numPartitions=partitions, inputCol="words",
-                     outputCol="v").fit(df)
+    with persisted(df):
+        model = Word2Vec(vectorSize=3, minCount=0, seed=seed, numPartitions=partitions, inputCol="words",
+                         outputCol="v").fit(df)
     out = model.transform(df).select("sentence_id", vector_to_array("v").alias("vector"))
     table = model.getVectors().select("word", vector_to_array("vector").alias("vector"))
     return WordVectors(out, table)
@@ -225,11 +226,12 @@ def train_sentence_classifier(spark: SparkSession, folder: str, model_path: str
     sentences and save the fitted unit to ``model_path``."""
     labelled = sentences(spark, folder).where(F.col("label").isNotNull()).select("sentence_id", "text", "label")
     train, test = keyed_split(labelled, [0.7, 0.3], SEED, "sentence_id")
-    held = text_classifier().fit(train).transform(test)
-    acc = accuracy(held).first()["accuracy"]
-    majority = test.agg(F.avg("label").alias("p")).first()["p"] or 0.0
-    model_path = model_path or work_dir(spark, "sentence_classifier")
-    text_classifier().fit(labelled).write().overwrite().save(model_path)
+    with persisted(labelled):
+        held = text_classifier().fit(train).transform(test)
+        acc = accuracy(held).first()["accuracy"]
+        majority = test.agg(F.avg("label").alias("p")).first()["p"] or 0.0
+        model_path = model_path or work_dir(spark, "sentence_classifier")
+        text_classifier().fit(labelled).write().overwrite().save(model_path)
     return ClassifierRun(model_path, acc, max(majority, 1 - majority))
 
 
@@ -277,7 +279,8 @@ def sentence_topics(spark: SparkSession, folder: str, seed: int = SEED, vocab_si
     df = sentences(spark, folder).select("sentence_id", terms(F.col("text")).alias("tokens"))
     vocab = learn_vocabulary(df, "tokens", vocab_size, 2)
     counts = fixed_vocabulary_model(vocab).setOutputCol("features").transform(df)
-    model = LDA(k=10, maxIter=10, seed=seed).fit(counts)
+    with persisted(counts):
+        model = LDA(k=10, maxIter=10, seed=seed).fit(counts)
     vocab_col = F.array(*[F.lit(t) for t in vocab])
     topics = model.describeTopics(3).select(
         F.col("topic").cast("int").alias("topic"),

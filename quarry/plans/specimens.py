@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import curves
-from quarry.operators.models import class_one_probability, loss_history
+from quarry.operators.models import class_one_probability, loss_history, persisted
 from quarry.sources import measurements as M
 from quarry.sources.tables import landed_lines
 
@@ -143,11 +143,13 @@ def binary_logistic_report(
     """
     lr = LogisticRegression(maxIter=max_iter, regParam=reg_param, elasticNetParam=elastic_net,
                             family="binomial")
-    model = lr.fit(rows)
-    scored = model.transform(rows).select("label", class_one_probability().alias("score"))
-    auc = curves.area_under_roc(scored).first()["auc"]
-    f1 = curves.f1_by_threshold(scored)
-    best = curves.best_threshold(f1).first()
+    with persisted(rows):
+        model = lr.fit(rows)
+        scored = model.transform(rows).select("label", class_one_probability().alias("score"))
+        with persisted(scored):
+            auc = curves.area_under_roc(scored).first()["auc"]
+            f1 = curves.f1_by_threshold(scored)
+            best = curves.best_threshold(f1).first()
     model.setThreshold(float(best["threshold"]))
     summary = spark.createDataFrame(
         [(
@@ -176,7 +178,7 @@ def specimen_binary_logistic(spark: SparkSession, folder: str) -> DataFrame:
 
 def logistic_loss_history(spark: SparkSession, folder: str) -> DataFrame:
     """Penalised objective per iteration of the specimen logistic fit."""
-    model = LogisticRegression(maxIter=10, regParam=0.3, elasticNetParam=0.8, family="binomial").fit(
-        _specimen_training(spark, folder)
-    )
+    rows = _specimen_training(spark, folder)
+    with persisted(rows):
+        model = LogisticRegression(maxIter=10, regParam=0.3, elasticNetParam=0.8, family="binomial").fit(rows)
     return loss_history(spark, model.summary.objectiveHistory)

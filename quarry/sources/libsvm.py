@@ -24,38 +24,38 @@ def parse_points(lines: DataFrame) -> DataFrame:
 
     Output: the input columns plus ``dataset``, ``label``, ``indices``
     (file index - 1), ``values``, ``items`` (index:value count), ``reason``
-    (null for valid lines).
+    (null for valid lines).  Each step reads the previous step's column, so
+    a line is split once and every check is linear (or n log n) in its items.
     """
-    body = F.trim(F.col("line"))
-    parts = F.split(body, " +", -1)
-    label_text = F.get(parts, 0)
-    items = F.slice(parts, 2, F.size(parts))
-    item_ok = F.forall(items, lambda it: it.rlike(ITEM_PATTERN))
-    file_indices = F.transform(items, lambda it: F.substring_index(it, ":", 1).try_cast("int"))
-    values = F.transform(items, lambda it: F.substring_index(it, ":", -1).cast("double"))
-    ascending = F.forall(
-        F.sequence(F.lit(1), F.greatest(F.size(file_indices) - 1, F.lit(1))),
-        lambda k: (F.size(file_indices) < 2) | (F.get(file_indices, k) > F.get(file_indices, k - 1)),
+    keep = list(lines.columns)
+    parts = lines.where(F.trim(F.col("line")) != "").select(
+        *keep, F.split(F.trim(F.col("line")), " +", -1).alias("_parts")
     )
-    positive = F.forall(file_indices, lambda i: i.isNotNull() & (i >= 1))
+    items = parts.select(
+        *keep,
+        F.get(F.col("_parts"), 0).alias("_label_text"),
+        F.slice(F.col("_parts"), 2, F.size(F.col("_parts"))).alias("_items"),
+    )
+    split_items = items.select(
+        *keep,
+        "_label_text",
+        "_items",
+        F.transform("_items", lambda it: F.substring_index(it, ":", 1).try_cast("int")).alias("_file_indices"),
+        F.transform("_items", lambda it: F.substring_index(it, ":", -1).try_cast("double")).alias("_values"),
+    )
+    idx = F.col("_file_indices")
+    ascending = (F.array_sort(idx) == idx) & (F.size(F.array_distinct(idx)) == F.size(idx))
     reason = (
-        F.when(~label_text.rlike(NUMBER_PATTERN), "bad_label")
-        .when(~item_ok, "bad_item")
-        .when(~positive, "bad_index")
+        F.when(~F.col("_label_text").rlike(NUMBER_PATTERN), "bad_label")
+        .when(~F.forall("_items", lambda it: it.rlike(ITEM_PATTERN)), "bad_item")
+        .when(F.exists(idx, lambda i: i.isNull() | (i < 1)), "bad_index")
         .when(~ascending, "indices_not_ascending")
     )
-    out = lines.where(body != "").select(
-        *lines.columns,
-        path_dataset(F.col("path")).alias("dataset"),
-        reason.alias("reason"),
-        label_text.alias("_label_text"),
-        file_indices.alias("_file_indices"),
-        values.alias("_values"),
-    )
+    checked = split_items.select(*keep, "_label_text", "_file_indices", "_values", reason.alias("reason"))
     ok = F.col("reason").isNull()
-    return out.select(
-        *lines.columns,
-        "dataset",
+    return checked.select(
+        *keep,
+        path_dataset(F.col("path")).alias("dataset"),
         F.when(ok, F.col("_label_text").cast("double")).alias("label"),
         F.when(ok, F.transform("_file_indices", lambda i: i - 1)).alias("indices"),
         F.when(ok, F.col("_values")).alias("values"),

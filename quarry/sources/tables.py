@@ -29,10 +29,13 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def distinct_lines(lines: DataFrame) -> DataFrame:
     """One row per ``(path, line_no)``; repeated listings of a file collapse.
 
-    Select the needed columns before calling this so the exchange carries
-    only them.
+    Copies are identical rows, so a plain ``distinct`` over the selected
+    columns gives the same result as de-duplicating on the key, and it runs
+    as a hash aggregate (``dropDuplicates`` keeps the other columns with
+    ``first``, which forces a sort-based aggregate for text).  Select the
+    needed columns before calling this so the exchange carries only them.
     """
-    return lines.dropDuplicates(list(LINE_KEY))
+    return lines.distinct()
 
 
 def landed_lines(
