@@ -14,13 +14,14 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import SparkSession
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import DoubleType
 
 AVERAGE_FUNCTION = "average_of_parts"
 PARTS = 1024
 INT64_MIN, INT64_MAX = -(2**63), 2**63 - 1
 
 
-@pandas_udf("double")
+@pandas_udf(DoubleType())
 def average_of_parts(part_sum: pd.Series, part_count: pd.Series) -> float:
     """Merge partial ``(sum, count)`` states into an average; null when empty.
 

@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 # Java's \s: space, tab, newline, vertical tab, form feed, carriage return.
 WHITESPACE = r"\s"
@@ -74,7 +75,7 @@ def collapse_whitespace(text: Column) -> Column:
     return strip_whitespace(F.regexp_replace(text, r"\s+", " "))
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def nfc(text: pd.Series) -> pd.Series:
     """Unicode NFC normalisation; Spark SQL has no built-in for it.
 

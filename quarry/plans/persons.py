@@ -380,3 +380,241 @@ __all__ = [
     "employee_salary_upsert", "employee_salary_average", "top_salaries", "highest_salary_employees",
     "infer_person_json_schema", "person_name_counts", "approx_distinct_person_names",
 ]
+
+
+# --- Reference SQL (DuckDB) ------------------------------------------------------------
+
+
+PEOPLE_JSON_RECORDS_CTE = """
+WITH lines AS (
+  SELECT DISTINCT path, line_no, line FROM person_lines
+  WHERE starts_with(path, 'people/') AND ends_with(path, '.json')
+),
+obj AS (
+  SELECT path, line_no, doc AS line FROM (
+    SELECT path, line_no, CASE WHEN json_valid(line) THEN line END AS doc FROM lines
+  ) WHERE json_type(doc) = 'OBJECT'
+),
+recs AS (
+  SELECT path, line_no,
+         CASE WHEN json_type(line, '$.name') = 'VARCHAR' THEN json_extract_string(line, '$.name') END AS name,
+         CASE WHEN json_type(line, '$.age') IN ('BIGINT', 'UBIGINT')
+              THEN TRY_CAST(json_extract_string(line, '$.age') AS BIGINT) END AS age
+  FROM obj
+)
+"""
+
+PERSON_JSON_REPORT_SQL = PEOPLE_JSON_RECORDS_CTE + """
+SELECT path, line_no, name, age, age + 1 AS age_plus_one, age > 21 AS older_than_21 FROM recs
+"""
+
+PERSON_AGE_COUNTS_SQL = PEOPLE_JSON_RECORDS_CTE + """
+SELECT age, count(*)::BIGINT AS records FROM recs GROUP BY age
+"""
+
+PERSON_TYPED_INCREMENT_SQL = PEOPLE_JSON_RECORDS_CTE + """
+SELECT path, line_no, age32 AS age, name, age32 + 1 AS age_next FROM (
+  SELECT path, line_no, name,
+         CASE WHEN age BETWEEN -2147483648 AND 2147483647 THEN age::INTEGER END AS age32
+  FROM recs
+)
+"""
+
+EMPLOYEES_CTE = """
+WITH lines AS (
+  SELECT DISTINCT path, line_no, line, arrived_at FROM person_lines
+  WHERE starts_with(path, 'employees/') AND ends_with(path, '.json')
+),
+obj AS (
+  SELECT path, line_no, arrived_at, doc AS line FROM (
+    SELECT path, line_no, arrived_at, CASE WHEN json_valid(line) THEN line END AS doc FROM lines
+  ) WHERE json_type(doc) = 'OBJECT'
+),
+emp_all AS (
+  SELECT path, line_no, arrived_at,
+         CASE WHEN json_type(line, '$.name') = 'VARCHAR' THEN json_extract_string(line, '$.name') END AS name,
+         CASE WHEN json_type(line, '$.salary') IN ('BIGINT', 'UBIGINT')
+                THEN CAST(json_extract_string(line, '$.salary') AS BIGINT)
+              WHEN json_type(line, '$.salary') = 'DOUBLE'
+                THEN CAST(trunc(CAST(json_extract_string(line, '$.salary') AS DOUBLE)) AS BIGINT) END AS salary
+  FROM obj
+),
+emp AS (SELECT * FROM emp_all WHERE salary IS NOT NULL)
+"""
+
+EMPLOYEE_SALARY_AVERAGE_SQL = EMPLOYEES_CTE + """
+SELECT CAST(sum(salary) AS DOUBLE) / count(salary) AS average_salary FROM emp
+"""
+
+TOP_SALARIES_SQL = EMPLOYEES_CTE + """
+SELECT row_number() OVER (ORDER BY salary DESC, name ASC NULLS LAST, path, line_no)::INTEGER AS rank,
+       name, salary, path, line_no
+FROM emp ORDER BY salary DESC, name ASC NULLS LAST, path, line_no LIMIT 20
+"""
+
+HIGHEST_SALARY_EMPLOYEES_SQL = EMPLOYEES_CTE + """
+SELECT path, line_no, name, salary FROM emp WHERE salary = (SELECT max(salary) FROM emp)
+"""
+
+EMPLOYEE_SALARY_UPSERT_SQL = EMPLOYEES_CTE + """
+SELECT name, salary, path, line_no, arrived_at FROM (
+  SELECT trim(name) AS name, salary, path, line_no, arrived_at,
+         row_number() OVER (PARTITION BY trim(name) ORDER BY arrived_at DESC, path DESC, line_no DESC) AS rn
+  FROM emp WHERE name IS NOT NULL AND trim(name) <> ''
+) WHERE rn = 1
+"""
+
+CSV_FIELDS_CTE = """
+WITH lines AS (
+  SELECT DISTINCT path, line_no, line FROM person_lines
+  WHERE starts_with(path, 'people/') AND ends_with(path, '.csv') AND line_no <> 1 AND line <> ''
+),
+f AS (
+  SELECT path, line_no,
+         regexp_replace(trim(string_split(line, ';')[2]), '^"(.*)"$', '\\1') AS age_text,
+         NULLIF(regexp_replace(trim(string_split(line, ';')[3]), '^"(.*)"$', '\\1'), '') AS job
+  FROM lines
+),
+aged AS (
+  SELECT path, line_no, job,
+         CASE WHEN regexp_full_match(age_text, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)')
+              THEN CAST(trunc(CAST(age_text AS DECIMAL(38, 9))) AS BIGINT) END AS age
+  FROM f
+)
+"""
+
+PERSON_CSV_AGE_AVERAGE_SQL = CSV_FIELDS_CTE + """
+SELECT CAST(sum(age) AS DOUBLE) / count(age) AS average_age FROM aged
+"""
+
+AVERAGE_AGE_BY_JOB_SQL = CSV_FIELDS_CTE + """
+SELECT job, count(*)::BIGINT AS records, count(age)::BIGINT AS ages,
+       CAST(sum(age) AS DOUBLE) / count(age) AS average_age, max(age) AS max_age
+FROM aged GROUP BY job
+"""
+
+TEXT_FIELDS_CTE = """
+WITH lines AS (
+  SELECT DISTINCT path, line_no, line FROM person_lines
+  WHERE starts_with(path, 'people/') AND ends_with(path, '.txt')
+),
+f AS (
+  SELECT path, line_no, string_split(regexp_replace(line, ',+$', ''), ',') AS parts FROM lines
+)
+"""
+
+PERSON_TEXT_NAME_QUERY_SQL = TEXT_FIELDS_CTE + """
+SELECT path, line_no, parts[1] AS name, trim(parts[2]) AS age FROM f WHERE len(parts) >= 2
+"""
+
+TEENAGER_GREETINGS_SQL = TEXT_FIELDS_CTE + """
+SELECT path, line_no, 'Name: ' || parts[1] AS greeting FROM f
+WHERE len(parts) >= 2 AND regexp_full_match(trim(parts[2]), '[+-]?[0-9]+')
+  AND TRY_CAST(trim(parts[2]) AS INTEGER) BETWEEN 13 AND 19
+"""
+
+INGEST_PERSON_FILES_SQL = """
+WITH lines AS (
+  SELECT DISTINCT path, line_no, line, arrived_at FROM person_lines
+  WHERE starts_with(path, 'people/') AND line <> ''
+),
+docs AS (
+  SELECT path, line_no, arrived_at, CASE WHEN json_valid(line) THEN line END AS doc
+  FROM lines WHERE ends_with(path, '.json')
+),
+js AS (
+  SELECT path, line_no, arrived_at, 'json' AS format,
+         CASE WHEN json_type(doc, '$.name') = 'VARCHAR' THEN json_extract_string(doc, '$.name') END AS name,
+         json_type(doc, '$.age') AS age_type,
+         CASE WHEN json_type(doc, '$.age') IN ('BIGINT', 'UBIGINT')
+              THEN TRY_CAST(json_extract_string(doc, '$.age') AS INTEGER) END AS age,
+         CASE WHEN json_type(doc, '$.job') = 'VARCHAR' THEN json_extract_string(doc, '$.job') END AS job
+  FROM docs WHERE json_type(doc) = 'OBJECT'
+),
+js_ok AS (
+  SELECT * FROM js WHERE name IS NOT NULL AND name <> '' AND (age_type IS NULL OR age_type = 'NULL' OR age IS NOT NULL)
+),
+cs AS (
+  SELECT path, line_no, arrived_at, 'csv' AS format,
+         regexp_replace(trim(string_split(line, ';')[1]), '^"(.*)"$', '\\1') AS name,
+         NULLIF(regexp_replace(trim(string_split(line, ';')[2]), '^"(.*)"$', '\\1'), '') AS age_text,
+         NULLIF(regexp_replace(trim(string_split(line, ';')[3]), '^"(.*)"$', '\\1'), '') AS job
+  FROM lines WHERE ends_with(path, '.csv') AND line_no <> 1
+),
+tx AS (
+  SELECT path, line_no, arrived_at, 'txt' AS format,
+         trim(string_split(regexp_replace(line, ',+$', ''), ',')[1]) AS name,
+         NULLIF(trim(string_split(regexp_replace(line, ',+$', ''), ',')[2]), '') AS age_text,
+         NULL::VARCHAR AS job
+  FROM lines WHERE ends_with(path, '.txt')
+),
+delimited AS (
+  SELECT path, line_no, arrived_at, format, name,
+         CASE WHEN regexp_full_match(age_text, '[+-]?[0-9]+') THEN TRY_CAST(age_text AS INTEGER) END AS age,
+         age_text, job
+  FROM (SELECT * FROM cs UNION ALL SELECT * FROM tx)
+),
+accepted AS (
+  SELECT path, line_no, format, name, age, job, arrived_at FROM js_ok
+  UNION ALL
+  SELECT path, line_no, format, name, age, job, arrived_at FROM delimited
+  WHERE name IS NOT NULL AND name <> '' AND (age_text IS NULL OR age IS NOT NULL)
+)
+SELECT path, line_no, format, name, age, job,
+       CAST(regexp_extract(path, 'dt=([0-9]{4}-[0-9]{2}-[0-9]{2})', 1) AS DATE) AS file_date, arrived_at
+FROM accepted
+"""
+
+PERSON_NAME_COUNTS_SQL = """
+WITH lines AS (
+  SELECT path, line_no, line,
+         CASE WHEN ends_with(path, '.json') AND json_valid(line) THEN line END AS doc
+  FROM (SELECT DISTINCT path, line_no, line FROM person_lines)
+),
+named AS (
+  SELECT CASE WHEN starts_with(path, 'employees/') THEN 'employees'
+              WHEN ends_with(path, '.json') THEN 'json'
+              WHEN ends_with(path, '.csv') THEN 'csv'
+              WHEN ends_with(path, '.txt') THEN 'txt' END AS source,
+         CASE WHEN ends_with(path, '.json') AND json_type(doc, '$.name') = 'VARCHAR'
+                THEN json_extract_string(doc, '$.name')
+              WHEN ends_with(path, '.csv') AND line_no <> 1
+                THEN regexp_replace(trim(string_split(line, ';')[1]), '^"(.*)"$', '\\1')
+              WHEN ends_with(path, '.txt') THEN string_split(line, ',')[1] END AS name
+  FROM lines
+),
+keyed AS (
+  SELECT source, lower(nfc_normalize(trim(name))) AS name_key FROM named
+  WHERE source IS NOT NULL AND name IS NOT NULL
+)
+SELECT name_key, count(*)::BIGINT AS records, count(DISTINCT source)::INTEGER AS sources
+FROM keyed WHERE name_key <> '' GROUP BY name_key
+"""
+
+INFER_PERSON_JSON_SCHEMA_SQL = """
+WITH lines AS (
+  SELECT DISTINCT path, line_no, line FROM person_lines
+  WHERE starts_with(path, 'people/') AND ends_with(path, '.json')
+),
+docs AS (SELECT line, CASE WHEN json_valid(line) THEN line END AS doc FROM lines),
+obj AS (SELECT doc AS line FROM docs WHERE json_type(doc) = 'OBJECT'),
+kv AS (
+  SELECT k AS key_name, json_type(line, '$."' || k || '"') AS t,
+         json_extract_string(line, '$."' || k || '"') AS v
+  FROM obj, unnest(json_keys(line)) AS u(k)
+),
+corrupt AS (
+  SELECT count(*) AS c FROM docs
+  WHERE line <> '' AND (doc IS NULL OR json_type(doc) <> 'OBJECT')
+)
+SELECT key_name,
+       CASE WHEN count_if(t <> 'NULL') = 0 THEN 'string'
+            WHEN count_if(t IN ('BIGINT', 'UBIGINT') AND TRY_CAST(v AS BIGINT) IS NOT NULL) = count_if(t <> 'NULL') THEN 'bigint'
+            WHEN count_if(t IN ('BIGINT', 'UBIGINT', 'DOUBLE')) = count_if(t <> 'NULL') THEN 'double'
+            WHEN count_if(t = 'BOOLEAN') = count_if(t <> 'NULL') THEN 'boolean'
+            ELSE 'string' END AS inferred_type,
+       count(*)::BIGINT AS lines_with_key,
+       count_if(t <> 'NULL')::BIGINT AS non_null_lines,
+       (SELECT c FROM corrupt)::BIGINT AS corrupt_lines
+FROM kv GROUP BY key_name
+"""

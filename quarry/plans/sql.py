@@ -8,4 +8,25 @@ gathered here by name.
 
 from __future__ import annotations
 
-ORACLES: dict[str, str] = {}
+from quarry.plans import numbers, persons
+
+ORACLES: dict[str, str] = {
+    "number_line_totals": numbers.NUMBER_LINE_TOTALS_SQL,
+    "number_grand_total": numbers.NUMBER_GRAND_TOTAL_SQL,
+    "number_token_rejects": numbers.NUMBER_TOKEN_REJECTS_SQL,
+    "person_json_report": persons.PERSON_JSON_REPORT_SQL,
+    "person_age_counts": persons.PERSON_AGE_COUNTS_SQL,
+    "person_typed_increment": persons.PERSON_TYPED_INCREMENT_SQL,
+    "employee_salary_average": persons.EMPLOYEE_SALARY_AVERAGE_SQL,
+    "top_salaries": persons.TOP_SALARIES_SQL,
+    "highest_salary_employees": persons.HIGHEST_SALARY_EMPLOYEES_SQL,
+    "employee_salary_upsert": persons.EMPLOYEE_SALARY_UPSERT_SQL,
+    "person_csv_age_average": persons.PERSON_CSV_AGE_AVERAGE_SQL,
+    "average_age_by_job": persons.AVERAGE_AGE_BY_JOB_SQL,
+    "person_text_name_query": persons.PERSON_TEXT_NAME_QUERY_SQL,
+    "teenager_greetings": persons.TEENAGER_GREETINGS_SQL,
+    "ingest_person_files": persons.INGEST_PERSON_FILES_SQL,
+    "streaming_person_ingest": persons.INGEST_PERSON_FILES_SQL,
+    "person_name_counts": persons.PERSON_NAME_COUNTS_SQL,
+    "infer_person_json_schema": persons.INFER_PERSON_JSON_SCHEMA_SQL,
+}
