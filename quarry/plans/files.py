@@ -46,3 +46,27 @@ def landed_file_inventory(spark: SparkSession, folder: str) -> DataFrame:
         "arrived_at",
         delay.alias("delay_hours"),
     )
+
+
+# Reference SQL (DuckDB) for the file inventory.
+LANDED_FILE_INVENTORY_SQL = """
+WITH all_rows AS (
+  SELECT 'person_lines' AS source, path, line_no, arrived_at FROM person_lines
+  UNION ALL SELECT 'number_lines', path, line_no, arrived_at FROM number_lines
+  UNION ALL SELECT 'measurement_lines', path, line_no, arrived_at FROM measurement_lines
+  UNION ALL SELECT 'point_lines', path, line_no, arrived_at FROM point_lines
+),
+per_line AS (
+  SELECT source, path, line_no, count(*) AS c, max(arrived_at) AS a FROM all_rows GROUP BY source, path, line_no
+),
+per_file AS (
+  SELECT source, path, count(*) AS lines, sum(c) AS total_rows, max(a) AS arrived_at
+  FROM per_line GROUP BY source, path
+)
+SELECT path, source, split_part(path, '/', 1) AS folder,
+       CAST(regexp_extract(path, '(^|/)dt=([0-9]{4}-[0-9]{2}-[0-9]{2})(/|$)', 2) AS DATE) AS file_date,
+       lines::BIGINT AS lines, (total_rows // lines)::BIGINT AS copies, arrived_at,
+       (epoch_us(arrived_at) - epoch_us(CAST(CAST(regexp_extract(path, '(^|/)dt=([0-9]{4}-[0-9]{2}-[0-9]{2})(/|$)', 2) AS DATE) AS TIMESTAMP))) / 3.6e9
+         AS delay_hours
+FROM per_file
+"""

@@ -182,3 +182,100 @@ def logistic_loss_history(spark: SparkSession, folder: str) -> DataFrame:
     with persisted(rows):
         model = LogisticRegression(maxIter=10, regParam=0.3, elasticNetParam=0.8, family="binomial").fit(rows)
     return loss_history(spark, model.summary.objectiveHistory)
+
+
+# --- Reference SQL (DuckDB) ------------------------------------------------------------
+
+_DECIMAL = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)"
+
+SPECIMENS_CTE = f"""
+WITH lines AS (
+  SELECT DISTINCT path, line_no, line FROM measurement_lines
+  WHERE starts_with(path, 'specimens/') AND line <> ''
+),
+parts AS (SELECT path, line_no, string_split(line, ',') AS f FROM lines),
+specimens AS (
+  SELECT path, line_no,
+         list_transform(f[1:4], lambda x: CAST(x AS DOUBLE)) AS features,
+         f[5] AS class_name,
+         CASE WHEN f[5] = 'Velora-minor' THEN 1.0 ELSE 0.0 END AS label
+  FROM parts
+  WHERE len(f) = 5 AND len(list_filter(f[1:4], lambda x: NOT regexp_full_match(x, '{_DECIMAL}'))) = 0
+)
+"""
+
+LOAD_SPECIMEN_TABLE_SQL = SPECIMENS_CTE + "SELECT path, line_no, features, class_name, label FROM specimens"
+
+LABEL_FREQUENCY_INDEX_SQL = SPECIMENS_CTE + """
+SELECT class_name, records,
+       CAST(row_number() OVER (ORDER BY records DESC, class_name) - 1 AS DOUBLE) AS label_index
+FROM (SELECT class_name, count(*)::BIGINT AS records FROM specimens GROUP BY class_name)
+"""
+
+SPECIMEN_CLASS_PROFILE_SQL = SPECIMENS_CTE + """
+SELECT class_name, (m - 1)::INTEGER AS measure, count(*)::BIGINT AS rows, avg(x) AS mean,
+       stddev_samp(x) AS stddev, min(x) AS min, max(x) AS max
+FROM (SELECT class_name, generate_subscripts(features, 1) AS m, unnest(features) AS x FROM specimens)
+GROUP BY class_name, m
+"""
+
+MEASUREMENT_CSV_TO_LIBSVM_SQL = """
+WITH lines AS (
+  SELECT DISTINCT path, line_no, line FROM measurement_lines
+  WHERE starts_with(path, 'readings/') AND line <> ''
+),
+parts AS (SELECT path, line_no, string_split(line, ',') AS f FROM lines)
+SELECT path, line_no,
+       CASE WHEN len(f) > 1
+            THEN f[len(f)] || ' ' || array_to_string(list_transform(f[1:len(f) - 1], lambda x, i: i || ':' || x), ' ')
+            ELSE f[len(f)] END AS libsvm_line
+FROM parts
+"""
+
+SCORED_CTE = SPECIMENS_CTE + """,
+scored AS (SELECT label, 1.0 / (1.0 + features[3]) AS score FROM specimens),
+counts AS (
+  SELECT score, sum(CASE WHEN label = 1.0 THEN 1 ELSE 0 END) AS pos,
+         sum(CASE WHEN label = 1.0 THEN 0 ELSE 1 END) AS neg
+  FROM scored GROUP BY score
+),
+totals AS (SELECT sum(pos) AS P, sum(neg) AS N FROM counts),
+running AS (
+  SELECT score, pos, neg,
+         row_number() OVER (ORDER BY score DESC) AS rk,
+         sum(pos) OVER (ORDER BY score DESC ROWS UNBOUNDED PRECEDING) AS tp,
+         sum(neg) OVER (ORDER BY score DESC ROWS UNBOUNDED PRECEDING) AS fp
+  FROM counts
+),
+f1 AS (
+  SELECT score AS threshold, precision, recall,
+         CASE WHEN precision + recall > 0 THEN 2 * precision * recall / (precision + recall) ELSE 0.0 END AS f1
+  FROM (
+    SELECT score, CAST(tp AS DOUBLE) / (tp + fp) AS precision, CAST(tp AS DOUBLE) / P AS recall
+    FROM running, totals
+  )
+)
+"""
+
+EXACT_ROC_CURVE_SQL = SCORED_CTE + """
+SELECT 0 AS point, NULL::DOUBLE AS threshold, 0.0::DOUBLE AS fpr, 0.0::DOUBLE AS tpr
+UNION ALL
+SELECT rk::INTEGER, score, CAST(fp AS DOUBLE) / N, CAST(tp AS DOUBLE) / P FROM running, totals
+UNION ALL
+SELECT ((SELECT count(*) FROM counts) + 1)::INTEGER, NULL::DOUBLE, 1.0::DOUBLE, 1.0::DOUBLE
+"""
+
+F1_BY_THRESHOLD_SQL = SCORED_CTE + "SELECT threshold, precision, recall, f1 FROM f1"
+
+AREA_UNDER_ROC_SQL = SCORED_CTE + """
+SELECT sum(neg * ((tp - pos) + pos / 2.0)) / (CAST(max(P) AS DOUBLE) * max(N)) AS auc,
+       max(P)::BIGINT AS positives, max(N)::BIGINT AS negatives
+FROM running, totals
+"""
+
+BEST_F1_THRESHOLD_SQL = SCORED_CTE + """,
+best AS (SELECT threshold, f1 FROM f1 ORDER BY f1 DESC, threshold DESC LIMIT 1)
+SELECT threshold, f1, (SELECT count(*) FROM scored WHERE score >= (SELECT threshold FROM best))::BIGINT
+       AS predicted_positive
+FROM best
+"""

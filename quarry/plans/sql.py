@@ -8,7 +8,7 @@ gathered here by name.
 
 from __future__ import annotations
 
-from quarry.plans import numbers, persons
+from quarry.plans import files, numbers, persons, specimens
 
 ORACLES: dict[str, str] = {
     "number_line_totals": numbers.NUMBER_LINE_TOTALS_SQL,
@@ -29,4 +29,13 @@ ORACLES: dict[str, str] = {
     "streaming_person_ingest": persons.INGEST_PERSON_FILES_SQL,
     "person_name_counts": persons.PERSON_NAME_COUNTS_SQL,
     "infer_person_json_schema": persons.INFER_PERSON_JSON_SCHEMA_SQL,
+    "load_specimen_table": specimens.LOAD_SPECIMEN_TABLE_SQL,
+    "label_frequency_index": specimens.LABEL_FREQUENCY_INDEX_SQL,
+    "specimen_class_profile": specimens.SPECIMEN_CLASS_PROFILE_SQL,
+    "measurement_csv_to_libsvm": specimens.MEASUREMENT_CSV_TO_LIBSVM_SQL,
+    "exact_roc_curve": specimens.EXACT_ROC_CURVE_SQL,
+    "f1_by_threshold": specimens.F1_BY_THRESHOLD_SQL,
+    "area_under_roc": specimens.AREA_UNDER_ROC_SQL,
+    "best_f1_threshold": specimens.BEST_F1_THRESHOLD_SQL,
+    "landed_file_inventory": files.LANDED_FILE_INVENTORY_SQL,
 }
