@@ -169,3 +169,135 @@ def approx_amount_quantiles(spark: SparkSession, folder: str, accuracy: int = 10
     return q.select(
         F.posexplode("q").alias("i", "amount")
     ).select(F.element_at(F.array(*[F.lit(p) for p in probs]), F.col("i") + 1).alias("q"), "amount")
+
+
+# --- Reference SQL (DuckDB) ------------------------------------------------------------
+
+USABLE_CTE = """
+WITH usable AS (
+  SELECT * FROM observations
+  WHERE features IS NOT NULL AND len(features) = 4 AND len(list_filter(features, lambda x: x IS NULL)) = 0
+),
+slots AS (
+  SELECT obs_id, label, weight, generate_subscripts(features, 1) - 1 AS slot, unnest(features) AS x FROM usable
+)
+"""
+
+CLASS_FEATURE_SUMMARY_SQL = USABLE_CTE + """
+SELECT label, slot::INTEGER AS slot, count(*)::BIGINT AS rows, avg(x) AS mean, stddev_samp(x) AS stddev,
+       min(x) AS min, max(x) AS max
+FROM slots GROUP BY label, slot
+"""
+
+WEIGHTED_FEATURE_SUMMARY_SQL = USABLE_CTE + """
+, plain AS (
+  SELECT slot, count(*)::BIGINT AS rows, avg(x) AS mean,
+         CASE WHEN count(*) = 1 THEN 0.0 ELSE var_samp(x) END AS variance
+  FROM slots GROUP BY slot
+),
+w AS (SELECT * FROM slots WHERE weight IS NOT NULL AND weight >= 0),
+first_pass AS (
+  SELECT slot, sum(weight) AS weight_sum, sum(weight * x) / sum(weight) AS weighted_mean,
+         sum(weight * weight) AS w2, count_if(weight > 0) AS weighted_rows
+  FROM w GROUP BY slot
+),
+second_pass AS (
+  SELECT w.slot, sum(w.weight * (w.x - f.weighted_mean) ** 2) AS dev
+  FROM w JOIN first_pass f USING (slot) GROUP BY w.slot
+)
+SELECT p.slot::INTEGER AS slot, p.rows, p.mean, p.variance, f.weight_sum, f.weighted_mean,
+       CASE WHEN f.weighted_rows = 0 THEN NULL
+            WHEN f.weighted_rows = 1 THEN 0.0
+            ELSE s.dev / (f.weight_sum - f.w2 / f.weight_sum) END AS weighted_variance
+FROM plain p LEFT JOIN first_pass f USING (slot) LEFT JOIN second_pass s USING (slot)
+"""
+
+VALIDATE_OBSERVATIONS_SQL = """
+SELECT obs_id, problem FROM (
+  SELECT obs_id, 'features_null' AS problem FROM observations WHERE features IS NULL
+  UNION ALL SELECT obs_id, 'features_length' FROM observations WHERE features IS NOT NULL AND len(features) <> 4
+  UNION ALL SELECT obs_id, 'features_element_null' FROM observations
+    WHERE features IS NOT NULL AND len(list_filter(features, lambda x: x IS NULL)) > 0
+  UNION ALL SELECT obs_id, 'label_null' FROM observations WHERE label IS NULL
+  UNION ALL SELECT obs_id, 'label_unknown' FROM observations WHERE label IS NOT NULL AND label NOT IN (0.0, 1.0, 2.0)
+  UNION ALL SELECT obs_id, 'weight_null' FROM observations WHERE weight IS NULL
+  UNION ALL SELECT obs_id, 'weight_not_positive' FROM observations WHERE weight <= 0
+)
+"""
+
+_KEYED_UNIFORM = "CAST(('0x' || substr(md5('1234:' || CAST(obs_id AS VARCHAR)), 1, 8))::UBIGINT AS DOUBLE) / 4294967296.0"
+
+KEYED_TRAIN_TEST_SPLIT_SQL = f"""
+SELECT obs_id, CASE WHEN {_KEYED_UNIFORM} < 0.6 THEN 'train' ELSE 'test' END AS part FROM observations
+"""
+
+OBSERVATION_CLASS_SAMPLE_SQL = f"""
+SELECT obs_id, label, features, weight FROM observations
+WHERE {_KEYED_UNIFORM} < CASE label WHEN 0.0 THEN 0.1 WHEN 1.0 THEN 0.2 WHEN 2.0 THEN 0.5 ELSE 0.0 END
+"""
+
+CATEGORICAL_SLOT_INDEX_SQL = USABLE_CTE + """
+, distinct_values AS (SELECT DISTINCT slot, x AS value FROM slots),
+categorical AS (SELECT slot FROM distinct_values GROUP BY slot HAVING count(*) <= 4)
+SELECT slot::INTEGER AS slot, value,
+       (row_number() OVER (PARTITION BY slot ORDER BY value <> 0.0, value) - 1)::INTEGER AS category_index
+FROM distinct_values WHERE slot IN (SELECT slot FROM categorical)
+"""
+
+RULE_PREDICTIONS_CTE = USABLE_CTE + """
+, pred AS (
+  SELECT label, CASE WHEN features[1] < 0.75 THEN 0.0 WHEN features[1] < 2.25 THEN 1.0 ELSE 2.0 END AS prediction
+  FROM usable WHERE label IS NOT NULL
+),
+vals AS (SELECT label AS v FROM pred UNION SELECT prediction FROM pred),
+per AS (
+  SELECT v,
+         (SELECT count(*) FROM pred) AS n,
+         (SELECT count(*) FROM pred WHERE label = v) AS actual,
+         (SELECT count(*) FROM pred WHERE prediction = v) AS predicted,
+         (SELECT count(*) FROM pred WHERE label = v AND prediction = v) AS tp
+  FROM vals
+),
+m AS (
+  SELECT v AS label, actual, n, tp,
+         CASE WHEN actual = 0 THEN 0.0 ELSE CAST(tp AS DOUBLE) / actual END AS recall,
+         CASE WHEN predicted = 0 THEN 0.0 ELSE CAST(tp AS DOUBLE) / predicted END AS precision,
+         CASE WHEN n - actual = 0 THEN 0.0 ELSE CAST(predicted - tp AS DOUBLE) / (n - actual) END AS fp_rate
+  FROM per
+),
+mf AS (
+  SELECT *, CASE WHEN precision + recall > 0 THEN 2 * precision * recall / (precision + recall) ELSE 0.0 END AS f1
+  FROM m
+)
+"""
+
+METRICS_BY_LABEL_SQL = RULE_PREDICTIONS_CTE + """
+SELECT label, recall AS tp_rate, fp_rate, precision, recall, f1 FROM mf
+"""
+
+WEIGHTED_LABEL_METRICS_SQL = RULE_PREDICTIONS_CTE + """
+SELECT sum(tp) / max(n) AS accuracy, 1 - sum(tp) / max(n) AS error,
+       sum(actual / n * precision) AS weighted_precision, sum(actual / n * recall) AS weighted_recall,
+       sum(actual / n * f1) AS weighted_f1, sum(actual / n * recall) AS weighted_tp_rate,
+       sum(actual / n * fp_rate) AS weighted_fp_rate
+FROM mf
+"""
+
+FEATURE_CORRELATION_MATRICES_SQL = USABLE_CTE + """
+, ranked AS (
+  SELECT obs_id, slot, x,
+         (rank() OVER (PARTITION BY slot ORDER BY x) + (count(*) OVER (PARTITION BY slot, x) - 1) / 2.0) AS r
+  FROM slots
+),
+pairs AS (
+  SELECT a.slot AS i, b.slot AS j, a.x AS xa, b.x AS xb, a.r AS ra, b.r AS rb
+  FROM ranked a JOIN ranked b USING (obs_id)
+)
+SELECT method, i::INTEGER AS i, j::INTEGER AS j,
+       CASE WHEN i = j THEN 1.0 WHEN c IS NULL OR isnan(c) THEN 'NaN'::DOUBLE ELSE c END AS corr
+FROM (
+  SELECT 'pearson' AS method, i, j, corr(xa, xb) AS c FROM pairs GROUP BY i, j
+  UNION ALL
+  SELECT 'spearman', i, j, corr(ra, rb) FROM pairs GROUP BY i, j
+)
+"""

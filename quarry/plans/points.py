@@ -475,3 +475,101 @@ def lda_topic_report(spark: SparkSession, folder: str) -> DataFrame:
 def lda_document_topics(spark: SparkSession, folder: str) -> DataFrame:
     """Each term-count document's mixture over the 10 fitted topics."""
     return lda_report(spark, folder).documents
+
+
+# --- Reference SQL (DuckDB) ------------------------------------------------------------
+
+_NUMBER = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
+_ITEM = r"[0-9]+:[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
+
+POINTS_CTE = f"""
+WITH lines AS (
+  SELECT DISTINCT path, line_no, line FROM point_lines WHERE starts_with(path, 'points/') AND trim(line) <> ''
+),
+parts AS (
+  SELECT path, line_no, regexp_extract(path, '^points/([^/]+)/', 1) AS dataset,
+         regexp_split_to_array(trim(line), ' +') AS p
+  FROM lines
+),
+items AS (
+  SELECT path, line_no, dataset, p[1] AS label_text, p[2:] AS it,
+         list_transform(p[2:], lambda x: TRY_CAST(split_part(x, ':', 1) AS INTEGER)) AS idx
+  FROM parts
+),
+valid AS (
+  SELECT path, line_no, dataset, CAST(label_text AS DOUBLE) AS label,
+         list_transform(idx, lambda i: i - 1) AS indices,
+         list_transform(it, lambda x: CAST(split_part(x, ':', 2) AS DOUBLE)) AS "values",
+         len(it) AS items
+  FROM items
+  WHERE regexp_full_match(label_text, '{_NUMBER}')
+    AND len(list_filter(it, lambda x: NOT regexp_full_match(x, '{_ITEM}'))) = 0
+    AND len(list_filter(idx, lambda i: i IS NULL OR i < 1)) = 0
+    AND list_sort(idx) = idx AND len(list_distinct(idx)) = len(idx)
+)
+"""
+
+INGEST_LIBSVM_POINTS_SQL = POINTS_CTE + 'SELECT path, line_no, dataset, label, indices, "values" FROM valid'
+
+LIBSVM_DATASET_PROFILE_SQL = POINTS_CTE + """
+SELECT dataset, count(*)::BIGINT AS lines, count(DISTINCT label)::BIGINT AS distinct_labels,
+       (max(list_max(indices)) + 1)::INTEGER AS width, avg(items) AS mean_items,
+       sum(len(list_filter("values", lambda v: v = 0.0)))::BIGINT AS explicit_zeros,
+       min(label) AS min_label, max(label) AS max_label
+FROM valid GROUP BY dataset
+"""
+
+REGRESSION_ERROR_METRICS_SQL = POINTS_CTE + """
+, pred AS (
+  SELECT label, COALESCE(list_sum(list_transform(list_filter(list_zip(indices, "values"), lambda z: z[1] < 10),
+                                                 lambda z: z[2])), 0.0) AS p
+  FROM valid WHERE dataset = 'regression'
+)
+SELECT count(*)::BIGINT AS rows, avg((label - p) * (label - p)) AS mse, sqrt(avg((label - p) * (label - p))) AS rmse,
+       avg(abs(label - p)) AS mae,
+       1 - sum((label - p) * (label - p)) / (var_pop(label) * count(*)) AS r2
+FROM pred
+"""
+
+CLUSTER_POINTS_CTE = POINTS_CTE + """
+, pts AS (
+  SELECT path, line_no,
+         COALESCE("values"[list_position(indices, 0)], 0.0) AS x0,
+         COALESCE("values"[list_position(indices, 1)], 0.0) AS x1,
+         COALESCE("values"[list_position(indices, 2)], 0.0) AS x2
+  FROM valid WHERE dataset = 'clusters'
+),
+grouped AS (SELECT *, CASE WHEN x0 < 0 THEN 0 ELSE 1 END AS g FROM pts)
+"""
+
+CLUSTER_SILHOUETTE_SQL = CLUSTER_POINTS_CTE + """
+, sizes AS (SELECT g, count(*) AS n FROM grouped GROUP BY g),
+pair_means AS (
+  SELECT a.path, a.line_no, a.g AS own, b.g AS other,
+         sum((a.x0 - b.x0) ** 2 + (a.x1 - b.x1) ** 2 + (a.x2 - b.x2) ** 2) AS d
+  FROM grouped a JOIN grouped b ON NOT (a.path = b.path AND a.line_no = b.line_no)
+  GROUP BY a.path, a.line_no, a.g, b.g
+),
+per_point AS (
+  SELECT p.path, p.line_no, p.g,
+         (SELECT n FROM sizes WHERE sizes.g = p.g) AS n_own,
+         (SELECT d FROM pair_means m WHERE m.path = p.path AND m.line_no = p.line_no AND m.other = p.g) AS d_own,
+         (SELECT min(m.d / s.n) FROM pair_means m JOIN sizes s ON s.g = m.other
+           WHERE m.path = p.path AND m.line_no = p.line_no AND m.other <> p.g) AS b
+  FROM grouped p
+),
+scores AS (
+  SELECT CASE WHEN n_own <= 1 THEN 0.0
+              ELSE (b - d_own / (n_own - 1)) / greatest(b, d_own / (n_own - 1)) END AS s
+  FROM per_point
+)
+SELECT avg(s) AS silhouette, (SELECT count(*) FROM sizes)::INTEGER AS groups FROM scores
+"""
+
+WITHIN_CLUSTER_COST_SQL = CLUSTER_POINTS_CTE + """
+, centres AS (SELECT g, avg(x0) AS c0, avg(x1) AS c1, avg(x2) AS c2 FROM grouped GROUP BY g)
+SELECT sum(d) AS cost, count(*)::BIGINT AS rows FROM (
+  SELECT p.path, p.line_no, min((p.x0 - c.c0) ** 2 + (p.x1 - c.c1) ** 2 + (p.x2 - c.c2) ** 2) AS d
+  FROM grouped p, centres c GROUP BY p.path, p.line_no
+)
+"""

@@ -321,3 +321,85 @@ def ingest_sentence_feed(spark: SparkSession, folder: str, target: str | None =
     return spark.read.parquet(target).select(
         "sentence_id", "text", "label", "posted_at", "received_at", "posted_date"
     )
+
+
+# --- Reference SQL (DuckDB) ------------------------------------------------------------
+
+DISTINCT_SENTENCES_CTE = """
+WITH s AS (SELECT DISTINCT sentence_id, text, label, posted_at, received_at FROM sentences),
+tok AS (
+  SELECT sentence_id, label,
+         CASE WHEN text IS NULL THEN []::VARCHAR[]
+              WHEN text = '' THEN ['']
+              WHEN regexp_replace(lower(text), '\\s+$', '') = '' THEN []::VARCHAR[]
+              ELSE regexp_split_to_array(regexp_replace(lower(text), '\\s+$', ''), '\\s') END AS tokens
+  FROM s
+),
+term_rows AS (SELECT sentence_id, label, unnest(list_filter(tokens, lambda t: t <> '')) AS term FROM tok)
+"""
+
+SENTENCE_TOKENS_SQL = DISTINCT_SENTENCES_CTE + "SELECT sentence_id, tokens FROM tok"
+
+TERM_DOCUMENT_FREQUENCY_SQL = DISTINCT_SENTENCES_CTE + """
+SELECT term, count(DISTINCT sentence_id)::BIGINT AS documents, count(*)::BIGINT AS occurrences
+FROM term_rows GROUP BY term
+"""
+
+STREAMING_WORD_COUNTS_SQL = DISTINCT_SENTENCES_CTE + """
+SELECT term AS word, count(*)::BIGINT AS occurrences FROM term_rows GROUP BY term
+"""
+
+TOP_TERMS_BY_LABEL_SQL = DISTINCT_SENTENCES_CTE + """
+SELECT label, rank::INTEGER AS rank, term, occurrences FROM (
+  SELECT label, term, occurrences,
+         row_number() OVER (PARTITION BY label ORDER BY occurrences DESC, term) AS rank
+  FROM (SELECT label, term, count(*)::BIGINT AS occurrences FROM term_rows GROUP BY label, term)
+) WHERE rank <= 10
+"""
+
+SENTENCE_COUNT_VECTORS_SQL = DISTINCT_SENTENCES_CTE + """
+, all_tokens AS (SELECT sentence_id, unnest(tokens) AS term FROM tok),
+stats AS (
+  SELECT term, count(DISTINCT sentence_id) AS df, count(*) AS occurrences FROM all_tokens GROUP BY term
+),
+vocab AS (
+  SELECT term, row_number() OVER (ORDER BY occurrences DESC, term) AS pos
+  FROM stats WHERE df >= 2 ORDER BY occurrences DESC, term LIMIT 3
+),
+vocab_row AS (
+  SELECT max(CASE WHEN pos = 1 THEN term END) AS v1, max(CASE WHEN pos = 2 THEN term END) AS v2,
+         max(CASE WHEN pos = 3 THEN term END) AS v3
+  FROM vocab
+)
+SELECT sentence_id,
+       [CAST(len(list_filter(tokens, lambda t: t = v1)) AS DOUBLE),
+        CAST(len(list_filter(tokens, lambda t: t = v2)) AS DOUBLE),
+        CAST(len(list_filter(tokens, lambda t: t = v3)) AS DOUBLE)] AS counts
+FROM tok, vocab_row
+"""
+
+DUPLICATE_TEXT_GROUPS_SQL = """
+WITH s AS (SELECT DISTINCT sentence_id, text FROM sentences WHERE text IS NOT NULL),
+k AS (SELECT sentence_id, trim(regexp_replace(lower(nfc_normalize(text)), '\\s+', ' ', 'g')) AS text_key FROM s)
+SELECT text_key, count(DISTINCT sentence_id)::BIGINT AS sentences, min(sentence_id) AS first_id
+FROM k WHERE text_key <> '' GROUP BY text_key HAVING count(DISTINCT sentence_id) >= 2
+"""
+
+INGEST_SENTENCE_FEED_SQL = """
+SELECT DISTINCT sentence_id, text, label, posted_at, received_at, CAST(posted_at AS DATE) AS posted_date
+FROM sentences
+"""
+
+HOURLY_SENTENCE_COUNTS_SQL = """
+WITH s AS (SELECT DISTINCT sentence_id, label, posted_at, received_at FROM sentences),
+w AS (
+  SELECT date_trunc('hour', posted_at) AS window_start, label,
+         received_at < date_trunc('hour', posted_at) + INTERVAL 3 HOUR AS on_time
+  FROM s
+)
+SELECT window_start, window_start + INTERVAL 1 HOUR AS window_end,
+       count_if(on_time)::BIGINT AS sentences,
+       count_if(on_time AND COALESCE(label = 1.0, false))::BIGINT AS positives,
+       count_if(NOT on_time)::BIGINT AS late
+FROM w GROUP BY window_start
+"""

@@ -8,7 +8,7 @@ gathered here by name.
 
 from __future__ import annotations
 
-from quarry.plans import files, numbers, persons, specimens
+from quarry.plans import files, numbers, observations, persons, points, sentences, specimens
 
 ORACLES: dict[str, str] = {
     "number_line_totals": numbers.NUMBER_LINE_TOTALS_SQL,
@@ -38,4 +38,27 @@ ORACLES: dict[str, str] = {
     "area_under_roc": specimens.AREA_UNDER_ROC_SQL,
     "best_f1_threshold": specimens.BEST_F1_THRESHOLD_SQL,
     "landed_file_inventory": files.LANDED_FILE_INVENTORY_SQL,
+    "ingest_libsvm_points": points.INGEST_LIBSVM_POINTS_SQL,
+    "libsvm_dataset_profile": points.LIBSVM_DATASET_PROFILE_SQL,
+    "regression_error_metrics": points.REGRESSION_ERROR_METRICS_SQL,
+    "cluster_silhouette": points.CLUSTER_SILHOUETTE_SQL,
+    "within_cluster_cost": points.WITHIN_CLUSTER_COST_SQL,
+    "class_feature_summary": observations.CLASS_FEATURE_SUMMARY_SQL,
+    "weighted_feature_summary": observations.WEIGHTED_FEATURE_SUMMARY_SQL,
+    "validate_observations": observations.VALIDATE_OBSERVATIONS_SQL,
+    "keyed_train_test_split": observations.KEYED_TRAIN_TEST_SPLIT_SQL,
+    "observation_class_sample": observations.OBSERVATION_CLASS_SAMPLE_SQL,
+    "categorical_slot_index": observations.CATEGORICAL_SLOT_INDEX_SQL,
+    "metrics_by_label": observations.METRICS_BY_LABEL_SQL,
+    "weighted_label_metrics": observations.WEIGHTED_LABEL_METRICS_SQL,
+    "feature_correlation_matrices": observations.FEATURE_CORRELATION_MATRICES_SQL,
+    "sentence_tokens": sentences.SENTENCE_TOKENS_SQL,
+    "term_document_frequency": sentences.TERM_DOCUMENT_FREQUENCY_SQL,
+    "top_terms_by_label": sentences.TOP_TERMS_BY_LABEL_SQL,
+    "sentence_count_vectors": sentences.SENTENCE_COUNT_VECTORS_SQL,
+    "duplicate_text_groups": sentences.DUPLICATE_TEXT_GROUPS_SQL,
+    "ingest_sentence_feed": sentences.INGEST_SENTENCE_FEED_SQL,
+    "streaming_word_counts": sentences.STREAMING_WORD_COUNTS_SQL,
+    "hourly_sentence_counts": sentences.HOURLY_SENTENCE_COUNTS_SQL,
+    "streaming_number_totals": numbers.NUMBER_GRAND_TOTAL_SQL,
 }

@@ -4,16 +4,17 @@ from __future__ import annotations
 
 import pytest
 
-from quarry.plans import files, numbers, observations, persons, points, sentences, specimens
+from quarry.plans import files, numbers, observations, persons, points, sentences, specimens, streams
 from quarry.plans.sql import ORACLES
 
 from .conftest import assert_same_rows, duckdb_for
 
 JOBS = {}
-for module in (files, numbers, observations, persons, points, sentences, specimens):
+for module in (files, numbers, observations, persons, points, sentences, specimens, streams):
     for name in ORACLES:
-        if hasattr(module, name):
-            JOBS[name] = getattr(module, name)
+        fn = getattr(module, name, None)
+        if fn is not None and getattr(fn, "__module__", "") == module.__name__:
+            JOBS[name] = fn
 
 
 @pytest.fixture(scope="module")
