@@ -48,8 +48,11 @@ def average_sql(view: str, column: str, key_columns: list[str], alias: str) -> s
     that vary from row to row will do.
     """
     keys = ", ".join(key_columns)
+    # The neutral state (no sum, count 0) keeps one input row even for an
+    # empty table, so the result is always one row (null when empty).
     return (
         f"SELECT {AVERAGE_FUNCTION}(part_sum, part_count) AS {alias} FROM ("
         f"SELECT sum(CAST({column} AS BIGINT)) AS part_sum, count({column}) AS part_count "
-        f"FROM {view} GROUP BY pmod(xxhash64({keys}), {PARTS}))"
+        f"FROM {view} GROUP BY pmod(xxhash64({keys}), {PARTS}) "
+        f"UNION ALL SELECT CAST(NULL AS BIGINT) AS part_sum, CAST(0 AS BIGINT) AS part_count)"
     )

@@ -52,7 +52,8 @@ def running_counts(scored: DataFrame, score: str = "score", label: str = "label"
     probs = [i / buckets for i in range(1, buckets)]
     cuts = counts.agg(F.percentile_approx("score", probs, 10000).alias("q")).first()["q"] or []
     splits = sorted({float(c) for c in cuts if c is not None and not math.isnan(c)})
-    splits = [-math.inf] + [s for s in splits if math.isfinite(s)] + [math.inf]
+    inner = [s for s in splits if math.isfinite(s)] or [0.0]
+    splits = [-math.inf] + inner + [math.inf]
     bucketed = Bucketizer(splits=splits, inputCol="score", outputCol="bucket", handleInvalid="keep").transform(counts)
 
     per_bucket = bucketed.groupBy("bucket").agg(
