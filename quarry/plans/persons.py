@@ -220,6 +220,12 @@ def ingest_person_files(spark: SparkSession, folder: str, target: str | None = N
     return spark.read.parquet(f"{target}/people").select(*[f.name for f in P.PERSON_SCHEMA.fields])
 
 
+def person_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Person lines rejected by the conformed-table rules, with the reason."""
+    lines = landed_lines(spark, folder, TABLE, prefix="people/", columns=("path", "line_no", "line", "arrived_at"))
+    return P.conform_people(lines)[1]
+
+
 def employee_updates(lines: DataFrame) -> DataFrame:
     """Employee records usable for the keyed salary table (name trimmed, non-empty)."""
     recs = P.employee_records(lines)

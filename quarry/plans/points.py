@@ -573,3 +573,12 @@ SELECT sum(d) AS cost, count(*)::BIGINT AS rows FROM (
   FROM grouped p, centres c GROUP BY p.path, p.line_no
 )
 """
+
+
+def lda_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """Lower bound on the corpus log-likelihood and upper bound on log-perplexity
+    of the 10-topic model of the term-count documents."""
+    report = lda_report(spark, folder)
+    return spark.createDataFrame(
+        [(report.log_likelihood, report.log_perplexity)], "log_likelihood double, log_perplexity double"
+    )

@@ -188,6 +188,16 @@ def word2vec(spark: SparkSession, folder: str, seed: int = SEED, partitions: int
     return WordVectors(out, table)
 
 
+def word_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The learned 3-dimensional vector of every word."""
+    return word2vec(spark, folder).words
+
+
+def sentence_hashed_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw token counts per sentence over 20 hash buckets (before IDF)."""
+    return tf_idf(spark, folder).raw_counts
+
+
 def sentence_word2vec(spark: SparkSession, folder: str) -> DataFrame:
     """Mean learned word vector (3 dimensions) per sentence."""
     return word2vec(spark, folder).sentences
