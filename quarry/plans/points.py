@@ -4,6 +4,8 @@ classification, regression, clustering and topic models.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline
@@ -27,7 +29,7 @@ from quarry.operators.models import forest_nodes, loss_history, persisted, requi
 from quarry.operators.sampling import keyed_split
 from quarry.plans.specimens import binary_logistic_report
 from quarry.session import work_dir
-from quarry.sources.libsvm import load_points, parse_points
+from quarry.sources.libsvm import densify, largest_index_width, load_points, parse_points, valid_points
 from quarry.sources.tables import landed_lines
 
 TABLE = "point_lines"
@@ -38,6 +40,21 @@ def _points(spark: SparkSession, folder: str, dataset: str, width: int | None =
     return load_points(spark, folder, dataset, width)
 
 
+@contextmanager
+def point_set(spark: SparkSession, folder: str, dataset: str, width: int | None = None) -> Iterator[tuple]:
+    """Parse one point data set once and keep it cached while a job uses it.
+
+    Width discovery, label checks, fitting and evaluation all read the
+    cached parse instead of re-reading and re-parsing the lines.  Yields
+    ``(points, width)``; DataFrames derived from ``points`` stay valid after
+    the block (they recompute from the source).
+    """
+    parsed = valid_points(spark, folder, dataset)
+    with persisted(parsed):
+        w = width if width is not None else largest_index_width(parsed)
+        yield densify(parsed, w), w
+
+
 # --- Ingestion and profile ----------------------------------------------------------
 
 
@@ -94,10 +111,10 @@ def libsvm_dataset_profile(spark: SparkSession, folder: str) -> DataFrame:
 def point_binary_logistic(spark: SparkSession, folder: str) -> DataFrame:
     """Elastic-net logistic model on the binary points: coefficients, training
     AUC and F1-best threshold."""
-    pts, _ = _points(spark, folder, "binary")
-    rows = pts.select("label", "features")
-    require_two_classes(rows)
-    return binary_logistic_report(spark, rows).summary
+    with point_set(spark, folder, "binary") as (pts, _):
+        rows = pts.select("label", "features")
+        require_two_classes(rows)
+        return binary_logistic_report(spark, rows).summary
 
 
 @dataclass
@@ -112,8 +129,7 @@ class MulticlassReport:
 def multiclass_logistic_report(spark: SparkSession, folder: str) -> MulticlassReport:
     """Softmax logistic model (maxIter 10, regParam 0.3, elasticNet 0.8) on the
     three-class points, with per-label and weighted training metrics."""
-    pts, _ = _points(spark, folder, "multiclass")
-    with persisted(pts):
+    with point_set(spark, folder, "multiclass") as (pts, _):
         model = LogisticRegression(maxIter=10, regParam=0.3, elasticNetParam=0.8, family="multinomial").fit(pts)
     pred = model.transform(pts).select("label", "prediction")
     return MulticlassReport(
@@ -144,9 +160,8 @@ class TreeReport:
 
 def _indexed_tree_fit(spark: SparkSession, folder: str, classifier, weights) -> TreeReport:
     """Index labels and features on all rows, split by key, fit, restore labels."""
-    pts, _ = _points(spark, folder, "multiclass")
-    pts = pts.select("path", "line_no", "label", "features")
-    with persisted(pts):
+    with point_set(spark, folder, "multiclass") as (pts, _):
+        pts = pts.select("path", "line_no", "label", "features")
         label_idx = StringIndexer(inputCol="label", outputCol="indexed_label").fit(pts)
         feature_idx = VectorIndexer(inputCol="features", outputCol="indexed_features", maxCategories=4).fit(pts)
         train, test = keyed_split(pts, weights, SPLIT_SEED, "path", "line_no")
@@ -215,9 +230,8 @@ class NaiveBayesReport:
 
 
 def naive_bayes_report(spark: SparkSession, folder: str) -> NaiveBayesReport:
-    pts, _ = _points(spark, folder, "binary")
-    train, test = keyed_split(pts, [0.6, 0.4], SPLIT_SEED, "path", "line_no")
-    with persisted(pts):
+    with point_set(spark, folder, "binary") as (pts, _):
+        train, test = keyed_split(pts, [0.6, 0.4], SPLIT_SEED, "path", "line_no")
         model = NaiveBayes(smoothing=1.0, modelType="multinomial").fit(train)
         pred = model.transform(test).select("path", "line_no", "label", "prediction")
         acc = accuracy(pred).first()["accuracy"]
@@ -442,18 +456,22 @@ def within_cluster_cost(spark: SparkSession, folder: str) -> DataFrame:
 
 @dataclass
 class TopicReport:
+    model: object
+    docs: DataFrame
     topics: DataFrame
     documents: DataFrame
-    log_likelihood: float
-    log_perplexity: float
+
+    def bounds(self) -> tuple[float, float]:
+        """Corpus log-likelihood lower bound and log-perplexity upper bound."""
+        with persisted(self.docs):
+            return float(self.model.logLikelihood(self.docs)), float(self.model.logPerplexity(self.docs))
 
 
 def lda_report(spark: SparkSession, folder: str, seed: int = 1) -> TopicReport:
-    docs, _ = _points(spark, folder, "term_counts")
-    docs = docs.select("path", "line_no", "features")
-    with persisted(docs):
+    """Fit 10 topics (maxIter 10) to the term-count documents."""
+    with point_set(spark, folder, "term_counts") as (pts, _):
+        docs = pts.select("path", "line_no", "features")
         model = LDA(k=10, maxIter=10, seed=seed, featuresCol="features").fit(docs)
-        bounds = (float(model.logLikelihood(docs)), float(model.logPerplexity(docs)))
     topics = model.describeTopics(3).select(
         F.col("topic").cast("int").alias("topic"),
         F.posexplode(F.arrays_zip("termIndices", "termWeights")).alias("pos", "t"),
@@ -464,7 +482,7 @@ def lda_report(spark: SparkSession, folder: str, seed: int = 1) -> TopicReport:
         F.col("t.termWeights").alias("weight"),
     )
     documents = model.transform(docs).select("path", "line_no", vector_to_array("topicDistribution").alias("topics"))
-    return TopicReport(topics, documents, *bounds)
+    return TopicReport(model, docs, topics, documents)
 
 
 def lda_topic_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -578,7 +596,4 @@ SELECT sum(d) AS cost, count(*)::BIGINT AS rows FROM (
 def lda_likelihood(spark: SparkSession, folder: str) -> DataFrame:
     """Lower bound on the corpus log-likelihood and upper bound on log-perplexity
     of the 10-topic model of the term-count documents."""
-    report = lda_report(spark, folder)
-    return spark.createDataFrame(
-        [(report.log_likelihood, report.log_perplexity)], "log_likelihood double, log_perplexity double"
-    )
+    return spark.createDataFrame([lda_report(spark, folder).bounds()], "log_likelihood double, log_perplexity double")

@@ -119,15 +119,21 @@ def write_libsvm_lines(lines: DataFrame, output: str) -> None:
 
 @dataclass
 class LogisticReport:
-    """A fitted binary logistic model with its training curves."""
+    """A fitted binary logistic model with its training scores."""
 
     model: object
     summary: DataFrame
     history: DataFrame
-    roc: DataFrame
-    f1: DataFrame
     scored: DataFrame
 
+    def roc(self) -> DataFrame:
+        """Exact training ROC of the class-1 probability."""
+        return curves.roc_curve(self.scored)
+
+    def f1(self) -> DataFrame:
+        """Training precision, recall and F1 at every probability threshold."""
+        return curves.f1_by_threshold(self.scored)
+
 
 def binary_logistic_report(
     spark: SparkSession,
@@ -163,8 +169,7 @@ def binary_logistic_report(
         "coefficients array<double>, intercept double, iterations int, auc double, "
         "best_threshold double, best_f1 double",
     )
-    return LogisticReport(model, summary, loss_history(spark, model.summary.objectiveHistory),
-                          curves.roc_curve(scored), f1, scored)
+    return LogisticReport(model, summary, loss_history(spark, model.summary.objectiveHistory), scored)
 
 
 def _specimen_training(spark: SparkSession, folder: str) -> DataFrame:

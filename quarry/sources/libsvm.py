@@ -64,12 +64,54 @@ def parse_points(lines: DataFrame) -> DataFrame:
     )
 
 
+def kept_pairs(indices: Column, values: Column, width: int) -> Column:
+    """``(i, v)`` structs of the items below ``width``, in index order."""
+    return F.filter(F.arrays_zip(indices.alias("i"), values.alias("v")), lambda z: z["i"] < width)
+
+
+def dense_from_pairs(pairs: Column, width: int) -> Column:
+    """A dense ``array<double>`` of ``width`` slots from ascending ``(i, v)`` pairs.
+
+    Built in one linear pass: each pair contributes the zeros of the gap
+    before it and then its value, and zeros pad the tail.  ``pairs`` should
+    be a column reference: Spark re-evaluates an expression each time a
+    lambda body reads it.
+    """
+    n = F.size(pairs)
+
+    def piece(k: Column) -> Column:
+        start = F.when(k == 0, F.lit(0)).otherwise(F.get(pairs, k - 1)["i"] + 1)
+        gap = F.array_repeat(F.lit(0.0), (F.get(pairs, k)["i"] - start).cast("int"))
+        return F.concat(gap, F.array(F.get(pairs, k)["v"]))
+
+    body = F.when(n > 0, F.flatten(F.transform(F.sequence(F.lit(0), n - 1), piece))).otherwise(
+        F.array().cast("array<double>")
+    )
+    return F.concat(body, F.array_repeat(F.lit(0.0), (F.lit(width) - F.size(body)).cast("int")))
+
+
 def dense_features(indices: Column, values: Column, width: int) -> Column:
-    """A dense ``array<double>`` of ``width`` slots; omitted slots are 0."""
-    lookup = F.map_from_arrays(indices, values)
-    return F.transform(
-        F.sequence(F.lit(0), F.lit(width - 1)),
-        lambda i: F.coalesce(F.element_at(lookup, i), F.lit(0.0)),
+    """A dense ``array<double>`` of ``width`` slots; omitted slots are 0 (small inputs)."""
+    return dense_from_pairs(kept_pairs(indices, values, width), width)
+
+
+def valid_points(spark: SparkSession, folder: str, dataset: str) -> DataFrame:
+    """Valid parsed lines of one point data set: ``path, line_no, label, indices, values``."""
+    lines = landed_lines(spark, folder, "point_lines", prefix=f"points/{dataset}/")
+    return parse_points(lines).where(F.col("reason").isNull()).select("path", "line_no", "label", "indices", "values")
+
+
+def largest_index_width(parsed: DataFrame) -> int:
+    """Feature width of parsed points: largest 0-based index + 1 (one aggregate)."""
+    return int(parsed.agg(F.max(F.array_max("indices"))).first()[0] or -1) + 1
+
+
+def densify(parsed: DataFrame, width: int) -> DataFrame:
+    """Parsed points with a dense ``x`` array and ``features`` vector of ``width`` slots."""
+    w = max(width, 1)
+    pairs = parsed.select("path", "line_no", "label", kept_pairs(F.col("indices"), F.col("values"), w).alias("_kv"))
+    return pairs.select("path", "line_no", "label", dense_from_pairs(F.col("_kv"), w).alias("x")).withColumn(
+        "features", array_to_vector("x")
     )
 
 
@@ -82,12 +124,7 @@ def load_points(
     index found, computed with one aggregate.  Columns: ``path, line_no,
     label, x (array<double>), features (vector)``.
     """
-    lines = landed_lines(spark, folder, "point_lines", prefix=f"points/{dataset}/")
-    parsed = parse_points(lines).where(F.col("reason").isNull())
+    parsed = valid_points(spark, folder, dataset)
     if width is None:
-        width = int(parsed.agg(F.max(F.array_max("indices"))).first()[0] or -1) + 1
-    x = dense_features(F.col("indices"), F.col("values"), max(width, 1))
-    points = parsed.select("path", "line_no", "label", x.alias("x")).withColumn(
-        "features", array_to_vector("x")
-    )
-    return points, width
+        width = largest_index_width(parsed)
+    return densify(parsed, width), width

@@ -173,7 +173,7 @@ def test_lda_outputs(spark, mid_folder):
         assert list(g.sort_values("rank")["weight"]) == sorted(g["weight"], reverse=True)
     docs = report.documents.toPandas()
     assert np.allclose(docs["topics"].map(sum), 1.0, atol=1e-6)
-    assert report.log_perplexity > 0
+    assert report.bounds()[1] > 0
 
 
 def test_specimen_logistic_and_history(spark, mid_folder):
