@@ -16,6 +16,7 @@ from quarry.functions import json as J
 from quarry.functions.aggregates import average_sql, register_average
 from quarry.functions.text import literal_split, nfc, strip_whitespace
 from quarry.operators.landing import append_new, merge_latest
+from quarry.operators.models import persisted
 from quarry.session import work_dir
 from quarry.sources import persons as P
 from quarry.sources.tables import landed_lines, path_extension, path_file_date, path_folder
@@ -207,9 +208,11 @@ def land_people(spark: SparkSession, lines: DataFrame, target: str) -> None:
     """Land ``people/`` lines into ``target/people`` (partitioned by file_date)
     and ``target/quarantine``.  Re-running with the same lines changes nothing.
     """
-    accepted, quarantined = P.conform_people(lines)
-    append_new(spark, accepted, f"{target}/people", ["path", "line_no"], ["file_date"])
-    append_new(spark, quarantined, f"{target}/quarantine", ["path", "line_no"])
+    conformed = P.conformed_people(lines)
+    with persisted(conformed):
+        accepted, quarantined = P.split_conformed(conformed)
+        append_new(spark, accepted, f"{target}/people", ["path", "line_no"], ["file_date"])
+        append_new(spark, quarantined, f"{target}/quarantine", ["path", "line_no"])
 
 
 def ingest_person_files(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:

@@ -36,13 +36,6 @@ PERSON_RECORD = T.StructType(
     [T.StructField("age", T.IntegerType(), True), T.StructField("name", T.StringType(), True)]
 )
 
-QUARANTINE_SCHEMA = "path string, line_no int, line string, reason string"
-
-
-def is_blank(line: Column) -> Column:
-    return line == ""
-
-
 def json_people(lines: DataFrame) -> DataFrame:
     """Parse JSON person lines: object flag, name, 64- and 32-bit ages, job."""
     doc = J.parse(F.col("line"))
@@ -114,11 +107,17 @@ def integer_text_age(age_text: Column) -> Column:
 
 
 def conform_people(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Land ``people/`` lines of all three formats into one person table.
+    """``(accepted, quarantined)`` person rows; see ``conformed_people``."""
+    return split_conformed(conformed_people(lines))
 
-    ``lines`` holds distinct ``path, line_no, line, arrived_at`` rows.  Returns
-    ``(accepted, quarantined)``: accepted rows follow ``PERSON_SCHEMA``;
-    quarantined rows carry the line and a reason.  Empty lines go to neither.
+
+def conformed_people(lines: DataFrame) -> DataFrame:
+    """Conform ``people/`` lines of all three formats, one row per non-empty line.
+
+    ``lines`` holds distinct ``path, line_no, line, arrived_at`` rows.  Each
+    row carries ``reason`` (null when accepted); ``split_conformed`` turns it
+    into accepted rows following ``PERSON_SCHEMA`` and quarantined lines.
+    Empty lines go to neither.
     """
     ext = path_extension(F.col("path"))
     base = lines.where(F.col("line") != "").withColumn("format", ext)
@@ -158,7 +157,11 @@ def conform_people(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.lit(None).cast("int").alias("age"), F.lit("unknown_format").alias("reason"),
     )
 
-    everything = js.unionByName(cs).unionByName(tx).unionByName(other)
+    return js.unionByName(cs).unionByName(tx).unionByName(other)
+
+
+def split_conformed(everything: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split conformed lines into ``(accepted, quarantined)`` by their reason."""
     accepted = everything.where(F.col("reason").isNull()).select(
         "path", "line_no", "format", "name", "age", "job",
         path_file_date(F.col("path")).alias("file_date"), "arrived_at",
