@@ -44,13 +44,13 @@ def class_totals(scored: DataFrame, label: str = "label") -> DataFrame:
     )
 
 
-def running_counts(scored: DataFrame, score: str = "score", label: str = "label", buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Per distinct score, descending: ``rank`` (1 = highest), ``pos``, ``neg``,
-    ``tp`` and ``fp`` (rows with score >= this score), plus ``P`` and ``N``.
-    """
+def _running(scored: DataFrame, score: str, label: str, buckets: int) -> tuple[DataFrame, int]:
     counts = score_counts(scored, score, label)
     probs = [i / buckets for i in range(1, buckets)]
-    cuts = counts.agg(F.percentile_approx("score", probs, 10000).alias("q")).first()["q"] or []
+    stats = counts.agg(
+        F.percentile_approx("score", probs, 10000).alias("q"), F.count(F.lit(1)).alias("k")
+    ).first()
+    cuts = stats["q"] or []
     splits = sorted({float(c) for c in cuts if c is not None and not math.isnan(c)})
     inner = [s for s in splits if math.isfinite(s)] or [0.0]
     splits = [-math.inf] + inner + [math.inf]
@@ -70,7 +70,7 @@ def running_counts(scored: DataFrame, score: str = "score", label: str = "label"
         F.sum("b_neg").over(everything).alias("N"),
     )
     within = Window.partitionBy("bucket").orderBy(F.desc("score")).rowsBetween(Window.unboundedPreceding, 0)
-    return bucketed.join(F.broadcast(offsets), "bucket").select(
+    run = bucketed.join(F.broadcast(offsets), "bucket").select(
         "score",
         (F.col("o_rows") + F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("score")))).alias("rank"),
         "pos",
@@ -80,26 +80,33 @@ def running_counts(scored: DataFrame, score: str = "score", label: str = "label"
         "P",
         "N",
     )
+    return run, int(stats["k"])
+
+
+def running_counts(scored: DataFrame, score: str = "score", label: str = "label", buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """Per distinct score, descending: ``rank`` (1 = highest), ``pos``, ``neg``,
+    ``tp`` and ``fp`` (rows with score >= this score), plus ``P`` and ``N``.
+
+    One small job first finds the bucket boundaries (and the number of
+    distinct scores); the returned plan then shuffles the scores once.
+    """
+    return _running(scored, score, label, buckets)[0]
 
 
 def roc_curve(scored: DataFrame, score: str = "score", label: str = "label", buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Exact ROC: ``point, threshold, fpr, tpr`` with (0, 0) first and (1, 1) last."""
-    run = running_counts(scored, score, label, buckets)
+    run, distinct_scores = _running(scored, score, label, buckets)
     inner = run.select(
         F.col("rank").cast("int").alias("point"),
         F.col("score").alias("threshold"),
         F.try_divide(F.col("fp").cast("double"), F.col("N")).alias("fpr"),
         F.try_divide(F.col("tp").cast("double"), F.col("P")).alias("tpr"),
     )
-    first = scored.sparkSession.range(1).select(
-        F.lit(0).alias("point"), F.lit(None).cast("double").alias("threshold"),
-        F.lit(0.0).alias("fpr"), F.lit(0.0).alias("tpr"),
-    )
-    last = run.agg((F.coalesce(F.max("rank"), F.lit(0)) + 1).cast("int").alias("point")).select(
-        "point", F.lit(None).cast("double").alias("threshold"),
-        F.lit(1.0).alias("fpr"), F.lit(1.0).alias("tpr"),
+    ends = scored.sparkSession.createDataFrame(
+        [(0, None, 0.0, 0.0), (distinct_scores + 1, None, 1.0, 1.0)],
+        "point int, threshold double, fpr double, tpr double",
     )
-    return first.unionByName(inner).unionByName(last)
+    return ends.unionByName(inner)
 
 
 def f1_by_threshold(scored: DataFrame, score: str = "score", label: str = "label", buckets: int = DEFAULT_BUCKETS) -> DataFrame:

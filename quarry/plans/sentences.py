@@ -27,9 +27,10 @@ from quarry.sources.tables import read_table
 SEED = 1234
 
 
-def sentences(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct sentences (redelivered copies merged)."""
-    return distinct_sentences(read_table(spark, folder, "sentences"))
+def sentences(spark: SparkSession, folder: str, columns: tuple[str, ...] | None = None) -> DataFrame:
+    """Distinct sentences (redelivered copies merged), reading only ``columns``
+    (which must include ``sentence_id``) when given."""
+    return distinct_sentences(read_table(spark, folder, "sentences"), columns)
 
 
 def tokenized(df: DataFrame, column: str = "tokens") -> DataFrame:
@@ -38,7 +39,7 @@ def tokenized(df: DataFrame, column: str = "tokens") -> DataFrame:
 
 def sentence_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Lower-cased whitespace tokens of every sentence."""
-    return tokenized(sentences(spark, folder).select("sentence_id", "text")).select("sentence_id", "tokens")
+    return tokenized(sentences(spark, folder, ("sentence_id", "text")).select("sentence_id", "text")).select("sentence_id", "tokens")
 
 
 # --- Term statistics --------------------------------------------------------------
@@ -55,7 +56,7 @@ def term_counts(df: DataFrame, tokens: str, keep: tuple[str, ...] = ()) -> DataF
 
 def term_document_frequency(spark: SparkSession, folder: str) -> DataFrame:
     """Per term: sentences containing it and total occurrences (empty tokens are not terms)."""
-    toks = tokenized(sentences(spark, folder).select("sentence_id", "text"))
+    toks = tokenized(sentences(spark, folder, ("sentence_id", "text")).select("sentence_id", "text"))
     per = term_counts(toks.withColumn("tokens", F.filter("tokens", lambda t: t != "")), "tokens")
     return per.groupBy("term").agg(
         F.count(F.lit(1)).alias("documents"), F.sum("n").cast("bigint").alias("occurrences")
@@ -64,7 +65,7 @@ def term_document_frequency(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_terms_by_label(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """The ``k`` most frequent terms per label group (1.0, 0.0 and unlabelled)."""
-    df = sentences(spark, folder).select("sentence_id", "label", terms(F.col("text")).alias("t"))
+    df = sentences(spark, folder, ("sentence_id", "label", "text")).select("sentence_id", "label", terms(F.col("text")).alias("t"))
     per = df.select("label", F.explode("t").alias("term")).groupBy("label", "term").agg(
         F.count(F.lit(1)).alias("occurrences")
     )
@@ -74,7 +75,7 @@ def top_terms_by_label(spark: SparkSession, folder: str, k: int = 10) -> DataFra
 
 def approx_distinct_terms(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct terms per label group (HyperLogLog++)."""
-    df = sentences(spark, folder).select("label", F.explode(terms(F.col("text"))).alias("term"))
+    df = sentences(spark, folder, ("sentence_id", "label", "text")).select("label", F.explode(terms(F.col("text"))).alias("term"))
     return df.groupBy("label").agg(F.approx_count_distinct("term", rsd).cast("double").alias("distinct_terms"))
 
 
@@ -86,7 +87,7 @@ def duplicate_text_groups(spark: SparkSession, folder: str) -> DataFrame:
     once per distinct text; the second grouping merges texts with equal keys.
     """
     raw = (
-        sentences(spark, folder)
+        sentences(spark, folder, ("sentence_id", "text"))
         .where(F.col("text").isNotNull())
         .groupBy("text")
         .agg(F.count(F.lit(1)).alias("n"), F.min("sentence_id").alias("first_id"))
@@ -111,7 +112,7 @@ class TfIdfResult:
 
 def tf_idf(spark: SparkSession, folder: str, buckets: int = 20) -> TfIdfResult:
     """Hashed term counts scaled by ``ln((m + 1) / (df + 1))`` over the corpus."""
-    toks = tokenized(sentences(spark, folder).select("sentence_id", "label", "text"))
+    toks = tokenized(sentences(spark, folder, ("sentence_id", "label", "text")).select("sentence_id", "label", "text"))
     tf = HashingTF(inputCol="tokens", outputCol="tf", numFeatures=buckets).transform(toks)
     model = IDF(inputCol="tf", outputCol="tfidf").fit(tf)
     out = model.transform(tf)
@@ -150,7 +151,7 @@ class CountVectors:
 
 def count_vectors(spark: SparkSession, folder: str, vocab_size: int = 3, min_df: int = 2) -> CountVectors:
     """Learn a vocabulary, then count its terms in every sentence."""
-    toks = tokenized(sentences(spark, folder).select("sentence_id", "text"))
+    toks = tokenized(sentences(spark, folder, ("sentence_id", "text")).select("sentence_id", "text"))
     vocab = learn_vocabulary(toks, "tokens", vocab_size, min_df)
     model = fixed_vocabulary_model(vocab)
     counts = model.transform(toks).select("sentence_id", vector_to_array("counts").alias("counts"))
@@ -179,7 +180,7 @@ def word2vec(spark: SparkSession, folder: str, seed: int = SEED, partitions: int
     ``partitions`` sets Word2Vec's training parallelism (1 is repeatable but
     serial; raise it on a large corpus).
     """
-    df = sentences(spark, folder).select("sentence_id", words(F.col("text")).alias("words"))
+    df = sentences(spark, folder, ("sentence_id", "text")).select("sentence_id", words(F.col("text")).alias("words"))
     with persisted(df):
         model = Word2Vec(vectorSize=3, minCount=0, seed=seed, numPartitions=partitions, inputCol="words",
                          outputCol="v").fit(df)
@@ -234,7 +235,7 @@ class ClassifierRun:
 def train_sentence_classifier(spark: SparkSession, folder: str, model_path: str | None = None) -> ClassifierRun:
     """Check held-out accuracy on a keyed 70/30 split, then fit on all labelled
     sentences and save the fitted unit to ``model_path``."""
-    labelled = sentences(spark, folder).where(F.col("label").isNotNull()).select("sentence_id", "text", "label")
+    labelled = sentences(spark, folder, ("sentence_id", "text", "label")).where(F.col("label").isNotNull()).select("sentence_id", "text", "label")
     train, test = keyed_split(labelled, [0.7, 0.3], SEED, "sentence_id")
     with persisted(labelled):
         held = text_classifier().fit(train).transform(test)
@@ -254,14 +255,14 @@ def sentence_classifier_scoring(spark: SparkSession, folder: str) -> DataFrame:
     """Score the unlabelled sentences with the classifier reloaded from storage."""
     run = train_sentence_classifier(spark, folder)
     model = PipelineModel.load(run.model_path)
-    unlabelled = sentences(spark, folder).where(F.col("label").isNull()).select("sentence_id", "text")
+    unlabelled = sentences(spark, folder, ("sentence_id", "text", "label")).where(F.col("label").isNull()).select("sentence_id", "text")
     return score_sentences(model, unlabelled)
 
 
 def sentence_naive_bayes_model(spark: SparkSession, folder: str, buckets: int = 1000) -> DataFrame:
     """Multinomial naive Bayes (smoothing 1) on hashed token counts: log prior
     and log term probability per label and bucket."""
-    labelled = tokenized(sentences(spark, folder).where(F.col("label").isNotNull()).select("text", "label"))
+    labelled = tokenized(sentences(spark, folder, ("sentence_id", "text", "label")).where(F.col("label").isNotNull()).select("text", "label"))
     tf = HashingTF(inputCol="tokens", outputCol="features", numFeatures=buckets).transform(labelled)
     model = NaiveBayes(smoothing=1.0, modelType="multinomial").fit(tf)
     labels = [r[0] for r in labelled.select("label").distinct().orderBy("label").collect()]
@@ -286,7 +287,7 @@ class SentenceTopics:
 
 
 def sentence_topics(spark: SparkSession, folder: str, seed: int = SEED, vocab_size: int = 1000) -> SentenceTopics:
-    df = sentences(spark, folder).select("sentence_id", terms(F.col("text")).alias("tokens"))
+    df = sentences(spark, folder, ("sentence_id", "text")).select("sentence_id", terms(F.col("text")).alias("tokens"))
     vocab = learn_vocabulary(df, "tokens", vocab_size, 2)
     counts = fixed_vocabulary_model(vocab).setOutputCol("features").transform(df)
     with persisted(counts):

@@ -49,6 +49,13 @@ def clean_observations(obs: DataFrame) -> DataFrame:
     return obs.where(F.coalesce(ok, F.lit(False)))
 
 
-def distinct_sentences(sentences: DataFrame) -> DataFrame:
-    """One row per ``sentence_id``; redelivered copies are identical."""
-    return sentences.dropDuplicates(["sentence_id"])
+def distinct_sentences(sentences: DataFrame, columns: tuple[str, ...] | None = None) -> DataFrame:
+    """One row per ``sentence_id``; redelivered copies are identical.
+
+    Because copies are identical, ``distinct`` over the needed columns (which
+    must include ``sentence_id``) equals de-duplicating on the id; it reads
+    only those columns and runs as a hash aggregate.
+    """
+    if columns is not None:
+        sentences = sentences.select(*columns)
+    return sentences.distinct()
