@@ -114,7 +114,9 @@ def point_binary_logistic(spark: SparkSession, folder: str) -> DataFrame:
     with point_set(spark, folder, "binary") as (pts, _):
         rows = pts.select("label", "features")
         require_two_classes(rows)
-        return binary_logistic_report(spark, rows).summary
+        return binary_logistic_report(spark, rows).summary.select(
+            "coefficients", "intercept", "auc", "best_threshold", "best_f1"
+        )
 
 
 @dataclass
