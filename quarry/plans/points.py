@@ -199,6 +199,12 @@ def random_forest_report(spark: SparkSession, folder: str) -> TreeReport:
     return _indexed_tree_fit(spark, folder, forest, [0.7, 0.3])
 
 
+def forest_node_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Nodes of all 20 trees of the three-class forest, with ``tree_id``."""
+    report = random_forest_report(spark, folder)
+    return forest_nodes(spark, report.model, work_dir(spark, "forest"))
+
+
 def random_forest_classification(spark: SparkSession, folder: str) -> DataFrame:
     """20-tree forest on the three-class points; held-out predictions as labels."""
     return random_forest_report(spark, folder).predictions

@@ -305,3 +305,26 @@ def test_chi_square_against_formula(spark, mid_folder):
         assert got[slot]["statistic"] == pytest.approx(stat)
         assert got[slot]["degrees_of_freedom"] == dof
     assert got[2]["p_value"] == 1.0
+
+
+def test_approximate_distinct_counts_within_tolerance(spark, mid_folder):
+    from quarry.plans import persons
+
+    approx = {r["label"]: r["distinct_terms"] for r in sentences.approx_distinct_terms(spark, mid_folder).collect()}
+    rows = sentences.sentences(spark, mid_folder, ("sentence_id", "label", "text"))
+    exact = rows.select("label", F.explode(sentences.terms(F.col("text"))).alias("t")).groupBy("label").agg(
+        F.countDistinct("t").alias("n")
+    )
+    for r in exact.collect():
+        assert abs(approx[r["label"]] - r["n"]) <= 0.05 * r["n"]
+    names = persons.line_names(spark, mid_folder).select("file_date", persons.name_key(F.col("name")).alias("k"))
+    exact_names = {r["file_date"]: r["n"] for r in names.where("k <> ''").groupBy("file_date").agg(F.countDistinct("k").alias("n")).collect()}
+    for r in persons.approx_distinct_person_names(spark, mid_folder).collect():
+        assert abs(r["distinct_names"] - exact_names[r["file_date"]]) <= 0.05 * exact_names[r["file_date"]]
+
+
+def test_forest_node_tables(spark, mid_folder):
+    nodes = points.forest_node_table(spark, mid_folder).toPandas()
+    assert nodes["tree_id"].nunique() == 20
+    for _, tree in nodes.groupby("tree_id"):
+        assert (tree["left_child"] == -1).sum() == (tree["left_child"] != -1).sum() + 1
