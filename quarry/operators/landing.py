@@ -45,13 +45,15 @@ def append_new(
     target: str,
     key: list[str],
     partition_by: list[str] | None = None,
-) -> int:
-    """Append rows whose key is not in ``target`` yet; returns nothing useful but 0.
+) -> None:
+    """Append rows whose key is not in ``target`` yet.
 
-    When the target is partitioned, only partitions present in ``rows`` are
-    read for the anti-join (partition pruning through a semi-join).
+    Rows that share a key must be identical copies (a line listed twice, a
+    redelivered record); they collapse through a hash ``distinct``.  When the
+    target is partitioned, only partitions present in ``rows`` are read for
+    the anti-join (partition pruning through a semi-join).
     """
-    fresh = rows.dropDuplicates(key)
+    fresh = rows.distinct()
     existing = read_or_none(spark, target)
     if existing is not None:
         seen = existing
@@ -63,7 +65,6 @@ def append_new(
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(target)
-    return 0
 
 
 def merge_latest(

@@ -206,6 +206,7 @@ def test_append_new_is_idempotent(spark):
 
 def test_merge_latest_is_order_free(spark):
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # Made-up salary records for the test.
     recs = [("ann", 1, 10), ("bob", 1, 20), ("ann", 3, 30), ("ann", 2, 40), ("cy", 5, 50)]
     schema = "name string, t int, salary int"
     a = os.path.join(root, "a")
