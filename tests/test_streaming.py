@@ -87,3 +87,21 @@ def test_word_count_stream_equals_batch(spark, small_folder, scratch):
     )
     assert got.count() == expected.count()
     assert got.exceptAll(expected).count() == 0
+
+
+def test_hourly_counts_stream_with_restart_equals_batch(spark, small_folder, scratch):
+    feed = spark.read.parquet(f"{small_folder}/sentences.parquet")
+    staged, landing = os.path.join(scratch, "staged"), os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    land_in_parts(feed, staged, "received_at", 4, "feed")
+    collect_files(staged, landing)
+    target = os.path.join(scratch, "hourly")
+    S.stream_hourly_counts(spark, landing, target, files_per_batch=1)
+    S.stream_hourly_counts(spark, landing, target, files_per_batch=1)
+    windows = S.hourly_windows(feed.distinct())
+    got = S.finish_hourly_counts(spark, target, windows)
+    expected = S.hourly_counts(windows)
+    assert got.count() == expected.count()
+    assert got.exceptAll(expected.select(*got.columns)).count() == 0
+    late = spark.read.parquet(f"{target}/late")
+    assert late.count() == windows.where("NOT on_time").count()
