@@ -7,10 +7,12 @@ through ``foreachBatch`` into tables whose writes are idempotent
 therefore neither loses nor doubles rows.
 
 Copies of a record (a file listed twice, a sentence delivered twice) carry
-the same event time as the original, so de-duplication uses a watermark on
-that time: state is dropped once the watermark passes, and a copy arriving
-after that is older than the watermark and is discarded as late, while
-the idempotent sink still guards against anything that slips through.
+the same event time as the original.  Jobs whose sink is keyed (person
+landing, scoring) rely on the idempotent sink alone and keep no state for
+copies.  Running aggregates (totals, word counts, hourly windows) must drop
+copies before counting, so they de-duplicate within an event-time watermark:
+state is dropped once the watermark passes, and a copy arriving after that
+is older than the watermark and is discarded as late.
 
 ``trigger_once=True`` processes what is available and stops (useful for
 scheduled runs and tests); otherwise the query keeps running and the
@@ -99,14 +101,18 @@ def stream_person_ingest(
 ) -> StreamingQuery:
     """Land person lines continuously into ``target/people`` and ``target/quarantine``.
 
-    Late files (arriving long after their ``dt`` day) are accepted into their
-    own file date; only the copy detection uses the arrival watermark.
+    The stream keeps no de-duplication state: each batch is reduced to
+    distinct lines and appended only where ``(path, line_no)`` is not landed
+    yet, so copies in later batches, replayed batches and files arriving
+    out of order are all handled by the sink, whatever their arrival time.
+    Late files (arriving long after their ``dt`` day) land in their own file
+    date.  ``delay`` is accepted for symmetry with the other streams.
     """
     lines = read_landing(spark, landing, LINE_SCHEMA, pattern, files_per_batch)
-    people = distinct_lines_stream(lines.where(F.col("path").startswith("people/")), delay)
+    people = lines.where(F.col("path").startswith("people/"))
 
     def land(batch: DataFrame, epoch: int) -> None:
-        land_people(batch.sparkSession, batch, target)
+        land_people(batch.sparkSession, batch.distinct(), target)
 
     return _start(people.writeStream.foreachBatch(land), f"{target}/_checkpoint", trigger_once)
 
