@@ -327,15 +327,15 @@ def stream_sentence_scoring(
     """Score unlabelled sentences as they arrive with a saved text classifier.
 
     The model is loaded once on the driver and shipped with the tasks; each
-    batch appends scores keyed by sentence_id, so a replayed batch adds
-    nothing.
+    batch appends scores keyed by sentence_id, so a replayed batch or a
+    redelivered sentence adds nothing and no de-duplication state is kept.
     """
     model = PipelineModel.load(model_path)
-    feed = distinct_sentence_stream(read_landing(spark, landing, SENTENCE_SCHEMA, pattern, files_per_batch), delay)
+    feed = read_landing(spark, landing, SENTENCE_SCHEMA, pattern, files_per_batch)
     unlabelled = feed.where(F.col("label").isNull()).select("sentence_id", "text")
 
     def score(batch: DataFrame, epoch: int) -> None:
-        append_new(batch.sparkSession, score_sentences(model, batch), f"{target}/scores", ["sentence_id"])
+        append_new(batch.sparkSession, score_sentences(model, batch.distinct()), f"{target}/scores", ["sentence_id"])
 
     q = _start(unlabelled.writeStream.foreachBatch(score), f"{target}/_checkpoint", trigger_once)
     return ScoringStream(q, f"{target}/scores")
