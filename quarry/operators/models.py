@@ -66,12 +66,6 @@ def require_two_classes(df: DataFrame, label: str = "label") -> None:
         raise ValueError(f"binary fit needs labels 0 and 1, found {found}")
 
 
-TREE_NODE_SCHEMA = (
-    "node_id int, prediction double, impurity double, gain double, left_child int, "
-    "right_child int, split_feature int, threshold double, categories array<double>"
-)
-
-
 def _node_columns(node: Column | None = None) -> list[Column]:
     def c(name: str) -> Column:
         return F.col(name) if node is None else node[name]

@@ -383,13 +383,6 @@ def approx_distinct_person_names(spark: SparkSession, folder: str, rsd: float =
     )
 
 
-__all__ = [
-    "person_json_report", "person_age_counts", "person_typed_increment", "person_csv_age_average",
-    "average_age_by_job", "person_text_name_query", "teenager_greetings", "ingest_person_files",
-    "employee_salary_upsert", "employee_salary_average", "top_salaries", "highest_salary_employees",
-    "infer_person_json_schema", "person_name_counts", "approx_distinct_person_names",
-]
-
 
 # --- Reference SQL (DuckDB) ------------------------------------------------------------
 
