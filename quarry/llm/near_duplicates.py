@@ -3,10 +3,12 @@
 Each distinct set of word shingles gets ``BANDS * ROWS`` MinHash samples.
 Bands of samples bring similar documents together; the samples folded into a
 parity bitmap (an odd sketch) estimate a pair's similarity from the number of
-bits in which two bitmaps differ.  Pairs that pass are confirmed on their
-full shingle sets.
+bits in which two bitmaps differ.  Documents that met in a band also get the
+odd sketch of their full set, which differs in no more bits than the sets do
+in shingles and so rules out pairs without losing any.  Pairs that pass both
+are confirmed on their full shingle sets.
 
-A band's documents are first compared with its smallest one only.  Then those
+A band's documents are first compared with its most connected one only.  Then those
 of its documents that are still in different components are compared with one
 another, so a large group of near copies costs about one comparison a member
 and still no link between components is missed.
@@ -28,7 +30,7 @@ from quarry.llm.staging import staged, table
 SHINGLE = 5
 #: A pair at similarity 0.85 shares no band with a probability of 1 in a million.
 BANDS, ROWS = 24, 5
-SKETCH_WORDS = 8
+SKETCH_WORDS, FULL_WORDS = 8, 32
 #: Two sketches of a pair at 0.85 differ in about 34 of 512 bits; this is five standard deviations more.
 MOST_BITS = 68
 _SALT = mix(np.arange(1, 1 + BANDS * ROWS, dtype=np.uint64))
@@ -73,6 +75,12 @@ def _odd_sketch(samples: np.ndarray) -> np.ndarray:
     return sketch
 
 
+def _full_sketch(shingles: np.ndarray) -> np.ndarray:
+    """The same over all shingles of one set, on 64 * FULL_WORDS bits."""
+    bits = np.bincount((shingles % np.uint64(64 * FULL_WORDS)).astype(np.int64), minlength=64 * FULL_WORDS) & 1
+    return np.packbits(bits.astype(np.uint8)).view(np.int64)
+
+
 def sketch_documents(docs: DataFrame) -> DataFrame:
     """Per row: doc_id, n_shingles, set_key (equal for equal sets), bands and sketch."""
     schema = pa.schema(
@@ -106,7 +114,7 @@ def sketch_documents(docs: DataFrame) -> DataFrame:
 
 
 def shingle_sets(docs: DataFrame) -> DataFrame:
-    """(doc_id, shingles): the full set of shingle hashes of every row."""
+    """(doc_id, shingles, full): the set of shingle hashes of every row, and its odd sketch."""
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -114,32 +122,31 @@ def shingle_sets(docs: DataFrame) -> DataFrame:
                 part = batch.slice(at, 500)
                 sets = list(_shingles(part.column(1)))
                 flat = np.concatenate(sets).view(np.int64)
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0), list_array(flat, np.array([len(s) for s in sets]))], names=["doc_id", "shingles"]
-                )
+                full = np.concatenate([_full_sketch(s) for s in sets])
+                lists = list_array(flat, np.array([len(s) for s in sets])), list_array(full, np.full(len(sets), FULL_WORDS))
+                yield pa.RecordBatch.from_arrays([part.column(0), *lists], names=["doc_id", "shingles", "full"])
 
-    return docs.select(docs["doc_id"].cast("long"), "text").mapInArrow(collect, "doc_id long, shingles array<long>")
+    return docs.select(docs["doc_id"].cast("long"), "text").mapInArrow(collect, "doc_id long, shingles array<long>, full array<long>")
 
 
-def _differing_bits(a: Column, b: Column) -> Column:
-    return sum(F.bit_count(a[i].bitwiseXOR(b[i])) for i in range(SKETCH_WORDS))
+def _bits_apart(a: Column, b: Column, words: int) -> Column:
+    return sum(F.bit_count(F.get(a, F.lit(i)).bitwiseXOR(F.get(b, F.lit(i)))) for i in range(words))
 
 
-def _confirmed(pairs: DataFrame, sketches: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full sets share ``percent`` of their union or more."""
-    side = lambda df, name, value: df.select(F.col("doc_id").alias(name), F.col(value).alias(f"{value}_{name}"))
-    near = (
-        pairs.join(side(sketches, "a", "sketch"), "a").join(side(sketches, "b", "sketch"), "b")
-        .where(_differing_bits(F.col("sketch_a"), F.col("sketch_b")) <= MOST_BITS)
-        .select("a", "b")
+def _close(a: Column, b: Column, percent: int) -> Column:
+    """Whether two (size, sketch, full) can belong to sets that share ``percent`` of their union."""
+    most = (100 - percent) * (a["size"] + b["size"])
+    return (_bits_apart(a["sketch"], b["sketch"], SKETCH_WORDS) <= MOST_BITS) & (
+        (100 + percent) * _bits_apart(a["full"], b["full"], FULL_WORDS) <= most
     )
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose full sets share ``percent`` of their union or more."""
+    side = lambda name: sets.select(F.col("doc_id").alias(name), F.col("shingles").alias(f"shingles_{name}"))
     common = F.size(F.array_intersect("shingles_a", "shingles_b"))
     union = F.size("shingles_a") + F.size("shingles_b") - common
-    return (
-        near.join(side(sets, "b", "shingles"), "b").join(side(sets, "a", "shingles"), "a")
-        .where(100 * common >= percent * union)
-        .select("a", "b")
-    )
+    return pairs.join(side("b"), "b").join(side("a"), "a").where(100 * common >= percent * union).select("a", "b")
 
 
 def near_duplicate_components(docs: DataFrame, percent: int = 85) -> DataFrame:
@@ -155,28 +162,45 @@ def near_duplicate_components(docs: DataFrame, percent: int = 85) -> DataFrame:
     first = sketches.where("n_shingles > 0").groupBy("set_key", "n_shingles").agg(F.min("doc_id").alias("first_id"))
     distinct = sketches.join(first.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
     bands = distinct.select("doc_id", F.explode("bands").alias("band"))
-    met = bands.groupBy("band").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last")).where("hub < last")
-    shared = staged(bands.join(met.drop("last"), "band"), "shared-bands")
-    members = shared.select("doc_id").distinct()
-    known = staged(sketches.join(members, "doc_id", "left_semi").select("doc_id", "sketch"), "candidate-sketches")
-    sets = staged(shingle_sets(docs.select("doc_id", "text").join(members, "doc_id", "left_semi")), "candidate-sets")
+    met = bands.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
+    shared = staged(bands.join(met, "band"), "shared-bands")
+    # The document that meets most others is likely the one that near copies were made from.
+    members = shared.groupBy("doc_id").agg(F.sum("size").alias("meets"))
+    sets = staged(
+        shingle_sets(docs.select("doc_id", "text").join(members.select("doc_id"), "doc_id", "left_semi")), "candidate-sets"
+    )
+    known = (
+        sketches.select("doc_id", "sketch").join(members, "doc_id").join(sets, "doc_id")
+        .select("doc_id", F.struct("meets", F.negative("doc_id").alias("id"), F.size("shingles").alias("size"), "sketch", "full").alias("own"))
+    )
+    shared = shared.drop("size").join(known, "doc_id")
+    shared = staged(shared.join(shared.groupBy("band").agg(F.max("own").alias("top")), "band"), "shared-bands")
+    shared = shared.withColumn("hub", -F.col("top.id"))
 
     def confirm(pairs: DataFrame) -> DataFrame:
-        return staged(_confirmed(pairs.distinct(), known, sets, percent), "confirmed-links")
+        return staged(_confirmed(pairs.distinct(), sets, percent), "confirmed-links")
 
-    links = confirm(shared.where("doc_id != hub").select(F.col("hub").alias("a"), F.col("doc_id").alias("b")))
+    near_hub = shared.where((F.col("doc_id") != F.col("hub")) & _close(F.col("own"), F.col("top"), percent))
+    links = confirm(near_hub.select(F.col("hub").alias("a"), F.col("doc_id").alias("b")))
     parts = connected_components(links)
     own = parts.select(F.col("node").alias("doc_id"), "component")
     hubs = parts.select(F.col("node").alias("hub"), F.col("component").alias("hub_component"))
     placed = (
         shared.join(own, "doc_id", "left").join(hubs, "hub", "left")
         .select(
-            "band", "doc_id", F.coalesce("component", "doc_id").alias("part"),
+            "band", "doc_id", "own", F.coalesce("component", "doc_id").alias("part"),
             F.coalesce("hub_component", "hub").alias("hub_part"), "hub",
         )
     )
-    apart = placed.where("part != hub_part").select("band", F.col("doc_id").alias("a"), F.col("part").alias("part_a"))
-    rest = apart.join(placed.where("doc_id != hub"), "band").where("part_a != part")
+    apart = placed.where("part != hub_part").select(
+        "band", F.col("doc_id").alias("a"), F.col("part").alias("part_a"), F.col("own").alias("own_a")
+    )
+    others = placed.where("doc_id != hub").withColumnRenamed("band", "band_b")
+    rest = apart.join(
+        others,
+        (F.col("band") == F.col("band_b")) & (F.col("part_a") != F.col("part"))
+        & _close(F.col("own_a"), F.col("own"), percent),
+    )
     more = confirm(rest.select(F.least("a", "doc_id").alias("a"), F.greatest("a", "doc_id").alias("b")))
     parts = connected_components(links.unionByName(more))
     return (
