@@ -2,12 +2,15 @@
 
 Every window of ``length`` units (bytes or words) is filed under its
 minimiser, the smallest hash among the short grams inside it.  Equal windows
-have equal minimisers, so only runs of windows whose minimiser occurs again
-anywhere are packed and compared; the rest of the corpus is never shipped.
-
-A minimiser met more than ``CROWDED`` times would bring an unbounded group to
-one task.  Its windows are compared as single hashes instead, which Spark
-combines before the shuffle.
+have equal minimisers, so a run of windows with one minimiser is compared with
+the others of that minimiser only.  Runs that equal an earlier one as a whole,
+as those inside copied passages do, are settled by their hash.  Just the first
+of each kind, where different runs share a minimiser, are packed and compared
+window by window; the rest of the corpus is never shipped.
+
+A minimiser with more than ``CROWDED`` different runs would bring an unbounded
+group of texts to one task.  Its windows are compared as single hashes
+instead, which Spark combines before the shuffle.
 """
 
 from __future__ import annotations
@@ -16,15 +19,16 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.arrays import BYTE, Sums, text_slices, word_spans
+from quarry.llm.staging import staged
 
 CROWDED = 2000
 _PLACE = np.uint64((1 << 24) - 1)
-_RUN = pa.schema([("key", pa.int64()), ("doc_id", pa.int64()), ("start", pa.int32()), ("n", pa.int32()), ("anchor", pa.int32())])
-_PACKED = pa.schema([*_RUN, ("packed", pa.binary())])
+_RUN = pa.schema([("key", pa.int64()), ("body", pa.int64()), ("doc_id", pa.int64()), ("start", pa.int32()), ("n", pa.int32()), ("anchor", pa.int32())])
+_PACKED = pa.schema([*(f for f in _RUN if f.name != "body"), ("packed", pa.binary())])
 _SPAN = pa.schema([("doc_id", pa.int64()), ("start", pa.int32()), ("end", pa.int32())])
 _HASHED = pa.schema([("hash", pa.int64()), ("doc_id", pa.int64()), ("start", pa.int32())])
 
@@ -79,7 +83,8 @@ def runs(docs: DataFrame, length: int, gram: int, words: bool) -> DataFrame:
             for row, _, data, offsets in text_slices(batch.column(1)):
                 hashes, first, _, _ = units(data, offsets, words)
                 text, begin, count, anchor, key = _runs(hashes, first, length, gram)
-                columns = [key, ids[row + text], begin - first[text], count, anchor]
+                body = Sums(hashes).spans(begin, begin + count + length - 1).view(np.int64)
+                columns = [key, body, ids[row + text], begin - first[text], count, anchor]
                 yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, _RUN)], schema=_RUN)
 
     return docs.mapInArrow(scan, spark_type(_RUN))
@@ -106,13 +111,16 @@ def repeated_spans(
     runs of a minimiser together, and returns the repeated windows as (run,
     first window, end window).
     """
-    found = runs(docs, length, gram, words)
-    met = found.groupBy("key").count().where("count > 1")
-    wanted = (
-        found.join(met, "key")
-        .groupBy("doc_id", (F.col("count") > CROWDED).alias("crowded"))
-        .agg(F.collect_list(F.struct("key", "start", "n", "anchor")).alias("runs"))
+    alike = Window.partitionBy("key", "body").orderBy("doc_id", "start")
+    kinds = F.count_if(F.col("turn") == 1).over(Window.partitionBy("key"))
+    found = staged(
+        runs(docs, length, gram, words).repartition("key")
+        .withColumn("turn", F.row_number().over(alike)).withColumn("kinds", kinds)
+        .where("turn > 1 or kinds > 1")
+        .select("key", "doc_id", "start", "n", "anchor", (F.col("turn") > 1).alias("whole"), (F.col("kinds") > CROWDED).alias("crowded")),
+        "repeated-runs",
     )
+    whole = found.where("whole").select("doc_id", "start", (F.col("start") + F.col("n") + (length - 1)).alias("end"))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for doc, data, (_, _, begin, end), key, start, count, anchor in _sliced(batches, words):
@@ -136,20 +144,24 @@ def repeated_spans(
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, _SPAN)], schema=_SPAN)
 
     def texts(crowded: bool) -> DataFrame:
-        return docs.join(wanted.where(F.col("crowded") == crowded).drop("crowded"), "doc_id").select("doc_id", "text", "runs")
+        wanted = found.where(~F.col("whole") & (F.col("crowded") == crowded)).groupBy("doc_id")
+        listed = wanted.agg(F.collect_list(F.struct("key", "start", "n", "anchor")).alias("runs"))
+        return docs.join(listed, "doc_id").select("doc_id", "text", "runs")
 
     packed = texts(False).mapInArrow(pack, spark_type(_PACKED))
     cold = packed.repartition("key").sortWithinPartitions("key", "doc_id", "start").mapInArrow(
         lambda batches: spans(_whole_keys(batches)), spark_type(_SPAN)
     )
-    single = texts(True).mapInArrow(hashed, spark_type(_HASHED))
+    if not found.where("crowded").head(1):
+        return whole.unionByName(cold)
+    single = staged(texts(True).mapInArrow(hashed, spark_type(_HASHED)), "crowded-windows")
     earliest = single.groupBy("hash").agg(F.min(F.struct("doc_id", "start")).alias("earliest"))
     hot = (
         single.join(earliest, "hash")
         .where(F.struct("doc_id", "start") > F.col("earliest"))
         .select("doc_id", "start", (F.col("start") + length).alias("end"))
     )
-    return cold.unionByName(hot)
+    return whole.unionByName(cold).unionByName(hot)
 
 
 def _whole_keys(batches: Iterator[pa.RecordBatch], rows: int = 20_000) -> Iterator[pa.Table]:
