@@ -18,8 +18,16 @@ from pyspark.sql import functions as F
 
 
 def parse(line: Column) -> Column:
-    """The line as a VARIANT, null when it is not valid JSON."""
-    return F.try_parse_json(line)
+    """The line as a VARIANT, null unless it is exactly one JSON value.
+
+    The parser stops after the first value; put into an array and into an
+    object, a line with anything after it either fails or gives two values.
+    An object that repeats a key is not valid.
+    """
+    alone = (F.json_array_length(F.concat(F.lit("["), line, F.lit("]"))) == 1) & F.try_parse_json(
+        F.concat(F.lit('{"v":'), line, F.lit("}"))
+    ).isNotNull()
+    return F.when(alone, F.try_parse_json(line))
 
 
 def is_object(doc: Column) -> Column:

@@ -30,7 +30,7 @@ def java_split(text: Column, pattern: str) -> Column:
     - leading and inner empty fields are kept;
     - null stays null.
     """
-    stripped = F.regexp_replace(text, f"(?:{pattern})+$", "")
+    stripped = F.regexp_replace(text, rf"(?:{pattern})+\z", "")
     return (
         F.when(text.isNull(), F.lit(None))
         .when(text == "", F.array(F.lit("")))

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from quarry.functions import json as J
 from quarry.functions.aggregates import average_sql, register_average
 from quarry.functions.text import literal_split, nfc, strip_whitespace
-from quarry.operators.landing import append_new, merge_latest
+from quarry.operators.landing import append_new, merge_latest, read_latest
 from quarry.operators.models import persisted
 from quarry.session import work_dir
 from quarry.sources import persons as P
@@ -242,9 +242,9 @@ def employee_salary_upsert(spark: SparkSession, folder: str, target: str | None
     target = target or work_dir(spark, "salaries")
     lines = landed_lines(spark, folder, TABLE, prefix="employees/", suffix=".json",
                          columns=("path", "line_no", "line", "arrived_at"))
-    merge_latest(spark, employee_updates(lines), f"{target}/table", ["name"],
-                 ["arrived_at", "path", "line_no"], f"{target}/staging")
-    return spark.read.parquet(f"{target}/table").select("name", "salary", "path", "line_no", "arrived_at")
+    key, order = ["name"], ["arrived_at", "path", "line_no"]
+    merge_latest(spark, employee_updates(lines), f"{target}/table", key, order)
+    return read_latest(spark, f"{target}/table", key, order).select("name", "salary", "path", "line_no", "arrived_at")
 
 
 # --- Employee salaries -------------------------------------------------------------

@@ -168,20 +168,24 @@ def sentence_count_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return count_vectors(spark, folder).counts
 
 
+SENTENCES_PER_TRAINER = 20_000
+
+
 @dataclass
 class WordVectors:
     sentences: DataFrame
     words: DataFrame
 
 
-def word2vec(spark: SparkSession, folder: str, seed: int = SEED, partitions: int = 1) -> WordVectors:
+def word2vec(spark: SparkSession, folder: str, seed: int = SEED, partitions: int | None = None) -> WordVectors:
     """3-dimensional word vectors; each sentence gets the mean of its words' vectors.
 
-    ``partitions`` sets Word2Vec's training parallelism (1 is repeatable but
-    serial; raise it on a large corpus).
+    ``partitions`` sets the training parallelism; by default one partition
+    trains on ``SENTENCES_PER_TRAINER`` sentences.
     """
     df = sentences(spark, folder, ("sentence_id", "text")).select("sentence_id", words(F.col("text")).alias("words"))
     with persisted(df):
+        partitions = partitions or df.count() // SENTENCES_PER_TRAINER + 1
         model = Word2Vec(vectorSize=3, minCount=0, seed=seed, numPartitions=partitions, inputCol="words",
                          outputCol="v").fit(df)
     out = model.transform(df).select("sentence_id", vector_to_array("v").alias("vector"))

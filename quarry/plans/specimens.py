@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
@@ -156,7 +158,8 @@ def binary_logistic_report(
             auc = curves.area_under_roc(scored).first()["auc"]
             f1 = curves.f1_by_threshold(scored)
             best = curves.best_threshold(f1).first()
-    model.setThreshold(float(best["threshold"]))
+    # The model predicts 1 above its threshold; rows scored at the best threshold belong there too.
+    model.setThreshold(math.nextafter(float(best["threshold"]), 0.0))
     summary = spark.createDataFrame(
         [(
             [float(c) for c in model.coefficients.toArray()],

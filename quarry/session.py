@@ -15,9 +15,7 @@ from pyspark.sql import SparkSession
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's shared checkpoint folder; raises when none is set."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         raise RuntimeError(
             "No shared folder: set spark.checkpoint.dir (or SparkContext.setCheckpointDir) "
@@ -29,3 +27,12 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/quarry/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def list_folder(spark: SparkSession, path: str) -> list[str]:
+    """Names in a folder of any file system Spark can reach; none for a file or a missing path."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = place.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(place) or not files.getFileStatus(place).isDirectory():
+        return []
+    return [entry.getPath().getName() for entry in files.listStatus(place)]

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from quarry.functions.numbers import NUMBER_PATTERN
 from quarry.sources.tables import landed_lines, path_dataset
 
-ITEM_PATTERN = r"^[0-9]+:[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?$"
+ITEM_PATTERN = r"^[0-9]+:[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
 
 
 def parse_points(lines: DataFrame) -> DataFrame:
@@ -103,13 +103,22 @@ def valid_points(spark: SparkSession, folder: str, dataset: str) -> DataFrame:
 
 def largest_index_width(parsed: DataFrame) -> int:
     """Feature width of parsed points: largest 0-based index + 1 (one aggregate)."""
-    return int(parsed.agg(F.max(F.array_max("indices"))).first()[0] or -1) + 1
+    largest = parsed.agg(F.max(F.array_max("indices"))).first()[0]
+    return 0 if largest is None else int(largest) + 1
 
 
 def densify(parsed: DataFrame, width: int) -> DataFrame:
-    """Parsed points with a dense ``x`` array and ``features`` vector of ``width`` slots."""
+    """Parsed points with a dense ``x`` array and ``features`` vector of ``width`` slots.
+
+    A line with an item past ``width`` fails the job instead of losing the item.
+    """
     w = max(width, 1)
-    pairs = parsed.select("path", "line_no", "label", kept_pairs(F.col("indices"), F.col("values"), w).alias("_kv"))
+    checked = F.when(
+        F.coalesce(F.array_max("indices"), F.lit(-1)) >= w,
+        F.raise_error(F.concat(F.lit(f"more than {w} features: "), "path", F.lit(" line "), F.col("line_no").cast("string")))
+        .cast("array<int>"),
+    ).otherwise(F.col("indices"))
+    pairs = parsed.select("path", "line_no", "label", kept_pairs(checked, F.col("values"), w).alias("_kv"))
     return pairs.select("path", "line_no", "label", dense_from_pairs(F.col("_kv"), w).alias("x")).withColumn(
         "features", array_to_vector("x")
     )

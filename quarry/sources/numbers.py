@@ -18,7 +18,7 @@ from quarry.functions.numbers import int32_or_null
 
 def number_tokens(line: Column) -> Column:
     """Tokens of a number line; trailing empty tokens (and blank lines) give none."""
-    stripped = F.regexp_replace(line, ",+$", "")
+    stripped = F.regexp_replace(line, r",+\z", "")
     return F.when(stripped == "", F.array().cast("array<string>")).otherwise(F.split(stripped, ",", -1))
 
 

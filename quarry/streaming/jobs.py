@@ -6,11 +6,11 @@ through ``foreachBatch`` into tables whose writes are idempotent
 (``append_new`` / ``merge_latest``).  A batch replayed after a failure
 therefore neither loses nor doubles rows.
 
-Copies of a record (a file listed twice, a sentence delivered twice) carry
-the same event time as the original, so de-duplication uses a watermark on
-that time: state is dropped once the watermark passes, and a copy arriving
-after that is older than the watermark and is discarded as late, while
-the idempotent sink still guards against anything that slips through.
+Copies of a record (a file listed twice, a sentence delivered twice) are told
+by their key alone, never by a watermark: a file may land days behind the
+others and still counts in full.  Where the sink is keyed, it drops the copies;
+where a running total is kept, the keys seen stay in the state store, which
+RocksDB holds on disk.
 
 ``trigger_once=True`` processes what is available and stops (useful for
 scheduled runs and tests); otherwise the query keeps running and the
@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from quarry.functions.text import terms
-from quarry.operators.landing import append_new, merge_latest, read_or_none
+from quarry.operators.landing import append_new, compact_latest, merge_latest, read_latest, read_or_none
 from quarry.plans.persons import land_people
 from quarry.plans.sentences import score_sentences
 from quarry.sources import numbers as N
@@ -66,6 +66,10 @@ def read_landing(
     return reader.parquet(folder)
 
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def _start(writer, checkpoint: str, trigger_once: bool) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if trigger_once else writer.trigger(processingTime="30 seconds")
@@ -75,14 +79,14 @@ def _start(writer, checkpoint: str, trigger_once: bool) -> StreamingQuery:
     return query
 
 
-def distinct_lines_stream(lines: DataFrame, delay: str) -> DataFrame:
-    """Drop repeated ``(path, line_no)`` copies within the arrival watermark."""
-    return (
-        lines.withColumn("_event_time", F.col("arrived_at").cast("timestamp"))
-        .withWatermark("_event_time", delay)
-        .dropDuplicatesWithinWatermark(["path", "line_no"])
-        .drop("_event_time")
-    )
+def _start_stateful(spark: SparkSession, writer, checkpoint: str, trigger_once: bool) -> StreamingQuery:
+    """Start with the state on disk; the session's own choice is restored after."""
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ROCKS_DB)
+    try:
+        return _start(writer, checkpoint, trigger_once)
+    finally:
+        spark.conf.set(STATE_STORE, before)
 
 
 # --- Person files ----------------------------------------------------------------------
@@ -93,17 +97,16 @@ def stream_person_ingest(
     landing: str,
     target: str,
     pattern: str = "*.parquet",
-    delay: str = "1 day",
     trigger_once: bool = True,
     files_per_batch: int | None = None,
 ) -> StreamingQuery:
     """Land person lines continuously into ``target/people`` and ``target/quarantine``.
 
     Late files (arriving long after their ``dt`` day) are accepted into their
-    own file date; only the copy detection uses the arrival watermark.
+    own file date; the keyed tables drop copies.
     """
     lines = read_landing(spark, landing, LINE_SCHEMA, pattern, files_per_batch)
-    people = distinct_lines_stream(lines.where(F.col("path").startswith("people/")), delay)
+    people = lines.where(F.col("path").startswith("people/"))
 
     def land(batch: DataFrame, epoch: int) -> None:
         land_people(batch.sparkSession, batch, target)
@@ -119,7 +122,6 @@ def stream_number_totals(
     landing: str,
     target: str,
     pattern: str = "*.parquet",
-    delay: str = "1 day",
     trigger_once: bool = True,
     files_per_batch: int | None = None,
 ) -> StreamingQuery:
@@ -128,7 +130,7 @@ def stream_number_totals(
     The running aggregate lives in the checkpointed state store; after each
     batch the current totals replace the one-row table at ``target/totals``.
     """
-    lines = distinct_lines_stream(read_landing(spark, landing, LINE_SCHEMA, pattern, files_per_batch), delay)
+    lines = read_landing(spark, landing, LINE_SCHEMA, pattern, files_per_batch).dropDuplicates(["path", "line_no"])
     totals = N.line_totals(lines).groupBy().agg(
         F.count(F.lit(1)).cast("bigint").alias("lines"),
         F.sum("total").cast("bigint").alias("total"),
@@ -139,20 +141,13 @@ def stream_number_totals(
         batch.withColumn("epoch", F.lit(epoch)).coalesce(1).write.mode("overwrite").parquet(f"{target}/totals")
 
     writer = totals.writeStream.outputMode("update").foreachBatch(publish)
-    return _start(writer, f"{target}/_checkpoint", trigger_once)
+    return _start_stateful(spark, writer, f"{target}/_checkpoint", trigger_once)
 
 
 # --- Sentence feed -----------------------------------------------------------------------
 
 
-def distinct_sentence_stream(sentences: DataFrame, delay: str) -> DataFrame:
-    """Drop redelivered sentence copies within the reception watermark."""
-    return (
-        sentences.withColumn("_event_time", F.col("received_at").cast("timestamp"))
-        .withWatermark("_event_time", delay)
-        .dropDuplicatesWithinWatermark(["sentence_id"])
-        .drop("_event_time")
-    )
+COMPACT_EVERY = 50
 
 
 def stream_word_counts(
@@ -160,28 +155,33 @@ def stream_word_counts(
     landing: str,
     target: str,
     pattern: str = "*.parquet",
-    delay: str = "5 days",
     trigger_once: bool = True,
     files_per_batch: int | None = None,
-    buckets: int = 64,
 ) -> StreamingQuery:
     """Running occurrences per word over distinct sentences.
 
     Counts live in the state store; each batch's changed words are merged into
     the keyed table ``target/counts`` (a count only grows, so the larger
-    value wins and a replay is harmless).
+    value wins and a replay is harmless), compacted every ``COMPACT_EVERY``
+    batches.  ``word_counts`` reads it.
     """
-    feed = distinct_sentence_stream(read_landing(spark, landing, SENTENCE_SCHEMA, pattern, files_per_batch), delay)
+    feed = read_landing(spark, landing, SENTENCE_SCHEMA, pattern, files_per_batch).dropDuplicates(["sentence_id"])
     counts = feed.select(F.explode(terms(F.col("text"))).alias("word")).groupBy("word").agg(
         F.count(F.lit(1)).alias("occurrences")
     )
 
     def merge(batch: DataFrame, epoch: int) -> None:
-        merge_latest(batch.sparkSession, batch, f"{target}/counts", ["word"], ["occurrences"],
-                     f"{target}/_staging", buckets)
+        merge_latest(batch.sparkSession, batch, f"{target}/counts", ["word"], ["occurrences"])
+        if epoch % COMPACT_EVERY == COMPACT_EVERY - 1:
+            compact_latest(batch.sparkSession, f"{target}/counts", ["word"], ["occurrences"])
 
     writer = counts.writeStream.outputMode("update").foreachBatch(merge)
-    return _start(writer, f"{target}/_checkpoint", trigger_once)
+    return _start_stateful(spark, writer, f"{target}/_checkpoint", trigger_once)
+
+
+def word_counts(spark: SparkSession, target: str) -> DataFrame:
+    """The current ``word, occurrences`` of a word-count stream."""
+    return read_latest(spark, f"{target}/counts", ["word"], ["occurrences"])
 
 
 def hourly_windows(sentences: DataFrame) -> DataFrame:
@@ -216,90 +216,40 @@ def stream_hourly_counts(
     landing: str,
     target: str,
     pattern: str = "*.parquet",
-    delay: str = "5 days",
     trigger_once: bool = True,
     files_per_batch: int | None = None,
 ) -> StreamingQuery:
-    """Emit each hourly window once it can no longer change; late sentences go
-    to ``target/late``.
-
-    On-time rows are aggregated in append mode with a watermark on the
-    window's closing time (window end + 2 hours) delayed by three hours: since
-    the feed arrives in reception order and a sentence is received after it is
-    posted, once that watermark passes a window's closing time every further
-    sentence for the window would be late.  Late rows are kept in
-    ``target/late``.  ``finish_hourly_counts`` gives the complete
-    table once the feed has ended, including windows still open.
+    """Emit each hourly window once its two extra hours have passed.
+
+    Every sentence goes into ``target/sentences``, keyed and partitioned by
+    posting date; late ones also into the side table ``target/late``.  The feed
+    arrives in reception order, so the latest reception time tells which
+    windows are over; their counts are appended to ``target/closed``.  A file
+    that lands behind that order changes no emitted row, but its sentences are
+    in the keyed table, from which ``finish_hourly_counts`` takes the final counts.
     """
-    raw = read_landing(spark, landing, SENTENCE_SCHEMA, pattern, files_per_batch)
-    # One watermark serves both the copy removal and the aggregation: copies
-    # share their posting time, so they share the window's closing time.
-    on_time = (
-        hourly_windows(raw)
-        .withColumn("closes_ts", F.col("closes_at").cast("timestamp"))
-        .withWatermark("closes_ts", "3 hours")
-        .dropDuplicatesWithinWatermark(["sentence_id"])
-        .where("on_time")
-        .groupBy("window_start", "window_end", "closes_ts")
-        .agg(
-            F.count(F.lit(1)).cast("bigint").alias("sentences"),
-            F.count_if(F.col("label") == 1.0).cast("bigint").alias("positives"),
-        )
-    )
-    windows = hourly_windows(distinct_sentence_stream(raw, delay))
+    feed = hourly_windows(read_landing(spark, landing, SENTENCE_SCHEMA, pattern, files_per_batch))
+    dated = feed.withColumn("posted_date", F.to_date("posted_at"))
 
-    def emit(batch: DataFrame, epoch: int) -> None:
-        append_new(batch.sparkSession, batch.drop("closes_ts"), f"{target}/closed", ["window_start"])
-
-    def side(batch: DataFrame, epoch: int) -> None:
-        late = batch.where(~F.col("on_time")).select("sentence_id", "label", "posted_at", "received_at",
-                                                      "window_start", "window_end")
-        append_new(batch.sparkSession, late, f"{target}/late", ["sentence_id"])
-
-    q1 = _start(on_time.writeStream.outputMode("append").foreachBatch(emit), f"{target}/_checkpoint_closed",
-                trigger_once)
-    q2 = _start(windows.writeStream.foreachBatch(side), f"{target}/_checkpoint_late", trigger_once)
-    return q1 if trigger_once else (q1, q2)
+    def land(batch: DataFrame, epoch: int) -> None:
+        session = batch.sparkSession
+        append_new(session, batch, f"{target}/sentences", ["sentence_id"], ["posted_date"])
+        append_new(session, batch.where(~F.col("on_time")), f"{target}/late", ["sentence_id"], ["posted_date"])
+        now = batch.agg(F.max("received_at")).first()[0]
+        closed = read_or_none(session, f"{target}/closed")
+        since = closed.agg(F.max("window_start")).first()[0] if closed is not None else None
+        due = session.read.parquet(f"{target}/sentences").where(F.col("on_time") & (F.col("closes_at") <= F.lit(now)))
+        if since is not None:
+            due = due.where((F.col("posted_date") >= F.lit(since).cast("date")) & (F.col("window_start") > F.lit(since)))
+        emitted = hourly_counts(due).drop("late")
+        append_new(session, emitted, f"{target}/closed", ["window_start"])
 
+    return _start(dated.writeStream.foreachBatch(land), f"{target}/_checkpoint", trigger_once)
 
-def finish_hourly_counts(spark: SparkSession, target: str, windows_of_feed: DataFrame) -> DataFrame:
-    """The final hourly table after the feed has ended.
 
-    Windows already emitted come from ``target/closed``; windows still open
-    when the input ended are computed from the feed, restricted to windows
-    not yet emitted.  Late counts come from the side table.
-    """
-    closed = read_or_none(spark, f"{target}/closed")
-    if closed is None:
-        closed = spark.createDataFrame(
-            [], "window_start timestamp_ntz, window_end timestamp_ntz, sentences bigint, positives bigint"
-        )
-    closed = closed.select("window_start", "window_end", "sentences", "positives")
-    open_windows = (
-        windows_of_feed.join(closed.select("window_start"), "window_start", "left_anti")
-        .where("on_time")
-        .groupBy("window_start", "window_end")
-        .agg(
-            F.count(F.lit(1)).cast("bigint").alias("sentences"),
-            F.count_if(F.col("label") == 1.0).cast("bigint").alias("positives"),
-        )
-    )
-    on_time = closed.unionByName(open_windows)
-    late = read_or_none(spark, f"{target}/late")
-    if late is None:
-        late_counts = spark.createDataFrame([], "window_start timestamp_ntz, window_end timestamp_ntz, late bigint")
-    else:
-        late_counts = late.groupBy("window_start", "window_end").agg(F.count(F.lit(1)).cast("bigint").alias("late"))
-    return (
-        on_time.join(late_counts, ["window_start", "window_end"], "full_outer")
-        .select(
-            "window_start",
-            "window_end",
-            F.coalesce("sentences", F.lit(0)).cast("bigint").alias("sentences"),
-            F.coalesce("positives", F.lit(0)).cast("bigint").alias("positives"),
-            F.coalesce("late", F.lit(0)).cast("bigint").alias("late"),
-        )
-    )
+def finish_hourly_counts(spark: SparkSession, target: str) -> DataFrame:
+    """The final hourly table after the feed has ended, windows still open included."""
+    return hourly_counts(spark.read.parquet(f"{target}/sentences"))
 
 
 @dataclass
@@ -314,7 +264,6 @@ def stream_sentence_scoring(
     model_path: str,
     target: str,
     pattern: str = "*.parquet",
-    delay: str = "5 days",
     trigger_once: bool = True,
     files_per_batch: int | None = None,
 ) -> ScoringStream:
@@ -325,11 +274,13 @@ def stream_sentence_scoring(
     nothing.
     """
     model = PipelineModel.load(model_path)
-    feed = distinct_sentence_stream(read_landing(spark, landing, SENTENCE_SCHEMA, pattern, files_per_batch), delay)
-    unlabelled = feed.where(F.col("label").isNull()).select("sentence_id", "text")
+    feed = read_landing(spark, landing, SENTENCE_SCHEMA, pattern, files_per_batch)
+    unlabelled = feed.where(F.col("label").isNull()).select("sentence_id", "text", F.to_date("posted_at").alias("posted_date"))
 
     def score(batch: DataFrame, epoch: int) -> None:
-        append_new(batch.sparkSession, score_sentences(model, batch), f"{target}/scores", ["sentence_id"])
+        dated = batch.distinct()
+        scores = score_sentences(model, dated).join(dated.select("sentence_id", "posted_date"), "sentence_id")
+        append_new(batch.sparkSession, scores, f"{target}/scores", ["sentence_id"], ["posted_date"])
 
     q = _start(unlabelled.writeStream.foreachBatch(score), f"{target}/_checkpoint", trigger_once)
     return ScoringStream(q, f"{target}/scores")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from quarry.functions.aggregates import average_sql, register_average
 from quarry.operators import curves
 from quarry.operators.clusters import nearest_centre_cost, silhouette
-from quarry.operators.landing import append_new, merge_latest
+from quarry.operators.landing import append_new, compact_latest, merge_latest, read_latest
 from quarry.operators.metrics import metrics_by_label, regression_metrics, weighted_metrics
 from quarry.operators.ranking import top_k_per_group
 from quarry.operators.sampling import keyed_split, keyed_uniform, stratified_sample
@@ -210,12 +210,56 @@ def test_merge_latest_is_order_free(spark):
     recs = [("ann", 1, 10), ("bob", 1, 20), ("ann", 3, 30), ("ann", 2, 40), ("cy", 5, 50)]
     schema = "name string, t int, salary int"
     a = os.path.join(root, "a")
-    merge_latest(spark, spark.createDataFrame(recs, schema), a, ["name"], ["t"], os.path.join(root, "sa"), buckets=4)
+    merge_latest(spark, spark.createDataFrame(recs, schema), a, ["name"], ["t"])
     b = os.path.join(root, "b")
     for r in reversed(recs):
-        merge_latest(spark, spark.createDataFrame([r], schema), b, ["name"], ["t"], os.path.join(root, "sb"), buckets=4)
-    merge_latest(spark, spark.createDataFrame(recs[:2], schema), b, ["name"], ["t"], os.path.join(root, "sb"), buckets=4)
+        merge_latest(spark, spark.createDataFrame([r], schema), b, ["name"], ["t"])
+    merge_latest(spark, spark.createDataFrame(recs[:2], schema), b, ["name"], ["t"])
     def table(path):
-        return sorted(tuple(r) for r in spark.read.parquet(path).select("name", "t", "salary").collect())
+        return sorted(tuple(r) for r in read_latest(spark, path, ["name"], ["t"]).select("name", "t", "salary").collect())
 
     assert table(a) == table(b) == [("ann", 3, 30), ("bob", 1, 20), ("cy", 5, 50)]
+    compact_latest(spark, b, ["name"], ["t"])
+    merge_latest(spark, spark.createDataFrame([("ann", 2, 1), ("di", 1, 2)], schema), b, ["name"], ["t"])
+    # A later version that never got complete is not read, and the next one does not reuse it.
+    os.makedirs(os.path.join(b, "v=2"))
+    assert table(b) == [("ann", 3, 30), ("bob", 1, 20), ("cy", 5, 50), ("di", 1, 2)]
+    compact_latest(spark, b, ["name"], ["t"])
+    assert table(b) == [("ann", 3, 30), ("bob", 1, 20), ("cy", 5, 50), ("di", 1, 2)]
+
+
+def test_append_new_with_null_partition(spark):
+    target = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "t")
+    rows = spark.createDataFrame([(1, None), (None, "d"), (2, "d")], "k int, d string")
+    for _ in range(2):
+        append_new(spark, rows, target, ["k"], ["d"])
+    assert spark.read.parquet(target).count() == 3
+
+
+def test_one_json_object_a_line(spark):
+    """Made-up broken lines."""
+    from quarry.functions import json as J
+
+    lines = ['{"a": 1}', ' {"a": 1} ', '{"a": 1} xx', '{"a": 1}{"b": 2}', '{"a": 1}, {"b": 2}', '{"a": 1}]', '{"a": 1}}', "[1]", None, ""]
+    df = spark.createDataFrame([(x,) for x in lines], "line string")
+    got = [r[0] for r in df.select(J.is_object(J.parse(F.col("line")))).collect()]
+    assert got == [True, True] + [False] * 8
+
+
+def test_digits_end_with_the_text(spark):
+    from quarry.functions.numbers import is_int32
+
+    df = spark.createDataFrame([("12",), ("12\r",), ("12\n",), ("-0",)], "t string")
+    assert [r[0] for r in df.select(is_int32(F.col("t"))).collect()] == [True, False, False, True]
+
+
+def test_feature_width(spark):
+    from quarry.sources import libsvm
+
+    rows = [("points/x/a", i, line) for i, line in enumerate(["1 1:5", "0 1:2"])]
+    parsed = libsvm.parse_points(spark.createDataFrame(rows, "path string, line_no int, line string"))
+    assert libsvm.largest_index_width(parsed) == 1
+    wide = libsvm.parse_points(spark.createDataFrame([("points/x/a", 1, "1 3:5")], "path string, line_no int, line string"))
+    assert libsvm.largest_index_width(wide) == 3 and libsvm.densify(wide, 3).first()["x"] == [0.0, 0.0, 5.0]
+    with pytest.raises(Exception, match="more than 2 features"):
+        libsvm.densify(wide, 2).collect()

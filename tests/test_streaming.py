@@ -27,11 +27,14 @@ def land_in_parts(df, folder: str, key: str, parts: int, prefix: str) -> None:
 
 
 def collect_files(folder: str, landing: str) -> None:
-    """Move the written part files into one flat landing folder."""
-    for sub in sorted(os.listdir(folder)):
+    """Link the part files into one flat landing folder, the newest rows first."""
+    for sub in sorted(os.listdir(folder), reverse=True):
         for name in os.listdir(os.path.join(folder, sub)):
             if name.endswith(".parquet"):
-                os.link(os.path.join(folder, sub, name), os.path.join(landing, f"{sub}-{name}"))
+                os.link(os.path.join(folder, sub, name), path := os.path.join(landing, f"{sub}-{name}"))
+                # The stream takes files by their time.
+                turn = 1_700_000_000 - 60 * int(sub.rsplit("-", 1)[1])
+                os.utime(path, (turn, turn))
 
 
 @pytest.fixture()
@@ -79,9 +82,9 @@ def test_word_count_stream_equals_batch(spark, small_folder, scratch):
     land_in_parts(feed, staged, "received_at", 3, "feed")
     collect_files(staged, landing)
     target = os.path.join(scratch, "words")
-    S.stream_word_counts(spark, landing, target, files_per_batch=1, buckets=4)
-    S.stream_word_counts(spark, landing, target, files_per_batch=1, buckets=4)
-    got = spark.read.parquet(f"{target}/counts").select("word", F.col("occurrences").cast("bigint"))
+    S.stream_word_counts(spark, landing, target, files_per_batch=1)
+    S.stream_word_counts(spark, landing, target, files_per_batch=1)
+    got = S.word_counts(spark, target).select("word", F.col("occurrences").cast("bigint"))
     expected = sentences.term_document_frequency(spark, small_folder).select(
         F.col("term").alias("word"), "occurrences"
     )
@@ -99,9 +102,19 @@ def test_hourly_counts_stream_with_restart_equals_batch(spark, small_folder, scr
     S.stream_hourly_counts(spark, landing, target, files_per_batch=1)
     S.stream_hourly_counts(spark, landing, target, files_per_batch=1)
     windows = S.hourly_windows(feed.distinct())
-    got = S.finish_hourly_counts(spark, target, windows)
+    got = S.finish_hourly_counts(spark, target)
     expected = S.hourly_counts(windows)
     assert got.count() == expected.count()
     assert got.exceptAll(expected.select(*got.columns)).count() == 0
     late = spark.read.parquet(f"{target}/late")
     assert late.count() == windows.where("NOT on_time").count()
+
+
+def test_streams_read_tables_stored_as_folders(spark, small_folder, scratch):
+    from quarry.plans import streams
+
+    for name in ("number_lines", "sentences"):
+        spark.read.parquet(f"{small_folder}/{name}.parquet").repartition(3).write.parquet(f"{scratch}/{name}.parquet")
+    for job in (streams.streaming_number_totals, streams.hourly_sentence_counts):
+        one, parts = job(spark, small_folder), job(spark, scratch)
+        assert one.count() == parts.count() > 0 and one.exceptAll(parts).count() == 0
