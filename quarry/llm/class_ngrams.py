@@ -38,7 +38,7 @@ def encode_chunks(docs: DataFrame) -> DataFrame:
     """Chunks of about ``CHUNK_BYTES`` of text from ``docs`` (doc_id, text, held_out).
 
     Columns: chunk (its first doc_id), doc_ids, held_out, sizes (tokens of each
-    document, its end included), tokens (places in ``words``, packed), words
+    document, its end included), tokens (places in ``words``, compressed), words
     (hashes) and counts (occurrences in training documents).
     """
     schema = pa.schema(
@@ -51,7 +51,7 @@ def encode_chunks(docs: DataFrame) -> DataFrame:
         size = np.concatenate(sizes)
         train = np.repeat(~np.concatenate(held), size)
         counts = np.bincount(tokens[train], minlength=len(words))
-        values = [ids[0][0], np.concatenate(ids), np.concatenate(held), size, tokens.astype("<i4").tobytes(), words.view(np.int64), counts]
+        values = [ids[0][0], np.concatenate(ids), np.concatenate(held), size, pa.compress(tokens.astype("<i4").tobytes(), "zstd", asbytes=True), words.view(np.int64), counts]
         return pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip(values, schema)], schema=schema)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -91,7 +91,8 @@ def _stream(row: dict, core: np.ndarray) -> tuple[np.ndarray, ...]:
     """(symbols, counts, previous symbols, sizes) of a chunk's tokens; a text starts after an end."""
     counts = np.array(row["known"], np.int64)
     symbols = _symbols(np.array(row["words"], np.int64), counts, core)
-    tokens, sizes = np.frombuffer(row["tokens"], "<i4"), np.array(row["sizes"])
+    sizes = np.array(row["sizes"])
+    tokens = np.frombuffer(pa.decompress(row["tokens"], int(sizes.sum()) * 4, "zstd", asbytes=True), "<i4")
     symbol = symbols[tokens]
     before = np.empty_like(symbol)
     before[1:] = symbol[:-1]

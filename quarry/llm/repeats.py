@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.llm.arrays import BYTE, Sums, text_slices, word_spans
+from quarry.llm.arrays import BYTE, Sums, mix, text_slices, word_spans
 from quarry.llm.staging import staged
 
 CROWDED = 2000
@@ -74,8 +74,19 @@ def _runs(hashes: np.ndarray, first: np.ndarray, length: int, gram: int) -> tupl
     return text[begin], begin, count, anchor, grams[begin + anchor].view(np.int64)
 
 
+def _again(text: np.ndarray, body: np.ndarray) -> np.ndarray:
+    """Which runs equal an earlier run of the same text."""
+    order = np.lexsort([body, text])
+    again = np.zeros(len(text), bool)
+    again[order[1:]] = (text[order[1:]] == text[order[:-1]]) & (body[order[1:]] == body[order[:-1]])
+    return again
+
+
 def runs(docs: DataFrame, length: int, gram: int, words: bool) -> DataFrame:
-    """One row per run of consecutive windows of a document that share a minimiser."""
+    """One row per run of consecutive windows of a document that share a minimiser.
+
+    Runs that repeat an earlier one of their own document have a negative ``n``.
+    """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -84,7 +95,14 @@ def runs(docs: DataFrame, length: int, gram: int, words: bool) -> DataFrame:
                 hashes, first, _, _ = units(data, offsets, words)
                 text, begin, count, anchor, key = _runs(hashes, first, length, gram)
                 body = Sums(hashes).spans(begin, begin + count + length - 1).view(np.int64)
-                columns = [key, body, ids[row + text], begin - first[text], count, anchor]
+                again = _again(text, body)
+                # Repeats within a text are known here: neighbours become one row, under a key of its own.
+                part = np.flatnonzero(~again | np.append(True, ~again[:-1] | (begin[1:] != begin[:-1] + count[:-1]) | (text[1:] != text[:-1]))[: len(again)])
+                again, text, begin, anchor = again[part], text[part], begin[part], anchor[part]
+                count = np.add.reduceat(count, part) if len(part) else count
+                doc = ids[row + text]
+                key = np.where(again, mix((doc * 1_000_003 + begin).view(np.uint64)).view(np.int64), key[part])
+                columns = [key, body[part], doc, begin - first[text], np.where(again, -count, count), anchor]
                 yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, _RUN)], schema=_RUN)
 
     return docs.mapInArrow(scan, spark_type(_RUN))
@@ -116,11 +134,11 @@ def repeated_spans(
     found = staged(
         runs(docs, length, gram, words).repartition("key")
         .withColumn("turn", F.row_number().over(alike)).withColumn("kinds", kinds)
-        .where("turn > 1 or kinds > 1")
-        .select("key", "doc_id", "start", "n", "anchor", (F.col("turn") > 1).alias("whole"), (F.col("kinds") > CROWDED).alias("crowded")),
+        .where("turn > 1 or kinds > 1 or n < 0")
+        .select("key", "doc_id", "start", "n", "anchor", F.expr("turn > 1 or n < 0").alias("whole"), (F.col("kinds") > CROWDED).alias("crowded")),
         "repeated-runs",
     )
-    whole = found.where("whole").select("doc_id", "start", (F.col("start") + F.col("n") + (length - 1)).alias("end"))
+    whole = found.where("whole").select("doc_id", "start", (F.col("start") + F.abs("n") + (length - 1)).alias("end"))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for doc, data, (_, _, begin, end), key, start, count, anchor in _sliced(batches, words):

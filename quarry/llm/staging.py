@@ -18,7 +18,7 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     """``df`` written to a new folder of this run and read back."""
     spark = df.sparkSession
     path = work_dir(spark, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
