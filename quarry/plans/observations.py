@@ -10,6 +10,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.functions.numbers import int32_or_null
 from quarry.operators import stats as S
 from quarry.operators.metrics import metrics_by_label as label_metrics
 from quarry.operators.metrics import weighted_metrics
@@ -171,6 +172,23 @@ def approx_amount_quantiles(spark: SparkSession, folder: str, accuracy: int = 10
     ).select(F.element_at(F.array(*[F.lit(p) for p in probs]), F.col("i") + 1).alias("q"), "amount")
 
 
+def mixed_record_count_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Each mixed record's textual count as a strict 32-bit integer.
+
+    ``status`` is missing, valid or rejected; ``write_rejected_counts`` keeps the last.
+    """
+    value = int32_or_null(F.col("count_text"))
+    status = F.when(F.col("count_text").isNull(), "missing").when(value.isNotNull(), "valid").otherwise("rejected")
+    return read_table(spark, folder, "mixed_records").select(
+        "record_id", "count_text", value.alias("count_value"), status.alias("status")
+    )
+
+
+def write_rejected_counts(values: DataFrame, target: str) -> None:
+    """Write the texts that are no integers, with their record_id, to a reject table."""
+    values.where("status = 'rejected'").select("record_id", "count_text").write.parquet(target)
+
+
 # --- Reference SQL (DuckDB) ------------------------------------------------------------
 
 USABLE_CTE = """

@@ -7,6 +7,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import (
@@ -324,9 +325,14 @@ def glm_fit_statistics(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def glm_deviance_residuals(spark: SparkSession, folder: str) -> DataFrame:
-    """Deviance residual per training row of the GLM."""
-    model, _ = glm_fit(spark, folder)
-    return model.summary.residuals("deviance")
+    """Deviance residual of every regression line under the GLM, keyed by line.
+
+    For the Gaussian family it is the difference of label and prediction.
+    """
+    model, pts = glm_fit(spark, folder)
+    return model.transform(pts).select(
+        "path", "line_no", "label", "prediction", (F.col("label") - F.col("prediction")).alias("deviance_residual")
+    )
 
 
 @dataclass
@@ -354,6 +360,45 @@ def random_forest_regression(spark: SparkSession, folder: str) -> DataFrame:
     return random_forest_regression_report(spark, folder).predictions
 
 
+def regression_forest_nodes(spark: SparkSession, folder: str) -> DataFrame:
+    """Nodes of all 20 trees of the regression forest, with ``tree_id``."""
+    return forest_nodes(spark, random_forest_regression_report(spark, folder).model, work_dir(spark, "regression_forest"))
+
+
+def held_out_model_report(spark: SparkSession, folder: str) -> DataFrame:
+    """How each fitted model does on its held-out lines, next to the best constant answer.
+
+    Classifiers have ``accuracy`` and ``test_error``, the regression forest
+    ``rmse``; ``baseline`` is the metric of the most frequent label or the mean.
+    """
+
+    def classified(name: str, predictions: DataFrame, predicted: str = "prediction") -> DataFrame:
+        hits = predictions.groupBy("label").agg(
+            F.count("*").alias("rows"), F.count_if(F.col("label") == F.col(predicted)).alias("right")
+        )
+        shares = hits.agg(
+            F.sum("rows").alias("test_rows"), (F.sum("right") / F.sum("rows")).alias("a"), (F.max("rows") / F.sum("rows")).alias("b")
+        )
+        metrics = F.array(
+            F.struct(F.lit("accuracy").alias("metric"), F.col("a").alias("value"), F.col("b").alias("baseline")),
+            F.struct(F.lit("test_error").alias("metric"), (1 - F.col("a")).alias("value"), (1 - F.col("b")).alias("baseline")),
+        )
+        return shares.select(F.lit(name).alias("model"), "test_rows", F.inline(metrics))
+
+    forest = random_forest_regression(spark, folder).agg(
+        F.count("*").alias("test_rows"), F.sqrt(F.avg((F.col("label") - F.col("prediction")) ** 2)).alias("value"),
+        F.stddev_pop("label").alias("baseline"),
+    )
+    reports = [
+        classified("decision_tree_classification", decision_tree_classification(spark, folder), "predicted_label"),
+        classified("random_forest_classification", random_forest_classification(spark, folder), "predicted_label"),
+        classified("perceptron_classification", perceptron_classification(spark, folder)),
+        classified("naive_bayes_classification", naive_bayes_classification(spark, folder)),
+        forest.select(F.lit("random_forest_regression").alias("model"), "test_rows", F.lit("rmse").alias("metric"), "value", "baseline"),
+    ]
+    return reduce(DataFrame.unionByName, reports).select("model", "metric", "test_rows", "value", "baseline")
+
+
 def regression_error_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """RMSE, MSE, MAE and R^2 of the rule ``prediction = sum of features``."""
     pts = _regression_points(spark, folder)

@@ -4,6 +4,7 @@ brute force or exact round trips on the stored tables."""
 from __future__ import annotations
 
 import math
+import re
 import struct
 
 import numpy as np
@@ -328,3 +329,52 @@ def test_forest_node_tables(spark, mid_folder):
     assert nodes["tree_id"].nunique() == 20
     for _, tree in nodes.groupby("tree_id"):
         assert (tree["left_child"] == -1).sum() == (tree["left_child"] != -1).sum() + 1
+
+
+def test_deviance_residuals(spark, small_folder):
+    rows = points.glm_deviance_residuals(spark, small_folder).toPandas()
+    stats = points.glm_fit_statistics(spark, small_folder).first()
+    assert abs(rows["deviance_residual"].sum()) < 1e-6 * len(rows)
+    assert (rows["deviance_residual"] ** 2).sum() == pytest.approx(stats["deviance"])
+
+
+def test_regression_forest_nodes(spark, small_folder):
+    nodes = points.regression_forest_nodes(spark, small_folder).toPandas()
+    assert sorted(nodes["tree_id"].unique()) == list(range(20))
+    for _, tree in nodes.groupby("tree_id"):
+        inner = tree[tree["left_child"] >= 0]
+        assert len(tree) == 2 * len(inner) + 1
+        assert sorted([*inner["left_child"], *inner["right_child"]]) == sorted(set(tree["node_id"]) - {0})
+
+
+def test_held_out_report_beats_constants(spark, mid_folder):
+    rows = points.held_out_model_report(spark, mid_folder).collect()
+    assert len(rows) == 9
+    for r in rows:
+        assert r.value > r.baseline if r.metric == "accuracy" else r.value < r.baseline, r
+
+
+def test_best_threshold_is_applied(spark, small_folder):
+    """As many lines are predicted positive as score at the best threshold or above."""
+    rows = specimens._specimen_training(spark, small_folder)
+    report = specimens.binary_logistic_report(spark, rows)
+    best = report.summary.first()["best_threshold"]
+    predicted = report.model.transform(rows).where("prediction = 1").count()
+    assert predicted == report.scored.where(F.col("score") >= best).count() > 0
+
+
+def test_sentence_vector_is_the_mean_of_its_words(spark, small_folder):
+    run = sentences.word2vec(spark, small_folder)
+    known = {r.word: np.array(r.vector) for r in run.words.collect()}
+    texts = sentences.sentences(spark, small_folder, ("sentence_id", "text")).select("sentence_id", sentences.words(F.col("text")).alias("w"))
+    for r in run.sentences.join(texts, "sentence_id").limit(50).collect():
+        mean = sum((known[w] for w in r.w or ()), np.zeros(3)) / max(len(r.w or ()), 1)
+        assert np.allclose(r.vector, mean, atol=1e-5)
+
+
+def test_count_values(spark, odd_folder):
+    rows = observations.mixed_record_count_values(spark, odd_folder).collect()
+    assert {r.status for r in rows} <= {"missing", "valid", "rejected"}
+    for r in rows:
+        good = r.count_text is not None and re.fullmatch(r"[+-]?[0-9]+", r.count_text, re.A) is not None
+        assert r.count_value == (int(r.count_text) if good else None)
