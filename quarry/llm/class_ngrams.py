@@ -80,36 +80,34 @@ def encode_chunks(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(encode, types)
 
 
-def _symbols(words: np.ndarray, counts: np.ndarray, core: np.ndarray) -> np.ndarray:
-    """Symbol of each word: its place in the sorted ``core``, or one for its count."""
-    place = np.minimum(np.searchsorted(core, words), len(core) - 1)
-    level = np.log2(np.maximum(counts, 1)).astype(np.int64)
-    return np.where(core[place] == words, place, len(core) + np.minimum(level, RARE - 1))
+def number_symbols(counts: DataFrame) -> tuple[DataFrame, int]:
+    """``counts`` (word, n) with each word's symbol, and how many words have one of their own."""
+    top = [r["word"] for r in counts.where("n > 0").orderBy(F.desc("n"), "word").limit(CORE).collect()]
+    core = counts.sparkSession.createDataFrame(list(enumerate(top)), "place int, word long")
+    level = F.least(F.floor(F.log2(F.greatest("n", F.lit(1)))), F.lit(RARE - 1)).cast("int")
+    numbered = counts.join(F.broadcast(core), "word", "left")
+    return numbered.select("word", "n", F.coalesce("place", level + len(top)).alias("symbol")), len(top)
 
 
-def _stream(row: dict, core: np.ndarray) -> tuple[np.ndarray, ...]:
+def _stream(row: dict, end: int) -> tuple[np.ndarray, ...]:
     """(symbols, counts, previous symbols, sizes) of a chunk's tokens; a text starts after an end."""
-    counts = np.array(row["known"], np.int64)
-    symbols = _symbols(np.array(row["words"], np.int64), counts, core)
-    sizes = np.array(row["sizes"])
+    sizes = row["sizes"]
     tokens = np.frombuffer(pa.decompress(row["tokens"], int(sizes.sum()) * 4, "zstd", asbytes=True), "<i4")
-    symbol = symbols[tokens]
+    symbol = row["symbols"].astype(np.int64)[tokens]
     before = np.empty_like(symbol)
     before[1:] = symbol[:-1]
-    before[np.cumsum(sizes) - sizes] = _symbols(np.array([END]), np.array([1 << 40]), core)[0]
-    return symbol, counts[tokens], before, sizes
+    before[np.cumsum(sizes) - sizes] = end
+    return symbol, row["known"][tokens], before, sizes
 
 
-def count_bigrams(chunks: DataFrame, core: np.ndarray) -> np.ndarray:
+def count_bigrams(chunks: DataFrame, size: int, end: int) -> np.ndarray:
     """How often each symbol follows each other one in the training documents."""
-    size = len(core) + RARE
-
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(size * size, np.int64)
         for batch in batches:
             for row in range(len(batch)):
                 values = _row(batch, row)
-                symbol, _, before, sizes = _stream(values, core)
+                symbol, _, before, sizes = _stream(values, end)
                 train = np.repeat(~np.array(values["held_out"], bool), sizes)
                 total += np.bincount(before[train] * size + symbol[train], minlength=size * size)
         pair = np.flatnonzero(total)
@@ -184,31 +182,29 @@ def score_documents(docs: DataFrame, held_out) -> DataFrame:
     listed = chunks.select("chunk", F.posexplode(F.arrays_zip("words", "counts")).alias("at", "w")).select("chunk", "at", "w.*")
     counts = staged(listed.groupBy(F.col("words").alias("word")).agg(F.sum("counts").alias("n")), "word-counts")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.when(F.col("n") > 0, 1))).first()
-    levels = {
-        r["level"]: (r["words"], r["n"])
-        for r in counts.groupBy(F.floor(F.log2(F.greatest("n", F.lit(1)))).cast("int").alias("level"))
-        .agg(F.count("*").alias("words"), F.sum("n").alias("n")).collect()
-    }
-    top = counts.where("n > 0").orderBy(F.desc("n"), "word").limit(CORE).collect()
-    core = np.sort(np.array([r["word"] for r in top] or [0], np.int64))
+    symbols, size = number_symbols(counts)
+    symbols = staged(symbols, "word-symbols")
+    end = symbols.where(F.col("word") == END).first()
+    end = end["symbol"] if end else size
+    # Within the symbol of a count's magnitude a word has its share of the symbol's tokens.
+    shared = np.zeros(size + RARE)
+    rare = symbols.where(F.col("symbol") >= size).groupBy("symbol").agg(F.count("*").alias("words"), F.sum("n").alias("n"))
+    for row in rare.collect():
+        shared[row["symbol"]] = np.log10(row["words"] + 1 if row["symbol"] == size else row["n"])
     known = (
-        listed.select("chunk", "at", F.col("words").alias("word")).join(counts, "word")
-        .groupBy("chunk").agg(F.transform(F.array_sort(F.collect_list(F.struct("at", "n"))), lambda x: x["n"]).alias("known"))
+        listed.select("chunk", "at", F.col("words").alias("word")).join(symbols, "word")
+        .groupBy("chunk").agg(F.array_sort(F.collect_list(F.struct("at", "n", "symbol"))).alias("w"))
+        .select("chunk", F.col("w.n").alias("known"), F.col("w.symbol").alias("symbols"))
     )
-    chunks = staged(chunks.drop("counts").join(known, "chunk"), "counted-chunks")
-    bigrams = count_bigrams(chunks, core)
+    chunks = staged(chunks.drop("counts", "words").join(known, "chunk"), "counted-chunks")
+    bigrams = count_bigrams(chunks, size + RARE, end)
     model = class_model(bigrams, exchange_classes(bigrams))
-    # Within the symbol of a count's magnitude a word has its share of the symbol's tokens.
-    shared = np.zeros(len(core) + RARE)
-    for level, (n_words, n) in levels.items():
-        shared[len(core) + level] = np.log10(max(n_words + 1 if level == 0 else n, 1))
-    size = len(core)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(len(batch)):
                 values = _row(batch, row)
-                symbol, count, before, sizes = _stream(values, core)
+                symbol, count, before, sizes = _stream(values, end)
                 word = np.where(symbol < size, 0.0, np.log10(np.maximum(count, 1)) - shared[symbol])
                 starts = np.cumsum(sizes) - sizes
                 base = np.log10((count + 1) / (total + distinct + 1))
