@@ -28,7 +28,8 @@ SPLIT = (
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"""
     r"""|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"""
 )
-REMEMBERED = 1_000_000
+#: Results kept by a worker, and the longest pre-token among them in characters.
+REMEMBERED, LONGEST_REMEMBERED = 1_000_000, 64
 
 
 class PerfectHash:
@@ -127,9 +128,11 @@ class ByteBpe:
         piece = word.encode()
         token, rank = self.slots[self.place(piece)]
         ids = [rank] if token == piece else self.merge(piece)
-        if len(self.known) >= REMEMBERED:
-            self.known.clear()
-        packed = self.known[word] = struct.pack(f"<{len(ids)}I", *ids)
+        packed = struct.pack(f"<{len(ids)}I", *ids)
+        if len(word) <= LONGEST_REMEMBERED:
+            if len(self.known) >= REMEMBERED:
+                self.known.clear()
+            self.known[word] = packed
         return packed
 
     def encode(self, text: str) -> bytes:

@@ -12,8 +12,11 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +34,8 @@ _NUMERIC = re.compile(r"[0-9][0-9 .-]+")
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"(?<![0-9])[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_ALIKE = re.compile(r"[^\s@]+@[^\s@]+|[0-9][0-9() .-]{5,}[0-9]")
+#: Possessive and only from the start of a run, so that a long text without white space takes linear time.
+_ALIKE = re.compile(r"(?<![^\s@])[^\s@]++@[^\s@]++|[0-9][0-9() .-]{5,}[0-9]")
 _SPAN = "struct<start: int, kind: int, end: int>"
 
 
@@ -99,9 +103,10 @@ def find_mentions(docs: DataFrame) -> DataFrame:
         formed = find_formed(text)
         listed = ",".join(f"{KINDS[k]}:{s}:{e}" for s, k, e in formed)
         seen = [(s, k, e, text[s:e], *_neighbour(text, s, e)) for s, k, e in formed]
+        starts, reach = [s for s, _, _ in formed], list(accumulate((e for _, _, e in formed), max, initial=0))
         for m in _ALIKE.finditer(text):
             s, e = m.span()
-            if ("@" in m[0] or len(_digits(m[0])) >= 7) and not any(a < e and s < b for a, _, b in formed):
+            if ("@" in m[0] or len(_digits(m[0])) >= 7) and reach[bisect_left(starts, e)] <= s:
                 seen.append((s, -1, e, m[0], *_neighbour(text, s, e)))
         counts = [sum(k == kind for _, k, _ in formed) for kind in range(4)]
         return *counts, hashlib.sha256(listed.encode()).hexdigest(), [dict(zip(("start", "kind", "end", "item", "before", "after"), x)) for x in seen]
@@ -168,24 +173,27 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     return scanned.join(more, "doc_id", "left").withColumn("found", spans).drop("mentions", "more")
 
 
+def mask_text(text: str, starts: list[int], kinds: list[int], ends: list[int]) -> str:
+    """``text`` with each span, in order, replaced by its kind; overlapping spans become one, of the first's kind."""
+    parts, at = [], 0
+    for start, kind, end in zip(starts, kinds, ends):
+        if start >= at:
+            parts += text[at:start], f"<{KINDS[kind]}>"
+        at = max(at, end)
+    return "".join([*parts, text[at:]])
+
+
 def mask_personal_data(docs: DataFrame) -> DataFrame:
     """``docs`` with every span in ``text`` replaced by its kind, as in ``<email>``."""
+
+    @F.pandas_udf("string")
+    def masked(text: pd.Series, starts: pd.Series, kinds: pd.Series, ends: pd.Series) -> pd.Series:
+        rows = zip(text, starts, kinds, ends)
+        return pd.Series([t if s is None else mask_text(t, s, k, e) for t, s, k, e in rows], dtype=object)
+
     spans = find_personal_data(docs).where(F.size("found") > 0).select(F.col("doc_id").alias("_id"), "found")
     joined = docs.join(spans, docs["doc_id"] == spans["_id"], "left")
-    # Text up to and including each placeholder, then the rest; an overlapped span adds nothing but its end.
-    names = F.array(*[F.lit(f"<{k}>") for k in KINDS])
-    step = lambda state, s: F.when(
-        s["start"] >= state["at"],
-        F.struct(
-            F.concat(state["parts"], F.array(F.substring("text", state["at"] + 1, s["start"] - state["at"]), F.get(names, s["kind"]))).alias("parts"),
-            s["end"].alias("at"),
-        ),
-    ).otherwise(F.struct(state["parts"].alias("parts"), F.greatest(state["at"], s["end"]).alias("at")))
-    start = F.struct(F.array().cast("array<string>").alias("parts"), F.lit(0).alias("at"))
-    masked = F.aggregate(
-        "found", start, step, lambda state: F.concat(F.array_join(state["parts"], ""), F.substring("text", state["at"] + 1, F.lit(2**31 - 1)))
-    )
-    joined = joined.withColumn("text", F.when(F.col("found").isNull(), F.col("text")).otherwise(masked))
+    joined = joined.withColumn("text", masked("text", "found.start", "found.kind", "found.end"))
     if "n_chars" in docs.columns:
         joined = joined.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
     return joined.select(*docs.columns)

@@ -8,7 +8,7 @@ import re
 import pytest
 
 from quarry.llm.page_text import main_text
-from quarry.llm.personal_data import KINDS, find_formed, find_personal_data, mask_personal_data
+from quarry.llm.personal_data import KINDS, find_formed, find_personal_data, mask_personal_data, mask_text
 
 FORMS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -45,14 +45,22 @@ def test_contexts(spark):
     """Made-up phone numbers: those without a country code follow the same word as the well-formed ones."""
     rows = [(i, f"Reach us, hotline +1 (212) 555-01{i:02d} today {i} times") for i in range(40)]
     rows += [(100, "é hotline 212 555 0177 now"), (101, "order 212 555 0178 shipped"), (102, None), (103, "")]
+    rows += [(104, "x" * 400_000 + " hotline 212 555 0179"), (105, "a@b.example " * 20_000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     got = {r.doc_id: r for r in find_personal_data(docs).collect()}
     assert [tuple(s) for s in got[100].found] == [(10, 3, 22)] and got[100].n_phone == 0
     assert got[101].found == got[102].found == got[103].found == []
     assert got[5].n_phone == 1
+    assert [tuple(s) for s in got[104].found] == [(400_009, 3, 400_021)] and len(got[105].found) == 20_000
     masked = {r.doc_id: r.text for r in mask_personal_data(docs).collect()}
-    assert masked[100] == "é hotline <phone> now" and masked[101] == rows[-3][1] and masked[102] is None
+    assert masked[100] == "é hotline <phone> now" and masked[101] == "order 212 555 0178 shipped" and masked[102] is None
     assert masked[5] == "Reach us, hotline <phone> today 5 times"
+    assert masked[105] == "<email> " * 20_000
+
+
+def test_overlapping_spans_become_one():
+    assert mask_text("call 0123456789 now", [5, 8, 15], [3, 2, 0], [12, 15, 19]) == "call <phone><email>"
+    assert mask_text("", [], [], []) == ""
 
 
 PAGE = """<!DOCTYPE html><html><head><title>Not this</title><style>p{}</style></head><body class="has-sidebar">
