@@ -20,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,7 +38,7 @@ END = 1  # the word number hash of the end of a text
 def encode_chunks(docs: DataFrame) -> DataFrame:
     """Chunks of about ``CHUNK_BYTES`` of text from ``docs`` (doc_id, text, held_out).
 
-    Columns: chunk (its first doc_id), doc_ids, held_out, sizes (tokens of each
+    Columns: chunk (its number), doc_ids, held_out, sizes (tokens of each
     document, its end included), tokens (places in ``words``, compressed), words
     (hashes) and counts (occurrences in training documents).
     """
@@ -46,32 +47,34 @@ def encode_chunks(docs: DataFrame) -> DataFrame:
          ("sizes", pa.list_(pa.int64())), ("tokens", pa.binary()), ("words", pa.list_(pa.int64())), ("counts", pa.list_(pa.int64()))]
     )
 
-    def pack(ids: list, held: list, sizes: list, streams: list) -> pa.RecordBatch:
+    def pack(chunk: int, ids: list, held: list, sizes: list, streams: list) -> pa.RecordBatch:
         words, tokens = np.unique(np.concatenate(streams), return_inverse=True)
         size = np.concatenate(sizes)
         train = np.repeat(~np.concatenate(held), size)
         counts = np.bincount(tokens[train], minlength=len(words))
-        values = [ids[0][0], np.concatenate(ids), np.concatenate(held), size, pa.compress(tokens.astype("<i4").tobytes(), "zstd", asbytes=True), words.view(np.int64), counts]
+        values = [chunk, ids, np.concatenate(held), size, pa.compress(tokens.astype("<i4").tobytes(), "zstd", asbytes=True), words.view(np.int64), counts]
         return pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip(values, schema)], schema=schema)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chunk = TaskContext.get().partitionId() << 32
         ids, held, sizes, streams, held_bytes = [], [], [], [], 0
         for batch in batches:
-            doc_ids = batch.column(0).to_numpy(zero_copy_only=False)
+            doc_ids = batch.column(0).to_pylist()
             out = batch.column(2).to_numpy(zero_copy_only=False).astype(bool)
             for row, end, data, offsets in text_slices(batch.column(1)):
                 start, stop, first = word_spans(data, offsets)
                 words = Sums(LOWER_BYTE[data]).spans(start, stop)
                 streams.append(np.insert(words, first[1:], np.uint64(END)))
-                ids.append(doc_ids[row:end])
+                ids += doc_ids[row:end]
                 held.append(out[row:end])
                 sizes.append(np.diff(first) + 1)
                 held_bytes += len(data)
                 if held_bytes >= CHUNK_BYTES:
-                    yield pack(ids, held, sizes, streams)
+                    yield pack(chunk, ids, held, sizes, streams)
+                    chunk += 1
                     ids, held, sizes, streams, held_bytes = [], [], [], [], 0
         if ids:
-            yield pack(ids, held, sizes, streams)
+            yield pack(chunk, ids, held, sizes, streams)
 
     types = (
         "chunk long, doc_ids array<long>, held_out array<boolean>, sizes array<long>, tokens binary, "
@@ -175,7 +178,8 @@ def score_documents(docs: DataFrame, held_out) -> DataFrame:
     base_score (smoothed unigrams) and score (class bigrams), both log10.
 
     The model learns from the documents where the column ``held_out`` is not
-    true.  A null text is only its end.  doc_id must be unique and not null.
+    true.  A null text is only its end.  Every row is scored,
+    repeated ones and those without a doc_id too.
     """
     rows = docs.select(docs["doc_id"].cast("long"), "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
     chunks = staged(encode_chunks(rows), "encoded-chunks")
@@ -209,11 +213,11 @@ def score_documents(docs: DataFrame, held_out) -> DataFrame:
                 starts = np.cumsum(sizes) - sizes
                 base = np.log10((count + 1) / (total + distinct + 1))
                 columns = [
-                    values["doc_ids"], np.array(values["held_out"], bool), sizes, np.add.reduceat((count > 0).astype(np.int64), starts),
+                    batch["doc_ids"][row].values, np.array(values["held_out"], bool), sizes, np.add.reduceat((count > 0).astype(np.int64), starts),
                     np.full(len(sizes), total), np.add.reduceat(base, starts), np.add.reduceat(model[before, symbol] + word, starts),
                 ]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(c) for c in columns],
+                    [c if isinstance(c, pa.Array) else pa.array(c) for c in columns],
                     names=["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"],
                 )
 

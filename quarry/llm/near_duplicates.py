@@ -155,8 +155,9 @@ def near_duplicate_components(docs: DataFrame, percent: int = 85) -> DataFrame:
 
     Documents link when their sets of lower-cased five-word shingles share
     ``percent`` of their union; a shorter text is one shingle.  Null texts and
-    texts without words link with nothing.  doc_id must be unique and not
-    null; other columns are ignored.
+    texts without words link with nothing.  Repeated rows of a
+    doc_id must be equal and get equal results; rows without a doc_id have a
+    null component.  Other columns are ignored.
     """
     sketches = staged(sketch_documents(docs), "shingle-sketches")
     first = sketches.where("n_shingles > 0").groupBy("set_key", "n_shingles").agg(F.min("doc_id").alias("first_id"))
@@ -213,9 +214,12 @@ def near_duplicate_components(docs: DataFrame, percent: int = 85) -> DataFrame:
 
 
 def without_near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
-    """The rows of ``docs`` that are the first of their group of near duplicates."""
+    """The rows of ``docs`` that are the first of their group of near duplicates.
+
+    Of repeated rows of a doc_id one stays; rows without a doc_id go.
+    """
     kept = near_duplicate_components(docs, percent).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

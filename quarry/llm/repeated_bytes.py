@@ -92,7 +92,8 @@ def strip_repeats(docs: DataFrame, text: bool = False) -> DataFrame:
     Returns doc_id, n_bytes, n_removed, n_spans (maximal removed runs) and
     kept_sha256, and with ``text`` the kept bytes.  Strings are judged on the
     input and never cross documents.  Null and short texts keep all they have.
-    doc_id must be unique and not null; other columns are ignored.
+    Repeated rows of a doc_id must be equal and count as one document; rows
+    without a doc_id keep all they have.  Other columns are ignored.
     """
     docs = docs.select(docs["doc_id"].cast("long"), "text")
     fields = [(n, pa.int64()) for n in ("doc_id", "n_bytes", "n_removed", "n_spans")] + [("kept_sha256", pa.string())]

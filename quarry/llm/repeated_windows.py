@@ -46,8 +46,9 @@ def strip_repeats(docs: DataFrame, text: bool = False) -> DataFrame:
 
     Returns doc_id, n_words, n_removed and kept_sha256, and with ``text`` the
     kept words joined by one space.  Windows are judged on the input.  Null
-    and short texts keep all they have.  doc_id must be unique and not null;
-    other columns are ignored.
+    and short texts keep all they have.
+    Repeated rows of a doc_id must be equal and count as one document; rows
+    without a doc_id keep all they have.  Other columns are ignored.
     """
     docs = docs.select(docs["doc_id"].cast("long"), "text")
     fields = [("doc_id", pa.int64()), ("n_words", pa.int64()), ("n_removed", pa.int64()), ("kept_sha256", pa.string())]

@@ -128,12 +128,15 @@ def repeated_spans(
     ``compare`` gets packed runs sorted by minimiser, document and place, all
     runs of a minimiser together, and returns the repeated windows as (run,
     first window, end window).
+
+    Repeated rows of a document are one document; rows without a doc_id take no part.
     """
+    docs = docs.where("doc_id is not null")
     alike = Window.partitionBy("key", "body").orderBy("doc_id", "start")
     kinds = F.count_if(F.col("turn") == 1).over(Window.partitionBy("key"))
     found = staged(
         runs(docs, length, gram, words).repartition("key")
-        .withColumn("turn", F.row_number().over(alike)).withColumn("kinds", kinds)
+        .withColumn("turn", F.rank().over(alike)).withColumn("kinds", kinds)
         .where("turn > 1 or kinds > 1 or n < 0")
         .select("key", "doc_id", "start", "n", "anchor", F.expr("turn > 1 or n < 0").alias("whole"), (F.col("kinds") > CROWDED).alias("crowded")),
         "repeated-runs",
@@ -156,6 +159,8 @@ def repeated_spans(
 
     def spans(tables: Iterator[pa.Table]) -> Iterator[pa.RecordBatch]:
         for held in tables:
+            place = np.stack([held[c].to_numpy() for c in ("key", "doc_id", "start")])
+            held = held.filter(pa.array(np.append(True, (place[:, 1:] != place[:, :-1]).any(axis=0))))
             run, first, last = compare(held)
             doc, start = (held[c].to_numpy()[run] for c in ("doc_id", "start"))
             columns = [doc, start + first, start + last + length - 1]

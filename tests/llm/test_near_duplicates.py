@@ -72,6 +72,12 @@ def test_documents(spark):
     assert near_duplicate_components(docs.limit(0)).count() == 0
 
 
+def test_repeated_rows_stay_once(spark):
+    rows = [(4, "the same few words in a row"), (4, "the same few words in a row"), (7, "The same few words in a row"), (None, "x"), (9, "y")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(r.doc_id for r in without_near_duplicates(docs).collect()) == [4, 9]
+
+
 def test_vectors(spark):
     rng = np.random.default_rng(3)
     centres = rng.standard_normal((60, 32))

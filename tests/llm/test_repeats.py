@@ -71,3 +71,15 @@ def test_repeated_words(spark, monkeypatch, crowded):
 @pytest.mark.parametrize("module", [repeated_bytes, repeated_windows])
 def test_empty_table(spark, module):
     assert module.strip_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+@pytest.mark.parametrize("crowded", [2000, 1])
+@pytest.mark.parametrize("module", [repeated_bytes, repeated_windows])
+def test_repeated_rows_are_one_document(spark, monkeypatch, module, crowded):
+    monkeypatch.setattr(repeats, "CROWDED", crowded)
+    one, two, shared = (" ".join(f"{w}{i}" for i in range(40)) for w in ("one", "two", "shared"))
+    rows = [(1, f"{one} {shared}"), (2, f"{shared} {two}"), (None, f"{one} {shared}"), (None, None)]
+    once = module.strip_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    twice = module.strip_repeats(spark.createDataFrame(rows[:2] + rows, "doc_id long, text string")).collect()
+    assert sorted(map(repr, twice)) == sorted(map(repr, once + [r for r in once if r.doc_id]))
+    assert {r.doc_id: r.n_removed > 0 for r in once} == {1: False, 2: True, None: False}

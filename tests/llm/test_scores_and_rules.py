@@ -46,6 +46,13 @@ def test_scores(spark):
     assert class_ngrams.score_documents(docs.limit(0), F.lit(False)).count() == 0
 
 
+def test_scores_of_repeated_rows_and_missing_ids(spark):
+    rows = [(1, "a b"), (1, "a b"), (None, "a c"), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    got = class_ngrams.score_documents(docs, F.lit(False)).collect()
+    assert sorted((r.doc_id or 0, r.n_tokens, r.train_tokens) for r in got) == [(0, 1, 10), (0, 3, 10), (1, 3, 10), (1, 3, 10)]
+
+
 def test_exchange_finds_turns():
     """Symbols 0-9 are always followed by 10-19 and the reverse."""
     bigrams = np.zeros((20, 20))
