@@ -33,6 +33,8 @@ BANDS, ROWS = 24, 5
 SKETCH_WORDS, FULL_WORDS = 8, 32
 #: Two sketches of a pair at 0.85 differ in about 34 of 512 bits; this is five standard deviations more.
 MOST_BITS = 68
+#: The bitmap of document ids that every task gets is never larger than this (4 MB).
+FILTER_BITS = 1 << 25
 _SALT = mix(np.arange(1, 1 + BANDS * ROWS, dtype=np.uint64))
 
 
@@ -129,6 +131,26 @@ def shingle_sets(docs: DataFrame) -> DataFrame:
     return docs.select(docs["doc_id"].cast("long"), "text").mapInArrow(collect, "doc_id long, shingles array<long>, full array<long>")
 
 
+def among(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose doc_id is in ``ids`` (each once), without shuffling the texts of most others.
+
+    Every task gets a bitmap of the hashed ids and drops what is not in it; an
+    exact join follows.  The more ids, the more other rows get as far as that join.
+    """
+
+    def place(doc_id: Column) -> Column:
+        return F.pmod(F.xxhash64(doc_id.cast("long")), F.lit(FILTER_BITS)) + 1
+
+    at = place(ids["doc_id"])
+    bitmaps = ids.groupBy(F.bitmap_bucket_number(at).alias("_part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(at)).alias("_bits")
+    )
+    at = F.bitmap_bit_position(place(docs["doc_id"])).cast("int")
+    byte = F.conv(F.hex(F.substring("_bits", F.floor(at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    likely = docs.join(F.broadcast(bitmaps), F.bitmap_bucket_number(place(docs["doc_id"])) == F.col("_part"))
+    return likely.where(F.getbit(byte, at % 8) == 1).select(*docs.columns).join(ids, "doc_id")
+
+
 def _bits_apart(a: Column, b: Column, words: int) -> Column:
     return sum(F.bit_count(F.get(a, F.lit(i)).bitwiseXOR(F.get(b, F.lit(i)))) for i in range(words))
 
@@ -167,9 +189,7 @@ def near_duplicate_components(docs: DataFrame, percent: int = 85) -> DataFrame:
     shared = staged(bands.join(met, "band"), "shared-bands")
     # The document that meets most others is likely the one that near copies were made from.
     members = shared.groupBy("doc_id").agg(F.sum("size").alias("meets"))
-    sets = staged(
-        shingle_sets(docs.select("doc_id", "text").join(members.select("doc_id"), "doc_id", "left_semi")), "candidate-sets"
-    )
+    sets = staged(shingle_sets(among(docs.select("doc_id", "text"), members.select("doc_id"))), "candidate-sets")
     known = (
         sketches.select("doc_id", "sketch").join(members, "doc_id").join(sets, "doc_id")
         .select("doc_id", F.struct("meets", F.negative("doc_id").alias("id"), F.size("shingles").alias("size"), "sketch", "full").alias("own"))

@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from quarry.llm.components import connected_components
-from quarry.llm.near_duplicates import near_duplicate_components, without_near_duplicates
+from quarry.llm.near_duplicates import among, near_duplicate_components, without_near_duplicates
 from quarry.llm.near_vectors import near_vector_components
 
 
@@ -34,6 +34,15 @@ def test_components(spark):
     assert {r.node: r.component for r in got} == want and len(got) == len(want)
 
 
+def test_among_drops_other_rows_before_the_exact_join(spark):
+    docs = spark.range(-500, 20_000).select(F.col("id").alias("doc_id"), F.lit("x").alias("text"))
+    ids = docs.where("doc_id % 37 = 0").select("doc_id")
+    found = among(docs.unionByName(docs.where("doc_id = 74")), ids)
+    assert sorted(r.doc_id for r in found.collect()) == sorted([r.doc_id for r in ids.collect()] + [74])
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join Inner, (doc_id") < plan.index("getbit")
+
+
 def shingles(text):
     words = "".join(c.lower() if "A" <= c <= "Z" else c for c in text or "").encode().split()
     if len(words) < 5:
