@@ -4,7 +4,9 @@ column-type records (``mixed_records``).
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression
+from dataclasses import dataclass
+
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher, VectorIndexer
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +16,7 @@ from quarry.functions.numbers import int32_or_null
 from quarry.operators import stats as S
 from quarry.operators.metrics import metrics_by_label as label_metrics
 from quarry.operators.metrics import weighted_metrics
-from quarry.operators.models import class_one_probability, params_table
+from quarry.operators.models import class_one_probability, params_table, persisted
 from quarry.operators.sampling import keyed_split_part, stratified_sample
 from quarry.sources.records import clean_observations, observation_problems, usable_features
 from quarry.sources.tables import read_table
@@ -121,30 +123,48 @@ def weighted_label_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return weighted_metrics(rule_predictions(spark, folder))
 
 
-def param_map_fits(spark: SparkSession, folder: str):
-    """Fit logistic regression, then refit with merged parameter maps.
+@dataclass
+class Refit:
+    """Two logistic models of the same rows, the unlabelled rows, and the settings each fit used."""
 
-    Returns ``(second_model, scored_rows, params)`` where ``params`` lists the
-    settings each fit used.
-    """
+    first: LogisticRegressionModel
+    second: LogisticRegressionModel
+    unlabelled: DataFrame
+    params: DataFrame
+
+
+def param_map_fits(spark: SparkSession, folder: str) -> Refit:
+    """Fit logistic regression, then refit with merged parameter maps, later values winning."""
     usable = _usable(spark, folder).withColumn("vec", array_to_vector("features"))
     train = usable.where(F.col("label").isin(0.0, 1.0))
     lr = LogisticRegression(maxIter=10, regParam=0.01, featuresCol="vec")
-    lr.fit(train)
-    first = {lr.maxIter: 20}
-    second = {lr.maxIter: 30, lr.regParam: 0.1, lr.threshold: 0.55, lr.probabilityCol: "my_probability"}
-    merged = {**first, **second}
-    model2 = lr.fit(train, merged)
-    scored = model2.transform(usable.where(F.col("label").isNull()))
+    merged = {lr.maxIter: 20} | {
+        lr.maxIter: 30, lr.regParam: 0.1, lr.threshold: 0.55, lr.probabilityCol: "my_probability"
+    }
+    with persisted(train):
+        first, second = lr.fit(train), lr.fit(train, merged)
     params = params_table(spark, lr, "first").unionByName(params_table(spark, lr, "second", merged))
-    return model2, scored, params
+    return Refit(first, second, usable.where(F.col("label").isNull()), params)
 
 
 def logistic_param_map_scoring(spark: SparkSession, folder: str) -> DataFrame:
     """Score unlabelled observations with the refitted (merged-parameter) model."""
-    _, scored, _ = param_map_fits(spark, folder)
-    return scored.select("obs_id", "features", class_one_probability("my_probability").alias("my_probability"),
-                         "prediction")
+    fits = param_map_fits(spark, folder)
+    return fits.second.transform(fits.unlabelled).select(
+        "obs_id", "features", class_one_probability("my_probability").alias("my_probability"), "prediction"
+    )
+
+
+def logistic_refit_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """Every unlabelled observation scored by the first model and by its refit."""
+    fits = param_map_fits(spark, folder)
+    rows = fits.first.transform(fits.unlabelled).select(
+        "obs_id", "features", "vec", class_one_probability().alias("first_probability"), F.col("prediction").alias("first_prediction")
+    )
+    return fits.second.transform(rows).select(
+        "obs_id", "features", "first_probability", "first_prediction",
+        class_one_probability("my_probability").alias("second_probability"), F.col("prediction").alias("second_prediction"),
+    )
 
 
 def mixed_record_hashing(spark: SparkSession, folder: str) -> DataFrame:

@@ -247,6 +247,29 @@ def employee_salary_upsert(spark: SparkSession, folder: str, target: str | None
     return read_latest(spark, f"{target}/table", key, order).select("name", "salary", "path", "line_no", "arrived_at")
 
 
+def latest_known(column: str) -> Column:
+    """Aggregate: the non-null value of ``column`` on the latest line that has one."""
+    return F.max(F.when(F.col(column).isNotNull(), F.struct("arrived_at", "path", "line_no", column)))[column].alias(column)
+
+
+def current_profiles(people: DataFrame, salaries: DataFrame) -> DataFrame:
+    """One row per trimmed name of either input: latest known age and job, and the salary.
+
+    ``people`` has the landed person lines, ``salaries`` one row per name.  Order
+    and repetition of the lines do not matter.
+    """
+    known = people.withColumns(
+        {"name": strip_whitespace(F.col("name")), "job": F.when(F.col("job") != "", F.col("job"))}
+    ).where("name != ''")
+    latest = known.groupBy("name").agg(latest_known("age"), latest_known("job"))
+    return latest.join(salaries.select("name", "salary"), "name", "full").select("name", "age", "job", "salary")
+
+
+def person_current_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """The current profile of every name in the person and employee files."""
+    return current_profiles(ingest_person_files(spark, folder), employee_salary_upsert(spark, folder))
+
+
 # --- Employee salaries -------------------------------------------------------------
 
 
@@ -567,6 +590,18 @@ SELECT path, line_no, format, name, age, job,
 FROM accepted
 """
 
+PERSON_CURRENT_PROFILES_SQL = f"""
+WITH people AS (
+  SELECT * REPLACE (regexp_replace(name, '^\\s+|\\s+$', '', 'g') AS name) FROM ({INGEST_PERSON_FILES_SQL})
+),
+latest AS (
+  SELECT name, arg_max(age, (arrived_at, path, line_no)) FILTER (age IS NOT NULL) AS age,
+         arg_max(job, (arrived_at, path, line_no)) FILTER (job <> '') AS job
+  FROM people WHERE name <> '' GROUP BY name
+)
+SELECT name, age, job, salary FROM latest FULL JOIN (SELECT name, salary FROM ({EMPLOYEE_SALARY_UPSERT_SQL})) USING (name)
+"""
+
 PERSON_NAME_COUNTS_SQL = """
 WITH lines AS (
   SELECT path, line_no, line,

@@ -487,6 +487,25 @@ def gaussian_mixture_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return gaussian_mixture_report(spark, folder).components
 
 
+def cluster_count_search(spark: SparkSession, folder: str, most: int = 8) -> DataFrame:
+    """k-means for k = 2 to ``most``: centres, cost and silhouette of each, the best silhouette marked.
+
+    A silhouette is null when all points fall in one cluster.
+    """
+    pts = _cluster_points(spark, folder)
+    rows = []
+    with persisted(pts):
+        for k in range(2, most + 1):
+            model = KMeans(k=k, seed=1, featuresCol="features", predictionCol="raw").fit(pts)
+            centres = sorted([float(v) for v in c] for c in model.clusterCenters())
+            cost = C.nearest_centre_cost(pts, "x", centres, 3).first()["cost"]
+            rows.append((k, centres, cost, C.silhouette(model.transform(pts), "x", "raw", 3).first()["silhouette"]))
+    best = max(rows, key=lambda r: (r[3] is not None, r[3] or 0.0, -r[0]))[0]
+    return spark.createDataFrame(
+        [(*r, r[0] == best) for r in rows], "k int, centers array<array<double>>, cost double, silhouette double, chosen boolean"
+    )
+
+
 def _groups(spark: SparkSession, folder: str) -> DataFrame:
     pts = _cluster_points(spark, folder)
     return pts.withColumn("group", F.when(F.get(F.col("x"), 0) < 0, 0).otherwise(1))

@@ -288,12 +288,14 @@ class SentenceTopics:
     topics: DataFrame
     mixtures: DataFrame
     vocabulary: list[str]
+    model: PipelineModel
 
 
 def sentence_topics(spark: SparkSession, folder: str, seed: int = SEED, vocab_size: int = 1000) -> SentenceTopics:
     df = sentences(spark, folder, ("sentence_id", "text")).select("sentence_id", terms(F.col("text")).alias("tokens"))
     vocab = learn_vocabulary(df, "tokens", vocab_size, 2)
-    counts = fixed_vocabulary_model(vocab).setOutputCol("features").transform(df)
+    counter = fixed_vocabulary_model(vocab).setOutputCol("features")
+    counts = counter.transform(df)
     with persisted(counts):
         model = LDA(k=10, maxIter=10, seed=seed).fit(counts)
     vocab_col = F.array(*[F.lit(t) for t in vocab])
@@ -307,7 +309,7 @@ def sentence_topics(spark: SparkSession, folder: str, seed: int = SEED, vocab_si
         F.col("t.termWeights").alias("weight"),
     )
     mixtures = model.transform(counts).select("sentence_id", vector_to_array("topicDistribution").alias("topics"))
-    return SentenceTopics(topics, mixtures, vocab)
+    return SentenceTopics(topics, mixtures, vocab, PipelineModel([counter, model]))
 
 
 def sentence_lda_topics(spark: SparkSession, folder: str) -> DataFrame:
@@ -315,6 +317,29 @@ def sentence_lda_topics(spark: SparkSession, folder: str) -> DataFrame:
     return sentence_topics(spark, folder).topics
 
 
+def saved_vocabularies(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Save the term counter and the topic model with their vocabularies, and
+    list the terms that the loaded models hold, with their frequencies.
+
+    The models lie in ``target``, each under the name of the query that uses it.
+    """
+    target = target or work_dir(spark, "vocabularies")
+    models = {
+        "sentence_count_vectors": PipelineModel([count_vectors(spark, folder).model]),
+        "sentence_lda_topics": sentence_topics(spark, folder).model,
+    }
+    rows = []
+    for name, model in models.items():
+        model.save(f"{target}/{name}")
+        vocabulary = PipelineModel.load(f"{target}/{name}").stages[0].vocabulary
+        rows += [(name, position, term) for position, term in enumerate(vocabulary)]
+    listed = spark.createDataFrame(rows, "model string, position int, term string")
+    counted = term_counts(tokenized(sentences(spark, folder, ("sentence_id", "text"))), "tokens").groupBy("term").agg(
+        F.count(F.lit(1)).alias("sentences"), F.sum("n").alias("occurrences")
+    )
+    return listed.join(counted, "term").select("model", "position", "term", "sentences", "occurrences")
+
+
 # --- Landing ---------------------------------------------------------------------------
 
 
@@ -393,6 +418,21 @@ SELECT sentence_id,
 FROM tok, vocab_row
 """
 
+SAVED_VOCABULARIES_SQL = DISTINCT_SENTENCES_CTE + """
+, all_tokens AS (SELECT sentence_id, unnest(tokens) AS term FROM tok),
+stats AS (
+  SELECT term, count(DISTINCT sentence_id) AS sentences, count(*) AS occurrences FROM all_tokens GROUP BY term
+),
+ranked AS (
+  SELECT 'sentence_count_vectors' AS model, 3 AS size, row_number() OVER (ORDER BY occurrences DESC, term) AS pos, *
+  FROM stats WHERE sentences >= 2
+  UNION ALL
+  SELECT 'sentence_lda_topics', 1000, row_number() OVER (ORDER BY occurrences DESC, term), *
+  FROM stats WHERE sentences >= 2 AND term <> ''
+)
+SELECT model, (pos - 1)::INTEGER AS position, term, sentences, occurrences FROM ranked WHERE pos <= size
+"""
+
 DUPLICATE_TEXT_GROUPS_SQL = """
 WITH s AS (SELECT DISTINCT sentence_id, text FROM sentences WHERE text IS NOT NULL),
 k AS (SELECT sentence_id, trim(regexp_replace(lower(nfc_normalize(text)), '\\s+', ' ', 'g')) AS text_key FROM s)

@@ -27,6 +27,7 @@ ORACLES: dict[str, str] = {
     "teenager_greetings": persons.TEENAGER_GREETINGS_SQL,
     "ingest_person_files": persons.INGEST_PERSON_FILES_SQL,
     "streaming_person_ingest": persons.INGEST_PERSON_FILES_SQL,
+    "person_current_profiles": persons.PERSON_CURRENT_PROFILES_SQL,
     "person_name_counts": persons.PERSON_NAME_COUNTS_SQL,
     "infer_person_json_schema": persons.INFER_PERSON_JSON_SCHEMA_SQL,
     "load_specimen_table": specimens.LOAD_SPECIMEN_TABLE_SQL,
@@ -56,6 +57,7 @@ ORACLES: dict[str, str] = {
     "term_document_frequency": sentences.TERM_DOCUMENT_FREQUENCY_SQL,
     "top_terms_by_label": sentences.TOP_TERMS_BY_LABEL_SQL,
     "sentence_count_vectors": sentences.SENTENCE_COUNT_VECTORS_SQL,
+    "saved_vocabularies": sentences.SAVED_VOCABULARIES_SQL,
     "duplicate_text_groups": sentences.DUPLICATE_TEXT_GROUPS_SQL,
     "ingest_sentence_feed": sentences.INGEST_SENTENCE_FEED_SQL,
     "streaming_word_counts": sentences.STREAMING_WORD_COUNTS_SQL,

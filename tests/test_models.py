@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from quarry.plans import observations, points, sentences, specimens
+from quarry.plans import observations, points, readings, sentences, specimens
 from quarry.sources.libsvm import load_points
 
 
@@ -190,7 +190,8 @@ def test_point_multiclass_metrics_in_range(spark, mid_folder):
 
 
 def test_param_map_scoring_uses_second_fit(spark, mid_folder):
-    model, scored, params = observations.param_map_fits(spark, mid_folder)
+    fits = observations.param_map_fits(spark, mid_folder)
+    model, params = fits.second, fits.params
     assert model.getMaxIter() == 30 and model.getRegParam() == 0.1 and model.getThreshold() == 0.55
     out = observations.logistic_param_map_scoring(spark, mid_folder).toPandas()
     assert ((out["my_probability"] > 0.55) == (out["prediction"] == 1.0)).all()
@@ -198,6 +199,65 @@ def test_param_map_scoring_uses_second_fit(spark, mid_folder):
     assert used[("second", "maxIter")] == "30" and used[("first", "maxIter")] == "10"
 
 
+def test_refit_comparison_scores_are_linear_in_the_features(spark, mid_folder):
+    out = observations.logistic_refit_comparison(spark, mid_folder).toPandas()
+    x = np.column_stack([np.array(out["features"].tolist()), np.ones(len(out))])
+    for name, cut in (("first", 0.5), ("second", 0.55)):
+        p = out[f"{name}_probability"].to_numpy()
+        assert ((p > cut) == (out[f"{name}_prediction"] == 1.0)).all()
+        logit = np.log(p / (1 - p))
+        assert np.abs(x @ np.linalg.lstsq(x, logit, rcond=None)[0] - logit).max() < 1e-6
+    assert (out["first_probability"] != out["second_probability"]).any()
+
+
+def test_reading_screening_finds_the_rare_class(spark, mid_folder, tmp_path):
+    run = readings.screen_readings(spark, mid_folder, str(tmp_path / "out"))
+    found, summary = run.predictions.toPandas(), run.summary.first()
+    assert run.penalties.count() == 6 and summary.test_area > 0.9
+    assert ((found["probability"] >= summary.cut_off) == (found["prediction"] == 1.0)).all()
+    lines = readings.landed_lines(spark, mid_folder, "measurement_lines", prefix="readings/").where("line != ''")
+    bad = spark.read.parquet(str(tmp_path / "out" / "quarantine"))
+    kept = readings.read_readings(spark, str(tmp_path / "out"))
+    assert bad.count() > 0 and kept.count() + bad.count() == lines.count()
+    line = {(r.path, r.line_no): r.line for r in lines.collect()}
+    for r in kept.limit(200).collect():
+        assert [*r.x, r.label] == [float(v) for v in line[r.path, r.line_no].split(",")]
+
+
+def test_reading_problems(spark):
+    # Lines made up for the test.
+    lines = {"1,2,3,4,5,6,7,8e-1,1": None, "1,2": "field_count", "1,2,3,4,5,?,7,8,1": "not_a_number",
+             "1,2,3,4,5,6,7,1e999,0": "not_a_number", "1,2,3,4,5,6,7,8,2": "bad_label"}
+    rows = spark.createDataFrame([("readings/a.csv", i, x) for i, x in enumerate([*lines, ""])], "path string, line_no int, line string")
+    assert {r.line: r.reason for r in readings.reading_problems(rows).collect()} == lines
+
+
+def test_cluster_count_search_by_brute_force(spark, small_folder):
+    found = points.cluster_count_search(spark, small_folder).orderBy("k").collect()
+    x = np.array([r.x for r in load_points(spark, small_folder, "clusters", 3)[0].collect()])
+    between = ((x[:, None] - x[None]) ** 2).sum(axis=2)
+    assert [r.k for r in found] == list(range(2, 9)) and sum(r.chosen for r in found) == 1
+    for r in found:
+        away = ((x[:, None] - np.array(r.centers)[None]) ** 2).sum(axis=2)
+        own = away.argmin(axis=1)
+        assert r.centers == sorted(r.centers) and r.cost == pytest.approx(away.min(axis=1).sum())
+        scores = []
+        for i, c in enumerate(own):
+            mean = {g: between[i, own == g].sum() / max((own == g).sum() - (g == c), 1) for g in set(own)}
+            a, b = mean.pop(c), min(mean.values())
+            scores.append((b - a) / max(a, b) if (own == c).sum() > 1 else 0.0)
+        assert r.silhouette == pytest.approx(np.mean(scores))
+        assert not r.chosen or r.silhouette == max(f.silhouette for f in found)
+
+
+def test_saved_vocabularies_count_new_sentences(spark, small_folder, tmp_path):
+    listed = sentences.saved_vocabularies(spark, small_folder, str(tmp_path / "models")).where("model = 'sentence_count_vectors'")
+    first = listed.where("position = 0").first().term
+    model = sentences.PipelineModel.load(str(tmp_path / "models" / "sentence_count_vectors"))
+    new = spark.createDataFrame([([first, "zzz", first],)], "tokens array<string>")
+    assert model.transform(new).first().counts[0] == 2.0
+
+
 def test_mixed_record_hashing_matches_reference_hash(spark, mid_folder):
     got = {r["record_id"]: (r["indices"], r["values"]) for r in observations.mixed_record_hashing(spark, mid_folder).collect()}
     recs = spark.read.parquet(f"{mid_folder}/mixed_records.parquet").collect()
