@@ -29,7 +29,9 @@ SPLIT = (
     r"""|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"""
 )
 #: Results kept by a worker, and the longest pre-token among them in characters.
-REMEMBERED, LONGEST_REMEMBERED = 1_000_000, 64
+REMEMBERED, LONGEST_REMEMBERED = 500_000, 64
+#: Documents whose ids a worker holds at a time.
+HELD = 500
 
 
 class PerfectHash:
@@ -166,16 +168,14 @@ def encode_documents(docs: DataFrame, ranks: dict[bytes, int], text: bool = Fals
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = ByteBpe(*shared.value)
-        for batch in batches:
+        for batch in (whole.slice(at, HELD) for whole in batches for at in range(0, len(whole), HELD)):
             rows = []
             for value in batch.column(1):
                 ids = bpe.encode(value.as_py() or "")
                 row = (len(ids) // 4, hashlib.sha256(ids).hexdigest(), hashlib.sha256(bpe.decode(ids)).hexdigest())
                 rows.append(row + (ids,) if text else row)
-            columns = list(zip(*rows)) or [[] for _ in fields[1:]]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), *[pa.array(c, f.type) for c, f in zip(columns, list(schema)[1:])]], schema=schema
-            )
+            columns = [pa.array(c, f.type) for c, f in zip(zip(*rows), list(schema)[1:])]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], schema=schema)
 
     types = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string" + ", ids binary" * text
     return docs.select(docs["doc_id"].cast("long"), "text").mapInArrow(encode, types)
