@@ -6,9 +6,10 @@ documents that hold it are counted.  Lines above the limits are removed, and
 documents that consist of little else are rejected.
 
 Copies and near copies of one document also share their lines, yet those are
-content.  They are told apart by what else the documents hold, for which the
-smallest hash of their other lines stands: a line counts as boilerplate only
-when most of the documents that have it differ in the rest.
+content.  Documents with equal lines count once.  The others are told apart by
+their own lines, those that are neither common nor an edited form of a common
+line.  If the ends of these lines are typically found in k documents, each of
+the k counts as 1/k, so that a group of near copies counts about once.
 """
 
 from __future__ import annotations
@@ -19,12 +20,27 @@ from pyspark.sql import functions as F
 from quarry.llm.staging import let, staged, table, words
 
 SYMBOLS = r"[#*$%&|<>]"
+#: Own lines with a smaller share of a document's words do not tell it from a near copy.
+LEAST_OWN = 0.05
 
 
 def _line_hash(tokens: Column) -> Column:
     return F.xxhash64(F.lower(F.array_join(tokens, " ")))
 
 
+def _line_ends(tokens: Column) -> Column:
+    """Hashes of up to three words at a line's begin and end, and of the three
+    next to these if the line has twelve.  They never overlap, so an edit of
+    one word leaves all but one of them; a single word has none."""
+    size = F.least(F.lit(3), F.floor(F.size(tokens) / 2).cast("int"))
+    part = lambda place, start, n: F.xxhash64(F.lit(place), F.lower(F.array_join(F.slice(tokens, start, n), " ")))
+    outer = F.array(part(0, F.lit(1), size), part(1, -size, size))
+    inner = F.array(part(2, 4, 3), part(3, -6, 3))
+    return (
+        F.when(F.size(tokens) >= 12, F.concat(outer, inner)).when(size > 0, outer).otherwise(F.array().cast("array<long>"))
+    )
+
+
 def _repeated_positions(tokens: Column, size: int) -> Column:
     """Sorted positions of the windows of ``size`` words found at least twice."""
     count = F.greatest(F.size(tokens) - F.lit(size - 1), F.lit(0))
@@ -59,7 +75,7 @@ def _covered(positions: Column, size: int) -> Column:
 
 
 def document_profiles(docs: DataFrame) -> DataFrame:
-    """Per document: its counts, and each line's hash and number of words.
+    """Per document: its counts, and each line's hash, number of words and ends.
 
     Columns: doc_id, host (null source: the empty name), n_words, word_chars,
     n_symbols, n_dup_lines, n_repeat_words and lines.  A null text has no words and no lines.
@@ -87,6 +103,7 @@ def document_profiles(docs: DataFrame) -> DataFrame:
                         lambda x: F.struct(
                             _line_hash(x["w"]).alias("line"),
                             F.size(x["w"]).alias("n"),
+                            _line_ends(x["w"]).alias("ends"),
                         ),
                     ).alias("lines"),
                 ),
@@ -101,25 +118,46 @@ def document_profiles(docs: DataFrame) -> DataFrame:
     ).select("doc_id", "host", "n_symbols", "m.*")
 
 
-def common_lines(profiles: DataFrame, min_documents: int = 10, min_unrelated: float = 0.5) -> DataFrame:
-    """(host, line) of the lines that at least ``min_documents`` documents of a
-    host hold that differ in their other lines, these being ``min_unrelated``
-    or more of all its documents with the line.  Counts combine before each shuffle, so that a
-    line found in a third of all documents is no burden."""
-    distinct = F.array_sort(F.array_distinct(F.transform("lines", lambda x: x["line"])))
-    rest = F.when(F.col("line") == F.get("distinct", F.lit(0)), F.get("distinct", F.lit(1))).otherwise(
-        F.get("distinct", F.lit(0))
+def _middle(name: str) -> Column:
+    """The lower median of a group's values."""
+    return F.get(F.array_sort(F.collect_list(name)), F.floor((F.count(name) - 1) / 2).cast("int"))
+
+
+def common_lines(profiles: DataFrame, min_documents: int = 10) -> DataFrame:
+    """(host, line) of the lines that at least ``min_documents`` unrelated documents of a host hold.
+
+    Counts combine before each shuffle, so that a line found in a third of all
+    documents is no burden.
+    """
+    distinct = profiles.select("host", F.array_sort(F.array_distinct("lines")).alias("lines")).where(F.size("lines") > 0)
+    distinct = distinct.withColumn("page", F.xxhash64(F.transform("lines", lambda x: x["line"])))
+    pages = staged(distinct.groupBy("host", "page").agg(F.first("lines").alias("lines")), "distinct-pages")
+    held = pages.select("host", "page", F.inline("lines"))
+    often = staged(
+        held.groupBy("host", "line").agg(F.count("*").alias("pages"), F.first("ends").alias("ends"))
+        .where(F.col("pages") >= min_documents),
+        "frequent-lines",
+    )
+    known_ends = often.select("host", F.explode("ends").alias("end")).distinct()
+    new = held.join(often, ["host", "line"], "left_anti").select(
+        "host", "page", "line", (F.col("n") / F.size("ends")).alias("n"), F.explode("ends").alias("end")
+    )
+    edited = new.join(known_ends, ["host", "end"], "left_semi").select("host", "page", "line").distinct()
+    own = staged(new.join(edited, ["host", "page", "line"], "left_anti"), "own-lines")
+    met = own.groupBy("host", "end").agg(F.count("*").alias("met"))
+    told = own.join(met, ["host", "end"]).groupBy("host", "page").agg(F.sum("n").alias("own_words"), _middle("met").alias("alike"))
+    # A document without own lines goes by its frequent ones.
+    bare = held.join(often.select("host", "line", "pages"), ["host", "line"]).groupBy("host", "page").agg(
+        _middle("pages").alias("pages")
     )
-    held = (
-        profiles.select("host", distinct.alias("distinct"))
-        .select("host", "distinct", F.explode("distinct").alias("line"))
-        .select("host", "line", rest.alias("rest"))
+    n_words = F.aggregate("lines", F.lit(0).cast("long"), lambda total, x: total + x["n"])
+    weighed = (
+        pages.join(bare, ["host", "page"]).join(told, ["host", "page"], "left")
+        .withColumn("weight", 1 / F.when(F.col("own_words") >= LEAST_OWN * n_words, F.col("alike")).otherwise(F.col("pages")))
+        .select("host", "weight", F.explode(F.transform("lines", lambda x: x["line"])).alias("line"))
     )
-    groups = held.groupBy("host", "line", "rest").count()
-    counted = groups.groupBy("host", "line").agg(F.count("*").alias("unrelated"), F.sum("count").alias("documents"))
-    return counted.where(
-        (F.col("unrelated") >= min_documents) & (F.col("unrelated") >= min_unrelated * F.col("documents"))
-    ).select("host", "line")
+    counted = weighed.groupBy("host", "line").agg(F.sum("weight").alias("unrelated"))
+    return counted.where(F.col("unrelated") > min_documents - 1e-6).select("host", "line")
 
 
 def judge_documents(
@@ -138,7 +176,7 @@ def judge_documents(
     of a ``doc_id`` must be equal; they count once.
     """
     profiles = staged(document_profiles(docs.select("doc_id", "source", "text")), "line-profiles")
-    lines = profiles.select("doc_id", "host", F.inline("lines"))
+    lines = profiles.select("doc_id", "host", F.inline("lines")).drop("ends")
     common = (
         lines.join(common_lines(profiles, min_documents), ["host", "line"])
         .groupBy("doc_id")

@@ -91,6 +91,31 @@ def test_quality(spark):
     assert line_quality.judge_documents(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize(("common", "own"), [(6, 2), (8, 1)])
+def test_lines_that_occur_together(spark, common, own):
+    """Made-up hosts: unrelated pages that share most of their lines, and edited copies of one page."""
+    rng = random.Random(common)
+    line = lambda: " ".join(f"{rng.choice('abcdefgh')}{rng.randint(0, 99)}" for _ in range(12))
+    rows, want = [], set()
+    for host in range(10):
+        menu = [line() for _ in range(common)]
+        want |= {(f"host{host}", x) for x in menu}
+        rows += [(f"host{host}", "\n".join(menu + [line() for _ in range(own)])) for _ in range(40)]
+        rows += [rows[-1]] * 100
+    page = " \n ".join(line() for _ in range(12)).split(" ")
+    for edits in (1, 4):
+        for _ in range(300):
+            copy = list(page)
+            for _ in range(edits):
+                at = rng.randrange(len(copy))
+                copy[at] = copy[at] if copy[at] == "\n" else f"new{rng.random()}"
+            rows.append((f"copies{edits}", " ".join(copy)))
+    docs = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, source string, text string")
+    found = line_quality.common_lines(line_quality.document_profiles(docs)).collect()
+    hashes = spark.createDataFrame(sorted(want), "host string, text string").select("host", F.xxhash64("text").alias("line"))
+    assert {tuple(r) for r in found} == {tuple(r) for r in hashes.collect()}
+
+
 def test_mixing(spark):
     rng = random.Random(6)
     rows = [(i, "w " * rng.randint(0, 60), rng.choice(["a", "a", "a", "é", "z", None, "b"])) for i in range(9000)]
