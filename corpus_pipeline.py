@@ -25,8 +25,8 @@ def keep_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near duplicates."""
-    return without_near_duplicates(docs)
+    """One document of each group that shares 80 % of its word shingles or more."""
+    return without_near_duplicates(docs, percent=80)
 
 
 def mask_private(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

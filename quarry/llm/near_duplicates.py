@@ -16,6 +16,7 @@ and still no link between components is missed.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,11 +29,9 @@ from quarry.llm.components import connected_components
 from quarry.llm.staging import staged, table
 
 SHINGLE = 5
-#: A pair at similarity 0.85 shares no band with a probability of 1 in a million.
+#: A pair shares no band with a probability of 1 in a million at similarity 0.85, and of 7 in 100,000 at 0.80.
 BANDS, ROWS = 24, 5
 SKETCH_WORDS, FULL_WORDS = 8, 32
-#: Two sketches of a pair at 0.85 differ in about 34 of 512 bits; this is five standard deviations more.
-MOST_BITS = 68
 #: The bitmap of document ids that every task gets is never larger than this (4 MB).
 FILTER_BITS = 1 << 25
 _SALT = mix(np.arange(1, 1 + BANDS * ROWS, dtype=np.uint64))
@@ -155,10 +154,17 @@ def _bits_apart(a: Column, b: Column, words: int) -> Column:
     return sum(F.bit_count(F.get(a, F.lit(i)).bitwiseXOR(F.get(b, F.lit(i)))) for i in range(words))
 
 
+def most_bits(percent: int) -> int:
+    """In how many bits the sketches of a pair that shares ``percent`` may differ: the mean and five standard deviations."""
+    samples, bits, apart = BANDS * ROWS, 64 * SKETCH_WORDS, 1 - percent / 100
+    even = (1 - 2 / bits) ** (2 * samples * apart)  # every sample that differs flips two bits
+    return math.ceil(bits / 2 * (1 - even) + 5 * 2 * even * math.sqrt(samples * apart * (1 - apart)))
+
+
 def _close(a: Column, b: Column, percent: int) -> Column:
     """Whether two (size, sketch, full) can belong to sets that share ``percent`` of their union."""
     most = (100 - percent) * (a["size"] + b["size"])
-    return (_bits_apart(a["sketch"], b["sketch"], SKETCH_WORDS) <= MOST_BITS) & (
+    return (_bits_apart(a["sketch"], b["sketch"], SKETCH_WORDS) <= most_bits(percent)) & (
         (100 + percent) * _bits_apart(a["full"], b["full"], FULL_WORDS) <= most
     )
 

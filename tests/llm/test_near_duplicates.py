@@ -7,6 +7,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from quarry.llm.components import connected_components
 from quarry.llm.near_duplicates import among, near_duplicate_components, without_near_duplicates
 from quarry.llm.near_vectors import near_vector_components
@@ -87,6 +88,19 @@ def test_repeated_rows_stay_once(spark):
     assert sorted(r.doc_id for r in without_near_duplicates(docs).collect()) == [4, 9]
 
 
+def test_training_set_keeps_one_of_documents_that_share_four_fifths(spark):
+    """Made-up pairs of texts at a similarity of 0.80 to 0.85."""
+    rows = []
+    for pair in range(200):
+        words = [f"w{pair}x{i}" for i in range(100)]
+        edited = words[:90] + [f"new{i}" for i in range(9 + pair % 2)]
+        rows += [(2 * pair, " ".join(words)), (2 * pair + 1, " ".join(edited))]
+        assert 0.80 <= len(shingles(rows[-1][1]) & shingles(rows[-2][1])) / len(shingles(rows[-1][1]) | shingles(rows[-2][1])) < 0.85
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.doc_id for r in corpus_pipeline.keep_distinct(spark, docs, "").collect()} == set(range(0, 400, 2))
+    assert without_near_duplicates(docs).count() == 400
+
+
 def test_vectors(spark):
     rng = np.random.default_rng(3)
     centres = rng.standard_normal((60, 32))
