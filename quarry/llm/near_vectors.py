@@ -5,10 +5,14 @@ the concatenated signs; a vector is compared with its next ``NEIGHBOURS`` in
 that order.  Links of all passes join into components.  Equal vectors count as
 one from the start, and within each component every pair is compared in blocks
 in the end, so that groups wider than the window lose no link.
+
+The more vectors, the more of them stand between two similar ones, so the
+number of passes grows with the table.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,7 +23,9 @@ from pyspark.sql import functions as F
 from quarry.llm.components import connected_components
 from quarry.llm.staging import staged, table
 
-PASSES = 12
+LEAST_PASSES = 12
+#: Probability that no pass brings a pair at the threshold together, for vectors spread evenly.
+MISSED = 0.001
 BITS = 63
 NEIGHBOURS = 40
 BLOCK = 1024
@@ -33,9 +39,20 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def sorted_passes(vectors: DataFrame, threshold: float, seed: int = 5) -> DataFrame:
+def passes_for(count: int, threshold: float) -> int:
+    """Passes after which a pair at ``threshold`` among ``count`` vectors is missed with probability ``MISSED``.
+
+    A pass brings a pair together when it agrees in as many leading signs as
+    leave ``NEIGHBOURS`` of all vectors.
+    """
+    signs = math.log2(max(count / NEIGHBOURS, 2))
+    together = (1 - math.acos(threshold) / math.pi) ** signs
+    return max(LEAST_PASSES, math.ceil(math.log(MISSED) / math.log1p(-together))) if together < 1 else LEAST_PASSES
+
+
+def sorted_passes(vectors: DataFrame, threshold: float, passes: int, seed: int = 5) -> DataFrame:
     """Links (a, b) between vectors of ``vectors`` (vec_id, width, embedding)
-    that are neighbours in the order of at least one pass."""
+    that are neighbours in the order of at least one of ``passes`` passes."""
 
     def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         planes: dict[int, np.ndarray] = {}
@@ -45,9 +62,10 @@ def sorted_passes(vectors: DataFrame, threshold: float, seed: int = 5) -> DataFr
             for width in np.unique(widths).tolist():
                 part = batch.filter(pa.array(widths == width))
                 if width not in planes:
-                    planes[width] = np.random.default_rng([seed, width]).standard_normal((width, PASSES * BITS))
-                signs = (_matrix(part.column(2)) @ planes[width] > 0).reshape(len(part), PASSES, BITS)
-                for turn, key in enumerate((signs @ weights).T):
+                    planes[width] = np.random.default_rng([seed, width]).standard_normal((passes, width, BITS))
+                rows = _matrix(part.column(2))
+                for turn, plane in enumerate(planes[width]):
+                    key = (rows @ plane > 0) @ weights
                     columns = [pa.array(np.full(len(part), turn, np.int64)), pa.array(key), *part.columns]
                     yield pa.RecordBatch.from_arrays(columns, names=["turn", "key", "vec_id", "width", "embedding"])
 
@@ -126,7 +144,8 @@ def near_vector_components(vectors: DataFrame, threshold: float = 0.9) -> DataFr
         groups.select(F.col("first_id").alias("vec_id"), F.size("embedding").alias("width"), "embedding", "copies"),
         "distinct-vectors",
     )
-    links = sorted_passes(distinct.select("vec_id", "width", "embedding"), threshold)
+    passes = passes_for(distinct.count(), threshold)
+    links = sorted_passes(distinct.select("vec_id", "width", "embedding"), threshold, passes)
     parts = staged(connected_components(links), "vector-components").withColumnRenamed("node", "vec_id")
     linked = count_links(distinct.join(parts, "vec_id").select("component", "vec_id", "copies", "embedding"), threshold)
     known = (

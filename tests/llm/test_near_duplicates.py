@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -101,6 +103,22 @@ def test_training_set_keeps_one_of_documents_that_share_four_fifths(spark):
     assert without_near_duplicates(docs).count() == 400
 
 
+def test_planted_pairs_among_many_vectors(spark, tmp_path):
+    """Random vectors, and 500 pairs of them at a cosine of 0.90 to 0.92."""
+    rng = np.random.default_rng(8)
+    rows = rng.standard_normal((40_000, 64))
+    rows /= np.linalg.norm(rows, axis=1, keepdims=True)
+    side = rows[500:1000] - (rows[500:1000] * rows[:500]).sum(axis=1, keepdims=True) * rows[:500]
+    side /= np.linalg.norm(side, axis=1, keepdims=True)
+    cosine = rng.uniform(0.9001, 0.92, (500, 1))
+    rows[500:1000] = cosine * rows[:500] + np.sqrt(1 - cosine**2) * side
+    table = pa.table({"vec_id": np.arange(len(rows)), "embedding": list(rows.astype(np.float32))})
+    pq.write_table(table, str(tmp_path / "vectors.parquet"))
+    got = near_vector_components(spark.read.parquet(str(tmp_path / "vectors.parquet"))).where("not kept").collect()
+    found = {r.vec_id: r.component_id for r in got}
+    assert len(found) >= 497 and all(a == b + 500 for a, b in found.items())
+
+
 def test_vectors(spark):
     rng = np.random.default_rng(3)
     centres = rng.standard_normal((60, 32))
