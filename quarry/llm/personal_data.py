@@ -18,7 +18,7 @@ from itertools import accumulate
 
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.staging import staged, table
@@ -36,6 +36,13 @@ _CARD = re.compile(r"(?<![0-9])[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 #: Possessive and only from the start of a run, so that a long text without white space takes linear time.
 _ALIKE = re.compile(r"(?<![^\s@])[^\s@]++@[^\s@]++|[0-9][0-9() .-]{5,}[0-9]")
+#: Look-alikes that are dates, spans of years or decimal numbers, and the kind that stands for them in the scores.
+_YEAR = "(?:1[0-9]|20)[0-9]{2}"
+_OTHER = (
+    rf"^(?:{_YEAR}([-.])[0-9]{{1,2}}\1[0-9]{{1,2}}(?: [0-9]{{1,2}})?|[0-9]{{1,2}}([-.])[0-9]{{1,2}}\2{_YEAR}"
+    rf"|{_YEAR} ?- ?{_YEAR}|[0-9]+[.][0-9]{{1,2}})$"
+)
+OTHER = len(KINDS)
 _SPAN = "struct<start: int, kind: int, end: int>"
 
 
@@ -125,32 +132,50 @@ def find_mentions(docs: DataFrame) -> DataFrame:
     return docs.select(docs["doc_id"].cast("long"), "text").mapInArrow(scan, types)
 
 
+def _may_be(item: str, kind: str) -> Column:
+    """Whether a look-alike has the make of a kind: an @ for addresses, else enough digits and no more."""
+    digits = F.length(F.regexp_replace(item, "[^0-9]", ""))
+    address, number = F.contains(F.col(item), F.lit("@")), ~F.contains(F.col(item), F.lit("@"))
+    return (
+        F.when(F.col(kind) == 0, address)
+        .when(F.col(kind) == 1, number & F.col(item).rlike(r"^[0-9]+([.][0-9]+){3}$"))
+        .when(F.col(kind) == 2, number & digits.between(12, 19))
+        .when(F.col(kind) == 3, number & digits.between(7, 15))
+        .otherwise(number)
+    )
+
+
 def score_instances(mentions: DataFrame) -> DataFrame:
     """(item, kind) of the look-alikes in ``mentions`` that reliable patterns point to.
 
     In every round a pattern's score for a kind is the mean over the distinct
-    items it stands with, and an item's is that of its best pattern.
+    items it stands with that are well-formed or already rated, and an item's
+    is that of its best pattern.  Look-alikes not rated yet say nothing
+    about a pattern, however many there are.  Dates and the like are a kind of
+    their own, which keeps words such as "on" from pointing to phone numbers.
     """
+    kind = F.when((F.col("kind") < 0) & F.col("item").rlike(_OTHER), OTHER).otherwise(F.col("kind")).alias("kind")
     edges = staged(
-        mentions.select("kind", "item", F.explode(F.array("before", "after")).alias("pattern")).distinct(), "pattern-items"
+        mentions.select(kind, "item", F.explode(F.array("before", "after")).alias("pattern")).distinct(), "pattern-items"
     )
     open_patterns = edges.where("kind < 0").select("pattern").distinct()
     edges = edges.join(open_patterns, "pattern", "left_semi")
-    sizes = edges.groupBy("pattern").agg(F.count("*").alias("items"))
     seeds = edges.where("kind >= 0").withColumn("score", F.lit(1.0))
     loose = edges.where("kind < 0").drop("kind")
+    best = F.max(F.struct("score", -F.col("kind"))).alias("best")
     items = None
     for _ in range(ROUNDS):
         scored = seeds if items is None else seeds.unionByName(loose.join(items, "item"))
+        support = scored.groupBy("pattern", "kind").agg(F.sum("score").alias("support"), F.count("*").alias("items"))
+        sizes = support.groupBy("pattern").agg(F.sum("items").alias("rated"))
         patterns = (
-            scored.groupBy("pattern", "kind").agg(F.sum("score").alias("support"))
-            .join(sizes, "pattern")
-            .where((F.col("support") >= LEAST_SUPPORT) & (F.col("support") >= LEAST_SCORE * F.col("items")))
-            .select("pattern", "kind", (F.col("support") / F.col("items")).alias("score"))
+            support.join(sizes, "pattern")
+            .where((F.col("support") >= LEAST_SUPPORT) & (F.col("support") >= LEAST_SCORE * F.col("rated")))
+            .select("pattern", "kind", (F.col("support") / F.col("rated")).alias("score"))
         )
-        items = staged(loose.join(patterns, "pattern").groupBy("item", "kind").agg(F.max("score").alias("score")), "item-scores")
-    best = F.max(F.struct("score", -F.col("kind"))).alias("best")
-    return items.groupBy("item").agg(best).select("item", (-F.col("best")["col2"]).alias("found"))
+        rated = loose.join(patterns, "pattern").where(_may_be("item", "kind")).groupBy("item").agg(best)
+        items = staged(rated.select("item", (-F.col("best")["col2"]).alias("kind"), F.col("best.score").alias("score")), "item-scores")
+    return items.where(F.col("kind") != OTHER).select("item", F.col("kind").alias("found"))
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:

@@ -58,6 +58,19 @@ def test_contexts(spark):
     assert masked[105] == "<email> " * 20_000
 
 
+def test_contexts_with_many_unseen_items(spark):
+    """Made-up numbers: half of those after one word have no country code; another word precedes two kinds."""
+    rows = [(i, f"{i} hotline +1 (212) 555-01{i:02d} {i}") for i in range(30)]
+    rows += [(100 + i, f"{i} hotline 212 555 02{i:02d} {i}") for i in range(30)]
+    rows += [(200 + i, f"{i} contact +1 (212) 555-03{i:02d} {i}") for i in range(15)]
+    rows += [(300 + i, f"{i} contact 10.0.0.{i} {i}") for i in range(15)] + [(400, "x contact 212 555 0400 y")]
+    rows += [(500 + i, f"{i} on +1 (212) 555-05{i:02d} {i}") for i in range(15)]
+    rows += [(600 + i, f"{i} on 2024-05-{i + 10} {i}") for i in range(15)]
+    got = {r.doc_id: r.found for r in find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert all([s.kind for s in got[i]] == [3] for i in [*range(30), *range(100, 130)]) and got[400] == []
+    assert not any(got[600 + i] for i in range(15))
+
+
 def test_overlapping_spans_become_one():
     assert mask_text("call 0123456789 now", [5, 8, 15], [3, 2, 0], [12, 15, 19]) == "call <phone><email>"
     assert mask_text("", [], [], []) == ""
