@@ -133,7 +133,7 @@ def _row(batch: pa.RecordBatch, row: int) -> dict:
 
 def exchange_classes(bigrams: np.ndarray, classes: int = CLASSES) -> np.ndarray:
     """Class of every symbol: each in turn moves to where the likelihood of the bigrams is highest."""
-    entropy = lambda x: x * np.log(np.maximum(x, 1))
+    entropy = lambda x: x * np.log(np.maximum(x, 1))
     volume = bigrams.sum(axis=0) + bigrams.sum(axis=1)
     order = np.argsort(-volume, kind="stable")
     member = np.empty(len(bigrams), np.int64)

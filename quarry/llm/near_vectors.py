@@ -136,7 +136,7 @@ def near_vector_components(vectors: DataFrame, threshold: float = 0.9) -> DataFr
     link with nothing, nor do vectors of different widths.  vec_id must be
     unique and not null; other columns are ignored.
     """
-    finite = lambda x: x.isNotNull() & (F.abs(x) < float("inf")) & ~F.isnan(x)
+    finite = lambda x: x.isNotNull() & (F.abs(x) < float("inf")) & ~F.isnan(x)
     usable = F.forall("embedding", finite) & F.exists("embedding", lambda x: x != 0)
     rows = vectors.select(vectors["vec_id"].cast("long"), F.col("embedding").cast("array<float>"))
     groups = rows.where(usable).groupBy("embedding").agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))

@@ -14,8 +14,8 @@ from quarry.llm import repeated_bytes, repeated_windows, repeats
 def corpus() -> list[tuple[int, str | None]]:
     """Made-up texts: shared passages, copies, periodic runs, empty, null and odd characters."""
     rng = random.Random(4)
-    word = lambda: "".join(rng.choice("abcdeé") for _ in range(rng.randint(1, 6)))
-    text = lambda n: " ".join(word() for _ in range(n))
+    word = lambda: "".join(rng.choice("abcdeé") for _ in range(rng.randint(1, 6)))
+    text = lambda n: " ".join(word() for _ in range(n))
     passage, other = text(60), text(45)
     rows: list[str | None] = [text(rng.randint(0, 90)) for _ in range(30)]
     rows += [f"{text(rng.randint(0, 30))} {passage}\n{text(rng.randint(0, 30))}" for _ in range(12)]

@@ -69,7 +69,7 @@ def repeated_words(words):
 
 def test_quality(spark):
     rng = random.Random(5)
-    line = lambda n: " ".join(f"{rng.choice('abcdefgh')}{rng.randint(0, 9)}" for _ in range(n))
+    line = lambda n: " ".join(f"{rng.choice('abcdefgh')}{rng.randint(0, 9)}" for _ in range(n))
     notice = "Subscribe to our letter & more " + line(70)
     whole = "\n".join(line(20) for _ in range(5))
     texts = ["\n".join(line(rng.randint(0, 30)) for _ in range(rng.randint(0, 9))) for _ in range(60)]
