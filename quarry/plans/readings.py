@@ -33,7 +33,7 @@ def reading_problems(lines: DataFrame) -> DataFrame:
     Usable are eight finite numbers followed by the label 0 or 1.
     """
     fields = F.split("line", ",", -1)
-    finite = lambda f: F.coalesce(F.abs(number_or_null(f)) < float("inf"), F.lit(False))
+    finite = lambda f: F.coalesce(F.abs(number_or_null(f)) < float("inf"), F.lit(False))
     reason = (
         F.when(F.size(fields) != FEATURES + 1, "field_count")
         .when(~F.forall(fields, finite), "not_a_number")
@@ -56,7 +56,7 @@ def write_readings(lines: DataFrame, target: str) -> None:
 
 def read_readings(spark: SparkSession, target: str) -> DataFrame:
     """The points that ``write_readings`` wrote: path, line_no, label, x and features."""
-    part = lambda i: F.regexp_extract("value", _KEYED_LINE, i)
+    part = lambda i: F.regexp_extract("value", _KEYED_LINE, i)
     lines = spark.read.text(f"{target}/points").select(
         part(2).alias("path"), part(3).cast("int").alias("line_no"), part(1).alias("line")
     )
