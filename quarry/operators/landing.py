@@ -56,7 +56,7 @@ def append_new(
     Rows that share a key must be identical copies (a line listed twice, a
     redelivered record); they collapse through a hash ``distinct``.  When the
     target is partitioned, only partitions present in ``rows`` are read for
-    the anti-join, and each partition is written by a few tasks at most.
+    the anti-join, and each partition gets as many writers as its size asks for.
     """
     fresh = rows.distinct()
     existing = read_or_none(spark, target)
@@ -67,8 +67,7 @@ def append_new(
         seen = existing.select(*key)
         fresh = fresh.join(seen, _same(fresh, seen, key), "left_anti")
     if partition_by:
-        salt = F.pmod(F.xxhash64(*key), F.lit(4))
-        fresh.repartition(*partition_by, salt).write.mode("append").partitionBy(*partition_by).parquet(target)
+        fresh.hint("rebalance", *partition_by).write.mode("append").partitionBy(*partition_by).parquet(target)
     else:
         fresh.write.mode("append").parquet(target)
 

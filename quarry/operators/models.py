@@ -21,7 +21,7 @@ from quarry.session import work_dir
 
 
 @contextmanager
-def persisted(*frames: DataFrame) -> Iterator[None]:
+def persisted(*frames: DataFrame) -> Iterator[tuple[DataFrame, ...]]:
     """Keep DataFrames cached (memory, spilling to disk) for the duration of a fit.
 
     Iterative estimators and multi-pass reports read their input many times;
@@ -32,7 +32,7 @@ def persisted(*frames: DataFrame) -> Iterator[None]:
     for df in frames:
         df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        yield
+        yield frames
     finally:
         for df in frames:
             df.unpersist()
@@ -61,9 +61,9 @@ def params_table(spark: SparkSession, estimator, fit_name: str, overrides: dict
 
 def require_two_classes(df: DataFrame, label: str = "label") -> None:
     """Fail unless the label column holds exactly the values 0 and 1."""
-    found = sorted(r[0] for r in df.select(label).distinct().limit(3).collect())
-    if found != [0.0, 1.0]:
-        raise ValueError(f"binary fit needs labels 0 and 1, found {found}")
+    found = {r[0] for r in df.select(label).distinct().limit(3).collect()}
+    if found != {0.0, 1.0}:
+        raise ValueError(f"binary fit needs labels 0 and 1 on every line, found {found}")
 
 
 def _node_columns(node: Column | None = None) -> list[Column]:
@@ -96,13 +96,13 @@ def tree_nodes(spark: SparkSession, model, folder: str | None = None) -> DataFra
     ones (left when the value is in the list).
     """
     folder = folder or work_dir(spark, "tree")
-    model.write().overwrite().save(folder)
+    model.save(folder)
     return spark.read.parquet(f"{folder}/data").select(*_node_columns())
 
 
 def forest_nodes(spark: SparkSession, model, folder: str | None = None) -> DataFrame:
     """Nodes of every tree of a fitted forest, with ``tree_id`` first."""
     folder = folder or work_dir(spark, "forest")
-    model.write().overwrite().save(folder)
+    model.save(folder)
     data = spark.read.parquet(f"{folder}/data")
     return data.select(F.col("treeID").cast("int").alias("tree_id"), *_node_columns(F.col("nodeData")))

@@ -1,4 +1,4 @@
-"""Top-k rows per group without funnelling a large group into one task.
+"""Ranks, numbers and medians without funnelling a large group into one task.
 
 A window partitioned only by the group key sends every row of a group to
 one task; with few groups (three label values, say) that task holds a third
@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.session import stored, work_dir
+
 DEFAULT_SALTS = 64
 
 
@@ -39,3 +41,45 @@ def top_k_per_group(
         .where(F.col(rank_name) <= k)
         .drop("_salt", "_local")
     )
+
+
+def numbered(df: DataFrame, order: list[Column], name: str) -> DataFrame:
+    """``df`` with its rows numbered from 0 by ``order``, a total order.
+
+    Rows are sorted in ranges and written once; each range's first number is the
+    number of rows before it.  Only these counts, one for each task, are broadcast.
+    """
+    place = F.monotonically_increasing_id()
+    ranges = stored(df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_place", place), work_dir(df.sparkSession, "numbered"))
+    part, within = F.shiftright("_place", 33).alias("_part"), F.col("_place").bitwiseAND((1 << 33) - 1)
+    sizes = ranges.groupBy(part).agg(F.count("*").alias("_rows"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select("_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_start"))
+    joined = ranges.withColumn("_part", part).join(F.broadcast(starts), "_part")
+    return joined.select(*df.columns, (F.col("_start") + within).alias(name))
+
+
+def group_medians(df: DataFrame, group: str, value: str, width: int = 1 << 20) -> DataFrame:
+    """The exact median of a whole-number column for each group, as ``group, median``.
+
+    Values are counted in steps of ``width``, then one by one in the step or two
+    that hold the middle, so a window sees counts, never a group's rows.
+    """
+    values = df.where(F.col(value).isNotNull()).select(F.col(group).alias("_g"), F.col(value).alias("_v"))
+    step = F.floor(F.col("_v") / width)
+    steps = values.groupBy("_g", step.alias("_s")).agg(F.count("*").alias("_n"))
+    low, high = F.floor((F.col("_total") - 1) / 2), F.floor(F.col("_total") / 2)
+
+    def middle(counts: DataFrame, keys: list[str], by: str, start: Column) -> DataFrame:
+        """Counted values around the middle ranks ``low`` and ``high``, numbered from 0."""
+        before = Window.partitionBy(*keys).orderBy(by)
+        ranked = counts.withColumn("_before", start + F.sum("_n").over(before) - F.col("_n"))
+        return ranked.where((F.col("_before") <= high) & (F.col("_before") + F.col("_n") > low))
+
+    totals = steps.withColumn("_total", F.sum("_n").over(Window.partitionBy("_g")))
+    held = middle(totals, ["_g"], "_s", F.lit(0)).select(F.col("_g").alias("_h"), F.col("_s").alias("_t"), "_total", "_before")
+    inside = values.join(held, F.col("_g").eqNullSafe(F.col("_h")) & (step == F.col("_t")))
+    counts = inside.groupBy("_g", "_t", "_v", "_total", F.col("_before").alias("_from")).agg(F.count("*").alias("_n"))
+    found = middle(counts, ["_g", "_t"], "_v", F.col("_from"))
+    exact = F.col("_v").cast("decimal(38,1)")
+    return found.groupBy(F.col("_g").alias(group)).agg(((F.min(exact) + F.max(exact)) / 2).cast("double").alias("median"))

@@ -38,7 +38,8 @@ def weighted_slot_summary(df: DataFrame, features: str = "features", weight: str
     weighted_mean, weighted_variance``.
 
     Weighted variance is ``sum(w (x - m)^2) / (W - sum(w^2) / W)``; a single
-    row (or a single weighted row) has variance 0.  The weighted mean is
+    row (or a single weighted row) has variance 0.  Every weight that is not null
+    counts, negative ones too.  The weighted mean is
     found first and broadcast back by slot (one row per slot) so the second
     pass sums exact deviations.
     """
@@ -48,12 +49,12 @@ def weighted_slot_summary(df: DataFrame, features: str = "features", weight: str
         F.avg("x").alias("mean"),
         F.when(F.count(F.lit(1)) == 1, F.lit(0.0)).otherwise(F.var_samp("x")).alias("variance"),
     )
-    w = long.where(F.col(weight).isNotNull() & (F.col(weight) >= 0))
+    w = long.where(F.col(weight).isNotNull())
     first = w.groupBy("slot").agg(
         F.sum(weight).alias("weight_sum"),
         F.try_divide(F.sum(F.col(weight) * F.col("x")), F.sum(weight)).alias("weighted_mean"),
         F.sum(F.col(weight) * F.col(weight)).alias("w2"),
-        F.count_if(F.col(weight) > 0).alias("weighted_rows"),
+        F.count_if(F.col(weight) != 0).alias("weighted_rows"),
     )
     second = (
         w.join(F.broadcast(first.select("slot", "weighted_mean")), "slot")

@@ -18,6 +18,7 @@ from quarry.operators.metrics import metrics_by_label as label_metrics
 from quarry.operators.metrics import weighted_metrics
 from quarry.operators.models import class_one_probability, params_table, persisted
 from quarry.operators.sampling import keyed_split_part, stratified_sample
+from quarry.session import work_dir
 from quarry.sources.records import clean_observations, observation_problems, usable_features
 from quarry.sources.tables import read_table
 
@@ -68,10 +69,10 @@ def validate_observations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_validated(spark: SparkSession, folder: str, output: str) -> None:
-    """Write clean observations and the problem report as two tables."""
+    """Write clean observations and the problem report as two new tables."""
     obs = _observations(spark, folder)
-    clean_observations(obs).write.mode("overwrite").parquet(f"{output}/clean")
-    observation_problems(obs).write.mode("overwrite").parquet(f"{output}/quarantine")
+    clean_observations(obs).write.parquet(f"{output}/clean")
+    observation_problems(obs).write.parquet(f"{output}/quarantine")
 
 
 def keyed_train_test_split(spark: SparkSession, folder: str, seed: int = SEED) -> DataFrame:
@@ -192,16 +193,19 @@ def approx_amount_quantiles(spark: SparkSession, folder: str, accuracy: int = 10
     ).select(F.element_at(F.array(*[F.lit(p) for p in probs]), F.col("i") + 1).alias("q"), "amount")
 
 
-def mixed_record_count_values(spark: SparkSession, folder: str) -> DataFrame:
+def mixed_record_count_values(spark: SparkSession, folder: str, rejects: str | None = None) -> DataFrame:
     """Each mixed record's textual count as a strict 32-bit integer.
 
-    ``status`` is missing, valid or rejected; ``write_rejected_counts`` keeps the last.
+    ``status`` is missing, valid or rejected; rejected texts are also written to
+    the new table ``rejects``.
     """
     value = int32_or_null(F.col("count_text"))
     status = F.when(F.col("count_text").isNull(), "missing").when(value.isNotNull(), "valid").otherwise("rejected")
-    return read_table(spark, folder, "mixed_records").select(
+    values = read_table(spark, folder, "mixed_records").select(
         "record_id", "count_text", value.alias("count_value"), status.alias("status")
     )
+    write_rejected_counts(values, rejects or work_dir(spark, "rejected_counts"))
+    return values
 
 
 def write_rejected_counts(values: DataFrame, target: str) -> None:
@@ -233,10 +237,10 @@ WEIGHTED_FEATURE_SUMMARY_SQL = USABLE_CTE + """
          CASE WHEN count(*) = 1 THEN 0.0 ELSE var_samp(x) END AS variance
   FROM slots GROUP BY slot
 ),
-w AS (SELECT * FROM slots WHERE weight IS NOT NULL AND weight >= 0),
+w AS (SELECT * FROM slots WHERE weight IS NOT NULL),
 first_pass AS (
   SELECT slot, sum(weight) AS weight_sum, sum(weight * x) / sum(weight) AS weighted_mean,
-         sum(weight * weight) AS w2, count_if(weight > 0) AS weighted_rows
+         sum(weight * weight) AS w2, count_if(weight <> 0) AS weighted_rows
   FROM w GROUP BY slot
 ),
 second_pass AS (

@@ -117,11 +117,10 @@ def person_typed_increment(spark: SparkSession, folder: str) -> DataFrame:
 def person_csv_age_average(spark: SparkSession, folder: str) -> DataFrame:
     """Average age of the ';' person files through the named SQL aggregate.
 
-    The files are read with Spark's CSV parser (separator ';', header on
-    line 1); a decimal age is truncated toward zero.
+    Quotes do not protect a separator; a decimal age is truncated toward zero.
     """
     lines = landed_lines(spark, folder, TABLE, prefix="people/", suffix=".csv")
-    rows = P.read_delimited(lines, ";").select("path", "line_no", P.csv_age(F.col("age_text")).alias("age"))
+    rows = P.csv_people(lines).select("path", "line_no", P.csv_age(F.col("age_text")).alias("age"))
     rows.createOrReplaceTempView("person_csv")
     register_average(spark)
     return spark.sql(average_sql("person_csv", "age", ["path", "line_no"], "average_age"))

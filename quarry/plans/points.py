@@ -17,7 +17,7 @@ from pyspark.ml.classification import (
     NaiveBayes,
     RandomForestClassifier,
 )
-from pyspark.ml.clustering import LDA, BisectingKMeans, GaussianMixture, KMeans
+from pyspark.ml.clustering import LDA, BisectingKMeans, GaussianMixture, KMeans, LDAModel
 from pyspark.ml.feature import IndexToString, StringIndexer, VectorIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression, RandomForestRegressor
@@ -25,15 +25,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import clusters as C
+from quarry.operators.landing import append_new
 from quarry.operators.metrics import accuracy, metrics_by_label, regression_metrics, weighted_metrics
 from quarry.operators.models import forest_nodes, loss_history, persisted, require_two_classes, tree_nodes
 from quarry.operators.sampling import keyed_split
 from quarry.plans.specimens import binary_logistic_report
-from quarry.session import work_dir
-from quarry.sources.libsvm import densify, largest_index_width, load_points, parse_points, valid_points
-from quarry.sources.tables import landed_lines
+from quarry.session import stored, work_dir
+from quarry.sources.libsvm import largest_index_width, load_points, parse_points, sparse_points, valid_points
+from quarry.sources.tables import LINE_KEY, landed_lines
 
 TABLE = "point_lines"
+POINTS_PER_TASK = 50_000
 SPLIT_SEED = 1234
 
 
@@ -42,18 +44,23 @@ def _points(spark: SparkSession, folder: str, dataset: str, width: int | None =
 
 
 @contextmanager
-def point_set(spark: SparkSession, folder: str, dataset: str, width: int | None = None) -> Iterator[tuple]:
-    """Parse one point data set once and keep it cached while a job uses it.
+def vectors(parsed: DataFrame) -> Iterator[tuple[DataFrame, int]]:
+    """``(points, width)`` of parsed lines, built once and cached while a job uses them.
 
-    Width discovery, label checks, fitting and evaluation all read the
-    cached parse instead of re-reading and re-parsing the lines.  Yields
-    ``(points, width)``; DataFrames derived from ``points`` stay valid after
-    the block (they recompute from the source).
+    Width discovery, label checks, fitting and evaluation read the cache instead
+    of the lines.  DataFrames derived from the points stay valid after the block
+    (they recompute from the source).
     """
-    parsed = valid_points(spark, folder, dataset)
     with persisted(parsed):
-        w = width if width is not None else largest_index_width(parsed)
-        yield densify(parsed, w), w
+        width = largest_index_width(parsed)
+        points = sparse_points(parsed, width)
+        with persisted(points):
+            yield points, width
+
+
+def point_set(spark: SparkSession, folder: str, dataset: str, unlabelled: bool = False):
+    """The ``vectors`` of one point data set."""
+    return vectors(valid_points(spark, folder, dataset, unlabelled))
 
 
 # --- Ingestion and profile ----------------------------------------------------------
@@ -64,13 +71,33 @@ def parsed_point_lines(spark: SparkSession, folder: str) -> DataFrame:
     return parse_points(landed_lines(spark, folder, TABLE, prefix="points/"))
 
 
-def ingest_libsvm_points(spark: SparkSession, folder: str) -> DataFrame:
+def valid_point_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Valid LIBSVM lines of all point folders as label, 0-based indices and values."""
     return parsed_point_lines(spark, folder).where(F.col("reason").isNull()).select(
         "path", "line_no", "dataset", "label", "indices", "values"
     )
 
 
+def land_points(lines: DataFrame, target: str) -> None:
+    """Land point lines as one table per data set under ``target/points``, invalid ones
+    with the rule they broke in ``target/quarantine``.  Landing them again changes nothing."""
+    parsed = parse_points(lines)
+    with persisted(parsed):
+        valid = parsed.where("reason is null").select("path", "line_no", "dataset", "label", "indices", "values")
+        append_new(lines.sparkSession, valid, f"{target}/points", ["path", "line_no"], ["dataset"])
+        broken = parsed.where("reason is not null").select("path", "line_no", "dataset", "line", "reason")
+        append_new(lines.sparkSession, broken, f"{target}/quarantine", ["path", "line_no"])
+
+
+def ingest_libsvm_points(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Land the LIBSVM lines of all point folders and return the valid ones."""
+    target = target or work_dir(spark, "points")
+    land_points(landed_lines(spark, folder, TABLE, prefix="points/"), target)
+    columns = "path string, line_no int, dataset string, label double, indices array<int>, values array<double>"
+    landed = spark.read.schema(columns).parquet(f"{target}/points")
+    return landed.select("path", "line_no", "dataset", "label", "indices", "values")
+
+
 def point_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Invalid point lines with the rule they broke."""
     return parsed_point_lines(spark, folder).where(F.col("reason").isNotNull()).select(
@@ -80,17 +107,11 @@ def point_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 def dataset_widths(spark: SparkSession, folder: str) -> DataFrame:
     """Feature width per data set: the largest 1-based index found."""
-    return ingest_libsvm_points(spark, folder).groupBy("dataset").agg(
+    return valid_point_lines(spark, folder).groupBy("dataset").agg(
         (F.max(F.array_max("indices")) + 1).cast("int").alias("width")
     )
 
 
-def write_point_sets(spark: SparkSession, folder: str, output: str) -> None:
-    """Write valid points as one Parquet table per data set and the quarantine."""
-    ingest_libsvm_points(spark, folder).write.mode("overwrite").partitionBy("dataset").parquet(f"{output}/points")
-    point_quarantine(spark, folder).write.mode("overwrite").parquet(f"{output}/quarantine")
-
-
 def libsvm_dataset_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Per data set: lines, distinct labels, width, mean items, explicit zeros,
     label range."""
@@ -112,7 +133,7 @@ def libsvm_dataset_profile(spark: SparkSession, folder: str) -> DataFrame:
 def point_binary_logistic(spark: SparkSession, folder: str) -> DataFrame:
     """Elastic-net logistic model on the binary points: coefficients, training
     AUC and F1-best threshold."""
-    with point_set(spark, folder, "binary") as (pts, _):
+    with point_set(spark, folder, "binary", unlabelled=True) as (pts, _):
         rows = pts.select("label", "features")
         require_two_classes(rows)
         return binary_logistic_report(spark, rows).summary.select(
@@ -170,9 +191,9 @@ def _indexed_tree_fit(spark: SparkSession, folder: str, classifier, weights) ->
         train, test = keyed_split(pts, weights, SPLIT_SEED, "path", "line_no")
         restore = IndexToString(inputCol="prediction", outputCol="predicted_text", labels=label_idx.labels)
         model = Pipeline(stages=[label_idx, feature_idx, classifier, restore]).fit(train)
-        pred = model.transform(test).select(
+        pred = stored(model.transform(test).select(
             "path", "line_no", "label", F.col("predicted_text").cast("double").alias("predicted_label")
-        )
+        ), work_dir(spark, "predictions"))
         err = accuracy(pred, "label", "predicted_label").first()["error"]
     return TreeReport(pred, err, model.stages[2])
 
@@ -220,7 +241,7 @@ def perceptron_report(spark: SparkSession, folder: str) -> tuple[DataFrame, floa
     mlp = MultilayerPerceptronClassifier(layers=[width, 5, 4, 3], blockSize=128, seed=SPLIT_SEED, maxIter=100)
     with persisted(pts):
         model = mlp.fit(train)
-        pred = model.transform(test).select("path", "line_no", "label", "prediction")
+        pred = stored(model.transform(test).select("path", "line_no", "label", "prediction"), work_dir(spark, "predictions"))
         acc = accuracy(pred).first()["accuracy"]
     return pred, acc
 
@@ -242,7 +263,7 @@ def naive_bayes_report(spark: SparkSession, folder: str) -> NaiveBayesReport:
     with point_set(spark, folder, "binary") as (pts, _):
         train, test = keyed_split(pts, [0.6, 0.4], SPLIT_SEED, "path", "line_no")
         model = NaiveBayes(smoothing=1.0, modelType="multinomial").fit(train)
-        pred = model.transform(test).select("path", "line_no", "label", "prediction")
+        pred = stored(model.transform(test).select("path", "line_no", "label", "prediction"), work_dir(spark, "predictions"))
         acc = accuracy(pred).first()["accuracy"]
     return NaiveBayesReport(pred, acc, model.pi.toArray().tolist(), model.theta.toArray().tolist())
 
@@ -350,7 +371,7 @@ def random_forest_regression_report(spark: SparkSession, folder: str) -> ForestR
                                    impurity="variance", seed=SPLIT_SEED)
     with persisted(pts):
         model = Pipeline(stages=[indexer, forest]).fit(train)
-        pred = model.transform(test).select("path", "line_no", "label", "prediction")
+        pred = stored(model.transform(test).select("path", "line_no", "label", "prediction"), work_dir(spark, "predictions"))
         rmse = regression_metrics(pred).first()["rmse"]
     return ForestRegressionReport(pred, rmse, model.stages[1])
 
@@ -465,21 +486,26 @@ class MixtureReport:
     log_likelihood: float
 
 
-def gaussian_mixture_report(spark: SparkSession, folder: str, seed: int = 1) -> MixtureReport:
-    pts = _cluster_points(spark, folder)
-    with persisted(pts):
-        model = GaussianMixture(k=2, seed=seed, maxIter=100, tol=0.01, featuresCol="features").fit(pts)
-    comps = []
-    for i, (w, g) in enumerate(zip(model.weights, model.gaussians)):
-        comps.append((i, float(w), [float(v) for v in g.mean.toArray()],
-                      [float(v) for v in g.cov.toArray().reshape(-1)]))
-    order = {old: new for new, (old, *_rest) in enumerate(sorted(comps, key=lambda c: tuple(c[2])))}
-    rows = sorted((order[c[0]], c[1], c[2], c[3]) for c in comps)
+def gaussian_mixture_report(spark: SparkSession, folder: str, seeds: tuple[int, ...] = (1, 2, 3)) -> MixtureReport:
+    """The likeliest of the mixtures found from several starts.
+
+    MLlib draws its start partition by partition.  The points are therefore dealt
+    by their keys into as many partitions as their number asks for, and sorted:
+    the same points and seeds then give the same mixture on any cluster.
+    """
+    with persisted(_cluster_points(spark, folder)) as (pts,):
+        dealt = pts.repartition(pts.count() // POINTS_PER_TASK + 1, *LINE_KEY).sortWithinPartitions(*LINE_KEY)
+        with persisted(dealt):
+            fits = [GaussianMixture(k=2, seed=s, maxIter=100, tol=0.01, featuresCol="features").fit(dealt) for s in seeds]
+            model = max(fits, key=lambda fit: fit.summary.logLikelihood)
+            raw = stored(model.transform(dealt).select(*LINE_KEY, vector_to_array("probability").alias("raw")), work_dir(spark, "mixture"))
+    means = [[float(v) for v in g.mean.toArray()] for g in model.gaussians]
+    order = sorted(range(len(means)), key=means.__getitem__)
+    rows = [(new, float(model.weights[old]), means[old], [float(v) for v in model.gaussians[old].cov.toArray().reshape(-1)])
+            for new, old in enumerate(order)]
     components = spark.createDataFrame(rows, "component int, weight double, mean array<double>, covariance array<double>")
-    probs = model.transform(pts).select("path", "line_no", vector_to_array("probability").alias("raw"))
-    perm = [old for old, _ in sorted(order.items(), key=lambda kv: kv[1])]
-    probs = probs.select("path", "line_no", F.array(*[F.get(F.col("raw"), o) for o in perm]).alias("probabilities"))
-    return MixtureReport(components, probs, float(model.summary.logLikelihood))
+    probabilities = raw.select(*LINE_KEY, F.array(*[F.get("raw", F.lit(old)) for old in order]).alias("probabilities"))
+    return MixtureReport(components, probabilities, float(model.summary.logLikelihood))
 
 
 def gaussian_mixture_clusters(spark: SparkSession, folder: str) -> DataFrame:
@@ -526,45 +552,42 @@ def within_cluster_cost(spark: SparkSession, folder: str) -> DataFrame:
 # --- Topics ---------------------------------------------------------------------------
 
 
-@dataclass
-class TopicReport:
-    model: object
-    docs: DataFrame
-    topics: DataFrame
-    documents: DataFrame
-
-    def bounds(self) -> tuple[float, float]:
-        """Corpus log-likelihood lower bound and log-perplexity upper bound."""
-        with persisted(self.docs):
-            return float(self.model.logLikelihood(self.docs)), float(self.model.logPerplexity(self.docs))
-
-
-def lda_report(spark: SparkSession, folder: str, seed: int = 1) -> TopicReport:
-    """Fit 10 topics (maxIter 10) to the term-count documents."""
-    with point_set(spark, folder, "term_counts") as (pts, _):
-        docs = pts.select("path", "line_no", "features")
-        model = LDA(k=10, maxIter=10, seed=seed, featuresCol="features").fit(docs)
-    topics = model.describeTopics(3).select(
+@contextmanager
+def topic_model(spark: SparkSession, folder: str, seed: int = 1) -> Iterator[tuple[LDAModel, DataFrame]]:
+    """A model of 10 topics (maxIter 10) of the term-count documents, and these,
+    cached for whatever else is asked of them."""
+    with point_set(spark, folder, "term_counts") as (docs, _):
+        yield LDA(k=10, maxIter=10, seed=seed, featuresCol="features").fit(docs), docs
+
+
+def lda_topic_report(spark: SparkSession, folder: str) -> DataFrame:
+    """10 topics over the term-count documents; the 3 heaviest terms of each."""
+    with topic_model(spark, folder) as (model, _):
+        topics = model.describeTopics(3)
+    heaviest = topics.select("topic", F.posexplode(F.arrays_zip("termIndices", "termWeights")).alias("pos", "t"))
+    return heaviest.select(
         F.col("topic").cast("int").alias("topic"),
-        F.posexplode(F.arrays_zip("termIndices", "termWeights")).alias("pos", "t"),
-    ).select(
-        "topic",
         (F.col("pos") + 1).cast("int").alias("rank"),
         F.col("t.termIndices").cast("int").alias("term_index"),
         F.col("t.termWeights").alias("weight"),
     )
-    documents = model.transform(docs).select("path", "line_no", vector_to_array("topicDistribution").alias("topics"))
-    return TopicReport(model, docs, topics, documents)
 
 
-def lda_topic_report(spark: SparkSession, folder: str) -> DataFrame:
-    """10 topics over the term-count documents; the 3 heaviest terms of each."""
-    return lda_report(spark, folder).topics
+def lda_document_topics(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Each term-count document's mixture over the 10 fitted topics, as a stored table."""
+    output = output or work_dir(spark, "document_topics")
+    with topic_model(spark, folder) as (model, docs):
+        mixtures = model.transform(docs).select("path", "line_no", vector_to_array("topicDistribution").alias("topics"))
+        mixtures.write.parquet(output)
+    return spark.read.parquet(output)
 
 
-def lda_document_topics(spark: SparkSession, folder: str) -> DataFrame:
-    """Each term-count document's mixture over the 10 fitted topics."""
-    return lda_report(spark, folder).documents
+def lda_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """Lower bound on the corpus log-likelihood and upper bound on log-perplexity
+    of the 10-topic model of the term-count documents."""
+    with topic_model(spark, folder) as (model, docs):
+        bounds = float(model.logLikelihood(docs)), float(model.logPerplexity(docs))
+    return spark.createDataFrame([bounds], "log_likelihood double, log_perplexity double")
 
 
 # --- Reference SQL (DuckDB) ------------------------------------------------------------
@@ -663,9 +686,3 @@ SELECT sum(d) AS cost, count(*)::BIGINT AS rows FROM (
   FROM grouped p, centres c GROUP BY p.path, p.line_no
 )
 """
-
-
-def lda_likelihood(spark: SparkSession, folder: str) -> DataFrame:
-    """Lower bound on the corpus log-likelihood and upper bound on log-perplexity
-    of the 10-topic model of the term-count documents."""
-    return spark.createDataFrame([lda_report(spark, folder).bounds()], "log_likelihood double, log_perplexity double")

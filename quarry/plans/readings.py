@@ -16,7 +16,7 @@ from quarry.functions.numbers import number_or_null
 from quarry.operators import curves
 from quarry.operators.models import class_one_probability, persisted
 from quarry.operators.sampling import keyed_split, keyed_uniform
-from quarry.session import work_dir
+from quarry.session import stored, work_dir
 from quarry.sources.libsvm import densify, parse_points
 from quarry.sources.measurements import libsvm_text
 from quarry.sources.tables import landed_lines
@@ -65,12 +65,25 @@ def read_readings(spark: SparkSession, target: str) -> DataFrame:
 
 @dataclass
 class ReadingScreening:
-    """Held-out predictions, the mean area per penalty pair, and one row with
-    the chosen penalties, the cut-off, and the test area, precision and recall."""
+    """Held-out predictions, the mean area per penalty pair, the chosen penalties and the cut-off."""
 
     predictions: DataFrame
     penalties: DataFrame
-    summary: DataFrame
+    reg_param: float
+    elastic_net: float
+    cut_off: float
+
+    def summary(self) -> DataFrame:
+        """One row: the chosen penalties, the cut-off, and the test area, precision and recall."""
+        right = F.sum(F.col("label") * F.col("prediction"))
+        rates = self.predictions.agg(
+            F.try_divide(right, F.sum("prediction")).alias("precision"), F.try_divide(right, F.sum("label")).alias("recall")
+        )
+        return curves.area_under_roc(self.predictions, "probability").select(
+            F.lit(self.reg_param).alias("reg_param"), F.lit(self.elastic_net).alias("elastic_net"),
+            F.lit(self.cut_off).alias("cut_off"), F.col("auc").alias("test_area"),
+            rates.select("precision").scalar().alias("precision"), rates.select("recall").scalar().alias("recall"),
+        )
 
 
 def screen_readings(spark: SparkSession, folder: str, target: str | None = None) -> ReadingScreening:
@@ -83,30 +96,23 @@ def screen_readings(spark: SparkSession, folder: str, target: str | None = None)
     lr = LogisticRegression(maxIter=10)
     grid = ParamGridBuilder().addGrid(lr.regParam, [0.01, 0.1, 0.3]).addGrid(lr.elasticNetParam, [0.0, 0.8]).build()
     search = CrossValidator(
-        estimator=lr, estimatorParamMaps=grid, evaluator=BinaryClassificationEvaluator(), numFolds=FOLDS, foldCol="fold"
+        estimator=lr, estimatorParamMaps=grid, evaluator=BinaryClassificationEvaluator(), numFolds=FOLDS, foldCol="fold",
+        parallelism=len(grid),
     )
     with persisted(train):
         fitted = search.fit(train)
-        scored = fitted.bestModel.transform(train).select("label", class_one_probability().alias("score"))
-        cut_off = curves.best_threshold(curves.f1_by_threshold(scored)).first()["threshold"]
+        best = fitted.bestModel
+        scored = best.transform(train).select("label", class_one_probability().alias("score"))
+        with persisted(scored):
+            cut_off = curves.best_threshold(curves.f1_by_threshold(scored)).first()["threshold"]
     areas = [(p[lr.regParam], p[lr.elasticNetParam], float(a)) for p, a in zip(grid, fitted.avgMetrics)]
     probability = class_one_probability()
-    predictions = fitted.bestModel.transform(test).select(
+    predictions = stored(best.transform(test).select(
         "path", "line_no", "label", probability.alias("probability"),
         (probability >= cut_off).cast("double").alias("prediction"),
-    )
-    right = F.sum(F.col("label") * F.col("prediction"))
-    rates = predictions.agg(
-        F.try_divide(right, F.sum("prediction")).alias("precision"), F.try_divide(right, F.sum("label")).alias("recall")
-    )
-    best = fitted.bestModel
-    summary = curves.area_under_roc(predictions, "probability").select(
-        F.lit(best.getRegParam()).alias("reg_param"), F.lit(best.getElasticNetParam()).alias("elastic_net"),
-        F.lit(cut_off).alias("cut_off"), F.col("auc").alias("test_area"),
-        rates.select("precision").scalar().alias("precision"), rates.select("recall").scalar().alias("recall"),
-    )
-    columns = "reg_param double, elastic_net double, mean_area double"
-    return ReadingScreening(predictions, spark.createDataFrame(areas, columns), summary)
+    ), f"{target}/predictions")
+    penalties = spark.createDataFrame(areas, "reg_param double, elastic_net double, mean_area double")
+    return ReadingScreening(predictions, penalties, best.getRegParam(), best.getElasticNetParam(), cut_off)
 
 
 def rare_reading_screening(spark: SparkSession, folder: str) -> DataFrame:

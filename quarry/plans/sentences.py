@@ -169,6 +169,7 @@ def sentence_count_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 SENTENCES_PER_TRAINER = 20_000
+VOCABULARY_LIMIT = 2_000_000
 
 
 @dataclass
@@ -177,14 +178,23 @@ class WordVectors:
     words: DataFrame
 
 
-def word2vec(spark: SparkSession, folder: str, seed: int = SEED, partitions: int | None = None) -> WordVectors:
+def word2vec(
+    spark: SparkSession, folder: str, seed: int = SEED, partitions: int | None = None, vocabulary: int = VOCABULARY_LIMIT
+) -> WordVectors:
     """3-dimensional word vectors; each sentence gets the mean of its words' vectors.
 
+    MLlib holds every distinct word on the driver and in each task, about half a
+    kilobyte apiece.  The job fails before training if there are more than
+    ``vocabulary`` (within 2%), a gigabyte's worth by default.
+
     ``partitions`` sets the training parallelism; by default one partition
     trains on ``SENTENCES_PER_TRAINER`` sentences.
     """
     df = sentences(spark, folder, ("sentence_id", "text")).select("sentence_id", words(F.col("text")).alias("words"))
     with persisted(df):
+        distinct = df.select(F.explode("words").alias("word")).agg(F.approx_count_distinct("word", 0.02)).first()[0]
+        if distinct > vocabulary:
+            raise ValueError(f"about {distinct} distinct words; the vectors of at most {vocabulary} fit in memory")
         partitions = partitions or df.count() // SENTENCES_PER_TRAINER + 1
         model = Word2Vec(vectorSize=3, minCount=0, seed=seed, numPartitions=partitions, inputCol="words",
                          outputCol="v").fit(df)
@@ -246,7 +256,7 @@ def train_sentence_classifier(spark: SparkSession, folder: str, model_path: str
         acc = accuracy(held).first()["accuracy"]
         majority = test.agg(F.avg("label").alias("p")).first()["p"] or 0.0
         model_path = model_path or work_dir(spark, "sentence_classifier")
-        text_classifier().fit(labelled).write().overwrite().save(model_path)
+        text_classifier().fit(labelled).save(model_path)
     return ClassifierRun(model_path, acc, max(majority, 1 - majority))
 
 

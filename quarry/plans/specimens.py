@@ -6,61 +6,116 @@ import math
 
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression
 from pyspark.ml.feature import IndexToString, StringIndexer
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import curves
+from quarry.operators.landing import append_new
 from quarry.operators.models import class_one_probability, loss_history, persisted
+from quarry.operators.ranking import numbered
+from quarry.operators.sampling import keyed_split
+from quarry.session import stored, work_dir
 from quarry.sources import measurements as M
 from quarry.sources.tables import landed_lines
 
 TABLE = "measurement_lines"
+SPLIT_SEED = 1234
 
 
 def _specimen_lines(spark: SparkSession, folder: str) -> DataFrame:
     return landed_lines(spark, folder, TABLE, prefix="specimens/")
 
 
-def load_specimen_table(spark: SparkSession, folder: str) -> DataFrame:
+def specimen_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Valid specimen lines as four features, the class name and a 0/1 label."""
     return M.specimens(_specimen_lines(spark, folder)).select(
         "path", "line_no", "features", "class_name", "label"
     )
 
 
+def land_specimens(lines: DataFrame, target: str) -> None:
+    """Land specimen lines in ``target/specimens``, and those that are not valid with a
+    reason in ``target/quarantine``.  Landing the same lines again changes nothing."""
+    spark = lines.sparkSession
+    append_new(spark, M.specimens(lines), f"{target}/specimens", ["path", "line_no"])
+    append_new(spark, M.specimen_quarantine(lines), f"{target}/quarantine", ["path", "line_no"])
+
+
+def load_specimen_table(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Land the specimen files and return the valid specimens."""
+    target = target or work_dir(spark, "specimens")
+    land_specimens(_specimen_lines(spark, folder), target)
+    return spark.read.parquet(f"{target}/specimens").select("path", "line_no", "features", "class_name", "label")
+
+
 def specimen_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Invalid non-empty specimen lines with a reason."""
     return M.specimen_quarantine(_specimen_lines(spark, folder))
 
 
-def label_indexer(spark: SparkSession, folder: str):
-    """Fit the frequency-ordered label indexer on the valid specimens."""
-    rows = load_specimen_table(spark, folder)
-    model = StringIndexer(
-        inputCol="class_name", outputCol="label_index", stringOrderType="frequencyDesc"
-    ).fit(rows)
-    return rows, model
-
-
 def label_frequency_index(spark: SparkSession, folder: str) -> DataFrame:
     """Class names numbered by falling frequency (ties by name), with counts.
 
-    The indexer is applied to the per-class count table, so only one row per
-    class is transformed.
+    The numbers come from the sorted counts, so names never gather on the
+    driver, however many there are.
     """
-    rows, model = label_indexer(spark, folder)
-    counts = rows.groupBy("class_name").agg(F.count(F.lit(1)).alias("records"))
-    return model.transform(counts).select("class_name", "records", "label_index")
+    counts = specimen_rows(spark, folder).groupBy("class_name").agg(F.count(F.lit(1)).alias("records"))
+    index = numbered(counts, [F.desc("records"), F.asc("class_name")], "label_index")
+    return index.withColumn("label_index", F.col("label_index").cast("double"))
 
 
 def label_names(spark: SparkSession, folder: str) -> DataFrame:
     """The inverse mapping: label index back to class name."""
-    _, model = label_indexer(spark, folder)
-    idx = spark.range(len(model.labels)).select(F.col("id").cast("double").alias("label_index"))
-    return IndexToString(inputCol="label_index", outputCol="class_name", labels=model.labels).transform(idx)
+    return label_frequency_index(spark, folder).select("label_index", "class_name")
+
+
+@dataclass
+class Completion:
+    """Specimens with a class name each, and how well names are predicted: accuracy on
+    held-out named specimens beside the share of the most frequent class."""
+
+    specimens: DataFrame
+    accuracy: float | None
+    majority_share: float | None
+
+
+def complete_classes(spark: SparkSession, folder: str, target: str | None = None) -> Completion:
+    """Clean the class names of the specimens and name those without one from their measurements.
+
+    Lines that are neither empty nor usable go to ``target/quarantine``.  The model's
+    quality is measured on a keyed 30% of the named specimens; the names filled in
+    come from a tree fitted on all of them, and are null if none is named.
+    """
+    target = target or work_dir(spark, "named_specimens")
+    rows = M.cleaned_specimens(_specimen_lines(spark, folder))
+    with persisted(rows):
+        rows.where("features is null").select("path", "line_no", "line").write.parquet(f"{target}/quarantine")
+        usable = rows.where("features is not null").withColumn("vector", array_to_vector("features"))
+        named = usable.where("class_name is not null")
+        accuracy = majority = None
+        filled = usable.where("class_name is null").select("path", "line_no", "class_name", F.lit(True).alias("filled"))
+        if not named.isEmpty():
+            index = StringIndexer(inputCol="class_name", outputCol="label").fit(named)
+            tree = DecisionTreeClassifier(featuresCol="vector", maxDepth=8, seed=SPLIT_SEED)
+            train, test = (index.transform(part) for part in keyed_split(named, [0.7, 0.3], SPLIT_SEED, "path", "line_no"))
+            if not train.isEmpty() and not test.isEmpty():
+                right = tree.fit(train).transform(test).groupBy("label").agg(
+                    F.count("*").alias("rows"), F.count_if(F.col("label") == F.col("prediction")).alias("right"))
+                accuracy, majority = right.agg(F.sum("right") / F.sum("rows"), F.max("rows") / F.sum("rows")).first()
+            names = IndexToString(inputCol="prediction", outputCol="predicted", labels=index.labels)
+            guessed = names.transform(tree.fit(index.transform(named)).transform(usable.where("class_name is null")))
+            filled = guessed.select("path", "line_no", F.col("predicted").alias("class_name"), F.lit(True).alias("filled"))
+        known = named.select("path", "line_no", "class_name", F.lit(False).alias("filled"))
+        specimens = stored(known.unionByName(filled), f"{target}/specimens")
+    return Completion(specimens, accuracy, majority)
+
+
+def specimen_class_completion(spark: SparkSession, folder: str) -> DataFrame:
+    """Every usable specimen with its cleaned or predicted class name."""
+    return complete_classes(spark, folder).specimens
 
 
 def specimen_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -104,7 +159,7 @@ def specimen_class_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Per class name and measure: rows, mean, sample stddev, min, max."""
     from quarry.operators.stats import group_slot_profile
 
-    prof = group_slot_profile(load_specimen_table(spark, folder), "class_name")
+    prof = group_slot_profile(specimen_rows(spark, folder), "class_name")
     return prof.select("class_name", F.col("slot").alias("measure"), "rows", "mean", "stddev", "min", "max")
 
 
@@ -115,8 +170,8 @@ def measurement_csv_to_libsvm(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_libsvm_lines(lines: DataFrame, output: str) -> None:
-    """Write LIBSVM lines as text files into ``output``, one record per line."""
-    lines.select("libsvm_line").write.mode("overwrite").text(output)
+    """Write LIBSVM lines as text files into the new folder ``output``, one record per line."""
+    lines.select("libsvm_line").write.text(output)
 
 
 @dataclass
@@ -176,7 +231,7 @@ def binary_logistic_report(
 
 
 def _specimen_training(spark: SparkSession, folder: str) -> DataFrame:
-    return load_specimen_table(spark, folder).select("label", array_to_vector("features").alias("features"))
+    return specimen_rows(spark, folder).select("label", array_to_vector("features").alias("features"))
 
 
 def specimen_binary_logistic(spark: SparkSession, folder: str) -> DataFrame:

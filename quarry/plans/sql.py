@@ -8,7 +8,7 @@ gathered here by name.
 
 from __future__ import annotations
 
-from quarry.plans import files, numbers, observations, persons, points, sentences, specimens
+from quarry.plans import delimited, files, numbers, observations, pay, persons, points, sentences, specimens
 
 ORACLES: dict[str, str] = {
     "number_line_totals": numbers.NUMBER_LINE_TOTALS_SQL,
@@ -38,6 +38,9 @@ ORACLES: dict[str, str] = {
     "f1_by_threshold": specimens.F1_BY_THRESHOLD_SQL,
     "area_under_roc": specimens.AREA_UNDER_ROC_SQL,
     "best_f1_threshold": specimens.BEST_F1_THRESHOLD_SQL,
+    "employee_salary_history": pay.EMPLOYEE_SALARY_HISTORY_SQL,
+    "pay_by_job": pay.PAY_BY_JOB_SQL,
+    "delimited_file_schemas": delimited.DELIMITED_FILE_SCHEMAS_SQL,
     "landed_file_inventory": files.LANDED_FILE_INVENTORY_SQL,
     "ingest_libsvm_points": points.INGEST_LIBSVM_POINTS_SQL,
     "libsvm_dataset_profile": points.LIBSVM_DATASET_PROFILE_SQL,

@@ -36,7 +36,7 @@ def streaming_number_totals(spark: SparkSession, folder: str, target: str | None
     """Final running totals of the number-line stream."""
     target = target or work_dir(spark, "number_stream")
     S.stream_number_totals(spark, target=target, **_landing(spark, folder, "number_lines"))
-    return spark.read.parquet(f"{target}/totals").select("lines", "total", "rejected")
+    return S.number_totals(spark, target)
 
 
 def streaming_word_counts(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:

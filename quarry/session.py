@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -29,6 +29,12 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/quarry/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, path: str) -> DataFrame:
+    """``df`` written to a new Parquet table and read back, so that later readers do not compute it again."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def list_folder(spark: SparkSession, path: str) -> list[str]:
     """Names in a folder of any file system Spark can reach; none for a file or a missing path."""
     place = spark._jvm.org.apache.hadoop.fs.Path(path)

@@ -2,14 +2,16 @@
 
 Lines are parsed with JVM expressions into a label, 0-based ``indices`` and
 aligned ``values``; validation flags each rule so invalid lines can be
-quarantined with a reason.  Model inputs are dense feature vectors built
-with ``array_to_vector``; every point set is narrow (a few hundred slots at
-most), and the width comes from one aggregate.
+quarantined with a reason.  Models read sparse vectors, which hold a line's own
+items however wide its data set is; jobs that need every slot of a narrow set
+get dense arrays.  The width comes from one aggregate.
 """
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -95,10 +97,28 @@ def dense_features(indices: Column, values: Column, width: int) -> Column:
     return dense_from_pairs(kept_pairs(indices, values, width), width)
 
 
-def valid_points(spark: SparkSession, folder: str, dataset: str) -> DataFrame:
-    """Valid parsed lines of one point data set: ``path, line_no, label, indices, values``."""
+@F.arrow_udf(VectorUDT())
+def _as_vector(parts: pa.Array) -> pa.Array:
+    """The stored form of a vector, taken as it is; SQL has no cast to MLlib's type."""
+    return parts
+
+
+def sparse_vector(indices: Column, values: Column, width: int) -> Column:
+    """An MLlib sparse vector of ``width`` slots from ascending 0-based indices and their values."""
+    return _as_vector(F.struct(
+        F.lit(0).cast("tinyint").alias("type"), F.lit(width).alias("size"), indices.alias("indices"), values.alias("values")
+    ))
+
+
+def valid_points(spark: SparkSession, folder: str, dataset: str, unlabelled: bool = False) -> DataFrame:
+    """Valid parsed lines of one point data set: ``path, line_no, label, indices, values``.
+
+    With ``unlabelled``, lines whose label is no number stay as rows of nulls, for
+    jobs that must not go on without them.
+    """
     lines = landed_lines(spark, folder, "point_lines", prefix=f"points/{dataset}/")
-    return parse_points(lines).where(F.col("reason").isNull()).select("path", "line_no", "label", "indices", "values")
+    kept = F.col("reason").isNull() | (F.lit(unlabelled) & (F.col("reason") == "bad_label"))
+    return parse_points(lines).where(kept).select("path", "line_no", "label", "indices", "values")
 
 
 def largest_index_width(parsed: DataFrame) -> int:
@@ -107,18 +127,25 @@ def largest_index_width(parsed: DataFrame) -> int:
     return 0 if largest is None else int(largest) + 1
 
 
-def densify(parsed: DataFrame, width: int) -> DataFrame:
-    """Parsed points with a dense ``x`` array and ``features`` vector of ``width`` slots.
+def _within(width: int) -> Column:
+    """The indices of a line; one past ``width`` fails the job instead of losing the item."""
+    message = F.concat(F.lit(f"more than {width} features: "), "path", F.lit(" line "), F.col("line_no").cast("string"))
+    return F.when(
+        F.coalesce(F.array_max("indices"), F.lit(-1)) >= width, F.raise_error(message).cast("array<int>")
+    ).otherwise(F.col("indices"))
 
-    A line with an item past ``width`` fails the job instead of losing the item.
-    """
+
+def sparse_points(parsed: DataFrame, width: int) -> DataFrame:
+    """Parsed points with a sparse ``features`` vector of ``width`` slots: a line with
+    three items holds three, explicit zeros included."""
     w = max(width, 1)
-    checked = F.when(
-        F.coalesce(F.array_max("indices"), F.lit(-1)) >= w,
-        F.raise_error(F.concat(F.lit(f"more than {w} features: "), "path", F.lit(" line "), F.col("line_no").cast("string")))
-        .cast("array<int>"),
-    ).otherwise(F.col("indices"))
-    pairs = parsed.select("path", "line_no", "label", kept_pairs(checked, F.col("values"), w).alias("_kv"))
+    return parsed.select("path", "line_no", "label", sparse_vector(_within(w), F.col("values"), w).alias("features"))
+
+
+def densify(parsed: DataFrame, width: int) -> DataFrame:
+    """Parsed points of a narrow set with a dense ``x`` array and ``features`` vector of ``width`` slots."""
+    w = max(width, 1)
+    pairs = parsed.select("path", "line_no", "label", kept_pairs(_within(w), F.col("values"), w).alias("_kv"))
     return pairs.select("path", "line_no", "label", dense_from_pairs(F.col("_kv"), w).alias("x")).withColumn(
         "features", array_to_vector("x")
     )

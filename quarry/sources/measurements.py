@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.numbers import DECIMAL_PATTERN
+from quarry.functions.text import strip_whitespace
 
 SPECIMEN_FIELDS = 5
 POSITIVE_CLASS = "Velora-minor"
@@ -57,6 +58,23 @@ def specimen_quarantine(lines: DataFrame) -> DataFrame:
     )
 
 
+def cleaned_specimens(lines: DataFrame) -> DataFrame:
+    """Non-empty specimen lines with ``features`` and a cleaned ``class_name``.
+
+    Four decimal numbers are enough: the name is lower-cased and trimmed, and null
+    where it is empty or missing.  ``features`` is null for other lines.
+    """
+    fields = F.split(F.col("line"), ",", -1)
+    numbers = F.slice(fields, 1, SPECIMEN_FIELDS - 1)
+    usable = F.size(fields).isin(SPECIMEN_FIELDS - 1, SPECIMEN_FIELDS) & F.forall(numbers, lambda f: f.rlike(DECIMAL_PATTERN))
+    name = F.lower(strip_whitespace(F.get(fields, SPECIMEN_FIELDS - 1)))
+    return lines.where("line != ''").select(
+        "path", "line_no", "line",
+        F.when(usable, F.transform(numbers, lambda f: f.cast("double"))).alias("features"),
+        F.when(usable & (name != ""), name).alias("class_name"),
+    )
+
+
 def score_and_label(specimen_rows: DataFrame) -> DataFrame:
     """The rule-based score used by curve reports: ``1 / (1 + third number)``."""
     return specimen_rows.select(

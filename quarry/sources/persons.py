@@ -72,24 +72,6 @@ def csv_people(lines: DataFrame) -> DataFrame:
     )
 
 
-def read_delimited(lines: DataFrame, separator: str = ";") -> DataFrame:
-    """Read landed ``name;age;job`` lines with Spark's CSV parser.
-
-    The header is line 1 of each file; values are trimmed and quotes are
-    honoured by the parser.  Columns are kept as text.
-    """
-    options = {
-        "sep": separator,
-        "ignoreLeadingWhiteSpace": "true",
-        "ignoreTrailingWhiteSpace": "true",
-        "quote": '"',
-    }
-    parsed = F.from_csv(F.col("line"), "name STRING, age STRING, job STRING", options)
-    return lines.where((F.col("line_no") != 1) & (F.col("line") != "")).select(
-        *lines.columns, parsed.alias("r")
-    ).select(*lines.columns, "r.name", F.col("r.age").alias("age_text"), "r.job")
-
-
 def text_people(lines: DataFrame) -> DataFrame:
     """Parse ``name,age`` lines: Java-style split, trailing empty fields dropped."""
     f = literal_split(F.col("line"), ",")
@@ -119,45 +101,35 @@ def conformed_people(lines: DataFrame) -> DataFrame:
     into accepted rows following ``PERSON_SCHEMA`` and quarantined lines.
     Empty lines go to neither.
     """
-    ext = path_extension(F.col("path"))
-    base = lines.where(F.col("line") != "").withColumn("format", ext)
-
-    js = json_people(base.where(F.col("format") == "json"))
-    js = js.select(
-        "path", "line_no", "line", "arrived_at", "format", "name", "job",
-        F.col("age32").alias("age"),
-        F.when(~F.col("is_object"), "not_json_object")
-        .when(F.col("name").isNull() | (F.col("name") == ""), "missing_name")
-        .when(
-            F.col("age_kind").isNotNull() & (F.col("age_kind") != "VOID") & F.col("age32").isNull(),
-            "bad_age",
-        )
-        .alias("reason"),
-    )
+    base = lines.where(F.col("line") != "").withColumn("format", path_extension(F.col("path")))
 
-    cs = csv_people(base.where(F.col("format") == "csv"))
-    cs = cs.select(
-        "path", "line_no", "line", "arrived_at", "format", "name", "job",
-        integer_text_age(F.col("age_text")).alias("age"),
-        _text_reason(F.col("name"), F.col("age_text")).alias("reason"),
-    )
+    def only(form: str) -> Column:
+        """The line where it has the format, so that every parser sees its own lines alone."""
+        return F.when(F.col("format") == form, F.col("line"))
 
-    tx = text_people(base.where(F.col("format") == "txt"))
-    tx = tx.select(
-        "path", "line_no", "line", "arrived_at", "format",
-        strip_whitespace(F.col("name")).alias("name"),
-        F.lit(None).cast("string").alias("job"),
-        integer_text_age(F.nullif(F.col("age_text"), F.lit(""))).alias("age"),
-        _text_reason(strip_whitespace(F.col("name")), F.nullif(F.col("age_text"), F.lit(""))).alias("reason"),
+    parsed = base.where(~((F.col("format") == "csv") & (F.col("line_no") == 1))).select(
+        "*", J.parse(only("json")).alias("_doc"), csv_fields(only("csv")).alias("_csv"), literal_split(only("txt"), ",").alias("_txt")
     )
-
-    other = base.where(~F.col("format").isin("json", "csv", "txt")).select(
-        "path", "line_no", "line", "arrived_at", "format",
-        F.lit(None).cast("string").alias("name"), F.lit(None).cast("string").alias("job"),
-        F.lit(None).cast("int").alias("age"), F.lit("unknown_format").alias("reason"),
+    doc, csv, txt = F.col("_doc"), F.col("_csv"), F.col("_txt")
+    age, kind = J.integer_field(doc, "age", bits=32), J.kind(doc, "age")
+    read = parsed.select(
+        *base.columns,
+        F.coalesce(J.string_field(doc, "name"), F.get(csv, 0), strip_whitespace(F.get(txt, 0))).alias("name"),
+        F.coalesce(J.string_field(doc, "job"), F.nullif(F.get(csv, 2), F.lit(""))).alias("job"),
+        F.nullif(F.coalesce(F.get(csv, 1), strip_whitespace(F.get(txt, 1))), F.lit("")).alias("_age_text"),
+        age.alias("_age"), (kind != "VOID").alias("_has_age"), J.is_object(doc).alias("_object"),
     )
-
-    return js.unionByName(cs).unionByName(tx).unionByName(other)
+    json_reason = (
+        F.when(~F.col("_object"), "not_json_object")
+        .when(F.col("name").isNull() | (F.col("name") == ""), "missing_name")
+        .when(F.col("_has_age") & F.col("_age").isNull(), "bad_age")
+    )
+    reason = (
+        F.when(F.col("format") == "json", json_reason)
+        .when(F.col("format").isin("csv", "txt"), _text_reason(F.col("name"), F.col("_age_text")))
+        .otherwise("unknown_format")
+    )
+    return read.select(*base.columns, "name", "job", F.coalesce("_age", integer_text_age(F.col("_age_text"))).alias("age"), reason.alias("reason"))
 
 
 def split_conformed(everything: DataFrame) -> tuple[DataFrame, DataFrame]:

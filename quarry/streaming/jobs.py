@@ -127,8 +127,8 @@ def stream_number_totals(
 ) -> StreamingQuery:
     """Keep ``lines, total, rejected`` over all distinct number lines seen so far.
 
-    The running aggregate lives in the checkpointed state store; after each
-    batch the current totals replace the one-row table at ``target/totals``.
+    The running aggregate lives in the checkpointed state store; each batch adds
+    its totals to the table ``target/totals``, of which ``number_totals`` reads the newest.
     """
     lines = read_landing(spark, landing, LINE_SCHEMA, pattern, files_per_batch).dropDuplicates(["path", "line_no"])
     totals = N.line_totals(lines).groupBy().agg(
@@ -138,12 +138,17 @@ def stream_number_totals(
     )
 
     def publish(batch: DataFrame, epoch: int) -> None:
-        batch.withColumn("epoch", F.lit(epoch)).coalesce(1).write.mode("overwrite").parquet(f"{target}/totals")
+        batch.withColumn("epoch", F.lit(epoch)).coalesce(1).write.mode("append").parquet(f"{target}/totals")
 
     writer = totals.writeStream.outputMode("update").foreachBatch(publish)
     return _start_stateful(spark, writer, f"{target}/_checkpoint", trigger_once)
 
 
+def number_totals(spark: SparkSession, target: str) -> DataFrame:
+    """The newest row that ``stream_number_totals`` wrote."""
+    return spark.read.parquet(f"{target}/totals").orderBy(F.desc("epoch")).limit(1).select("lines", "total", "rejected")
+
+
 # --- Sentence feed -----------------------------------------------------------------------
 
 

@@ -167,14 +167,14 @@ def test_gaussian_mixture_properties(spark, mid_folder):
 
 
 def test_lda_outputs(spark, mid_folder):
-    report = points.lda_report(spark, mid_folder)
-    topics = report.topics.toPandas()
+    topics = points.lda_topic_report(spark, mid_folder).toPandas()
     assert len(topics) == 30 and topics["weight"].between(0, 1).all()
     for _, g in topics.groupby("topic"):
         assert list(g.sort_values("rank")["weight"]) == sorted(g["weight"], reverse=True)
-    docs = report.documents.toPandas()
+    docs = points.lda_document_topics(spark, mid_folder).toPandas()
     assert np.allclose(docs["topics"].map(sum), 1.0, atol=1e-6)
-    assert report.bounds()[1] > 0
+    bounds = points.lda_likelihood(spark, mid_folder).first()
+    assert bounds.log_likelihood < 0 < bounds.log_perplexity
 
 
 def test_specimen_logistic_and_history(spark, mid_folder):
@@ -212,7 +212,7 @@ def test_refit_comparison_scores_are_linear_in_the_features(spark, mid_folder):
 
 def test_reading_screening_finds_the_rare_class(spark, mid_folder, tmp_path):
     run = readings.screen_readings(spark, mid_folder, str(tmp_path / "out"))
-    found, summary = run.predictions.toPandas(), run.summary.first()
+    found, summary = run.predictions.toPandas(), run.summary().first()
     assert run.penalties.count() == 6 and summary.test_area > 0.9
     assert ((found["probability"] >= summary.cut_off) == (found["prediction"] == 1.0)).all()
     lines = readings.landed_lines(spark, mid_folder, "measurement_lines", prefix="readings/").where("line != ''")

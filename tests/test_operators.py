@@ -169,7 +169,7 @@ def test_weighted_summary_matches_numpy(spark):
     rnd = np.random.default_rng(11)
     x = rnd.normal(size=(50, 2))
     w = rnd.uniform(0.1, 2.0, 50)
-    w[3] = 0.0
+    w[3], w[4] = 0.0, -0.3
     df = spark.createDataFrame([([float(a) for a in r], float(b)) for r, b in zip(x, w)], "features array<double>, weight double")
     got = {r["slot"]: r for r in weighted_slot_summary(df).collect()}
     for slot in (0, 1):

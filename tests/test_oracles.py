@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import pytest
 
-from quarry.plans import files, numbers, observations, persons, points, sentences, specimens, streams
+from quarry.plans import delimited, files, numbers, observations, pay, persons, points, sentences, specimens, streams
 from quarry.plans.sql import ORACLES
 
 from .conftest import assert_same_rows, duckdb_for
 
 JOBS = {}
-for module in (files, numbers, observations, persons, points, sentences, specimens, streams):
+for module in (delimited, files, numbers, observations, pay, persons, points, sentences, specimens, streams):
     for name in ORACLES:
         fn = getattr(module, name, None)
         if fn is not None and getattr(fn, "__module__", "") == module.__name__:

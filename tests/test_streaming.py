@@ -53,7 +53,7 @@ def test_number_totals_stream_survives_restart(spark, small_folder, scratch):
     assert q.lastProgress is not None
     # A second run on the same checkpoint (a restart) must not count anything twice.
     S.stream_number_totals(spark, landing, target, files_per_batch=1)
-    got = spark.read.parquet(f"{target}/totals").select("lines", "total", "rejected").first()
+    got = S.number_totals(spark, target).first()
     expected = numbers.number_grand_total(spark, small_folder).first()
     assert tuple(got) == tuple(expected)
 
