@@ -24,16 +24,21 @@ SYMBOLS = r"[#*$%&|<>]"
 LEAST_OWN = 0.05
 
 
+def _host() -> Column:
+    return F.coalesce(F.col("source"), F.lit(""))
+
+
 def _line_hash(tokens: Column) -> Column:
-    return F.xxhash64(F.lower(F.array_join(tokens, " ")))
+    """Hash of a normalised line of a host; other hosts' lines never meet it."""
+    return F.xxhash64(_host(), F.lower(F.array_join(tokens, " ")))
 
 
 def _line_ends(tokens: Column) -> Column:
-    """Hashes of up to three words at a line's begin and end, and of the three
+    """Hashes, per host, of up to three words at a line's begin and end, and of the three
     next to these if the line has twelve.  They never overlap, so an edit of
     one word leaves all but one of them; a single word has none."""
     size = F.least(F.lit(3), F.floor(F.size(tokens) / 2).cast("int"))
-    part = lambda place, start, n: F.xxhash64(F.lit(place), F.lower(F.array_join(F.slice(tokens, start, n), " ")))
+    part = lambda place, start, n: F.xxhash64(_host(), F.lit(place), F.lower(F.array_join(F.slice(tokens, start, n), " ")))
     outer = F.array(part(0, F.lit(1), size), part(1, -size, size))
     inner = F.array(part(2, 4, 3), part(3, -6, 3))
     return (
@@ -77,8 +82,8 @@ def _covered(positions: Column, size: int) -> Column:
 def document_profiles(docs: DataFrame) -> DataFrame:
     """Per document: its counts, and each line's hash, number of words and ends.
 
-    Columns: doc_id, host (null source: the empty name), n_words, word_chars,
-    n_symbols, n_dup_lines, n_repeat_words and lines.  A null text has no words and no lines.
+    Columns: doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words
+    and lines, hashed with their host (null source: the empty name).  A null text has no words and no lines.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     lines = F.filter(
@@ -112,10 +117,9 @@ def document_profiles(docs: DataFrame) -> DataFrame:
 
     return docs.select(
         "doc_id",
-        F.coalesce(F.col("source"), F.lit("")).alias("host"),
         F.regexp_count(text, F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
         let(lines, measured).alias("m"),
-    ).select("doc_id", "host", "n_symbols", "m.*")
+    ).select("doc_id", "n_symbols", "m.*")
 
 
 def _middle(name: str) -> Column:
@@ -124,40 +128,37 @@ def _middle(name: str) -> Column:
 
 
 def common_lines(profiles: DataFrame, min_documents: int = 10) -> DataFrame:
-    """(host, line) of the lines that at least ``min_documents`` unrelated documents of a host hold.
+    """Hashes of the lines that at least ``min_documents`` unrelated documents of a host hold.
 
     Counts combine before each shuffle, so that a line found in a third of all
-    documents is no burden.
+    documents is no burden.  What is small is written first: Spark then sees its
+    size and broadcasts it only if it is.
     """
-    distinct = profiles.select("host", F.array_sort(F.array_distinct("lines")).alias("lines")).where(F.size("lines") > 0)
+    distinct = profiles.select(F.array_sort(F.array_distinct("lines")).alias("lines")).where(F.size("lines") > 0)
     distinct = distinct.withColumn("page", F.xxhash64(F.transform("lines", lambda x: x["line"])))
-    pages = staged(distinct.groupBy("host", "page").agg(F.first("lines").alias("lines")), "distinct-pages")
-    held = pages.select("host", "page", F.inline("lines"))
-    often = staged(
-        held.groupBy("host", "line").agg(F.count("*").alias("pages"), F.first("ends").alias("ends"))
-        .where(F.col("pages") >= min_documents),
-        "frequent-lines",
-    )
-    known_ends = often.select("host", F.explode("ends").alias("end")).distinct()
-    new = held.join(often, ["host", "line"], "left_anti").select(
-        "host", "page", "line", (F.col("n") / F.size("ends")).alias("n"), F.explode("ends").alias("end")
-    )
-    edited = new.join(known_ends, ["host", "end"], "left_semi").select("host", "page", "line").distinct()
-    own = staged(new.join(edited, ["host", "page", "line"], "left_anti"), "own-lines")
-    met = own.groupBy("host", "end").agg(F.count("*").alias("met"))
-    told = own.join(met, ["host", "end"]).groupBy("host", "page").agg(F.sum("n").alias("own_words"), _middle("met").alias("alike"))
+    pages = staged(distinct.groupBy("page").agg(F.first("lines").alias("lines")), "distinct-pages")
+    held = pages.select("page", F.inline("lines"))
+    often = staged(held.groupBy("line").agg(F.count("*").alias("pages")).where(F.col("pages") >= min_documents), "frequent-lines")
+    known_ends = staged(held.join(often, "line").select(F.explode("ends").alias("end")).distinct(), "frequent-ends")
+    new = held.join(often, "line", "left_anti").where(F.size("ends") > 0)
+    edited = new.select("page", "line", F.explode("ends").alias("end")).join(known_ends, "end", "left_semi")
+    edited = staged(edited.select("page", "line").distinct(), "edited-lines")
+    # Lines stay whole until their ends are counted: an exploded line takes four times the room.
+    own = staged(new.join(edited, ["page", "line"], "left_anti").select("page", "n", "ends"), "own-lines")
+    ends = own.select("page", (F.col("n") / F.size("ends")).alias("n"), F.explode("ends").alias("end"))
+    met = ends.groupBy("end").agg(F.count("*").alias("met")).where("met > 1")
+    told = ends.join(met, "end", "left").withColumn("met", F.coalesce("met", F.lit(1)))
+    told = told.groupBy("page").agg(F.sum("n").alias("own_words"), _middle("met").alias("alike"))
     # A document without own lines goes by its frequent ones.
-    bare = held.join(often.select("host", "line", "pages"), ["host", "line"]).groupBy("host", "page").agg(
-        _middle("pages").alias("pages")
-    )
+    bare = held.join(often, "line").groupBy("page").agg(_middle("pages").alias("pages"))
     n_words = F.aggregate("lines", F.lit(0).cast("long"), lambda total, x: total + x["n"])
-    weighed = (
-        pages.join(bare, ["host", "page"]).join(told, ["host", "page"], "left")
-        .withColumn("weight", 1 / F.when(F.col("own_words") >= LEAST_OWN * n_words, F.col("alike")).otherwise(F.col("pages")))
-        .select("host", "weight", F.explode(F.transform("lines", lambda x: x["line"])).alias("line"))
+    hashes = pages.select("page", n_words.alias("n_words"), F.transform("lines", lambda x: x["line"]).alias("lines"))
+    own_enough = F.col("own_words") >= LEAST_OWN * F.col("n_words")
+    weighed = hashes.join(bare, "page").join(told, "page", "left").select(
+        (1 / F.when(own_enough, F.col("alike")).otherwise(F.col("pages"))).alias("weight"), F.explode("lines").alias("line")
     )
-    counted = weighed.groupBy("host", "line").agg(F.sum("weight").alias("unrelated"))
-    return counted.where(F.col("unrelated") > min_documents - 1e-6).select("host", "line")
+    counted = weighed.groupBy("line").agg(F.sum("weight").alias("unrelated"))
+    return staged(counted.where(F.col("unrelated") > min_documents - 1e-6).select("line"), "common-lines")
 
 
 def judge_documents(
@@ -176,9 +177,9 @@ def judge_documents(
     of a ``doc_id`` must be equal; they count once.
     """
     profiles = staged(document_profiles(docs.select("doc_id", "source", "text")), "line-profiles")
-    lines = profiles.select("doc_id", "host", F.inline("lines")).drop("ends")
+    lines = profiles.select("doc_id", F.inline("lines")).drop("ends")
     common = (
-        lines.join(common_lines(profiles, min_documents), ["host", "line"])
+        lines.join(common_lines(profiles, min_documents), "line")
         .groupBy("doc_id")
         .agg(F.sum("n").alias("n_common_words"), F.collect_set("line").alias("common_lines"))
     )
@@ -186,7 +187,7 @@ def judge_documents(
         100 * F.col("n_repeat_words") > max_repeated_percent * F.col("n_words")
     )
     return (
-        profiles.dropDuplicates(["doc_id"]).drop("lines", "host")
+        profiles.drop("lines").dropDuplicates(["doc_id"])
         .join(common, "doc_id", "left")
         .withColumn("n_common_words", F.coalesce("n_common_words", F.lit(0)))
         .withColumn("base_failed", base_failed)

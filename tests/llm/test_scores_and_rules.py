@@ -112,7 +112,7 @@ def test_lines_that_occur_together(spark, common, own):
             rows.append((f"copies{edits}", " ".join(copy)))
     docs = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, source string, text string")
     found = line_quality.common_lines(line_quality.document_profiles(docs)).collect()
-    hashes = spark.createDataFrame(sorted(want), "host string, text string").select("host", F.xxhash64("text").alias("line"))
+    hashes = spark.createDataFrame(sorted(want), "host string, text string").select(F.xxhash64("host", "text").alias("line"))
     assert {tuple(r) for r in found} == {tuple(r) for r in hashes.collect()}
 
 
