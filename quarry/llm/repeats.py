@@ -5,8 +5,9 @@ minimiser, the smallest hash among the short grams inside it.  Equal windows
 have equal minimisers, so a run of windows with one minimiser is compared with
 the others of that minimiser only.  Runs that equal an earlier one as a whole,
 as those inside copied passages do, are settled by their hash.  Just the first
-of each kind, where different runs share a minimiser, are packed and compared
-window by window; the rest of the corpus is never shipped.
+of each kind are packed and compared window by window, and only where different
+runs share more than the minimiser: two equal windows also have half of their
+other units in common on one side of it.  The rest of the corpus is never shipped.
 
 A minimiser with more than ``CROWDED`` different runs would bring an unbounded
 group of texts to one task.  Its windows are compared as single hashes
@@ -27,10 +28,9 @@ from quarry.llm.staging import staged
 
 CROWDED = 2000
 _PLACE = np.uint64((1 << 24) - 1)
-_RUN = pa.schema([("key", pa.int64()), ("body", pa.int64()), ("doc_id", pa.int64()), ("start", pa.int32()), ("n", pa.int32()), ("anchor", pa.int32())])
-_PACKED = pa.schema([*(f for f in _RUN if f.name != "body"), ("packed", pa.binary())])
+_RUN = pa.schema([("key", pa.int64()), ("body", pa.int64()), ("doc_id", pa.int64()), ("start", pa.int32()), ("n", pa.int32()), ("anchor", pa.int32()), ("left", pa.int32()), ("right", pa.int32())])
+_PACKED = pa.schema([*(f for f in _RUN if f.name not in ("body", "left", "right")), ("packed", pa.binary())])
 _SPAN = pa.schema([("doc_id", pa.int64()), ("start", pa.int32()), ("end", pa.int32())])
-_HASHED = pa.schema([("hash", pa.int64()), ("doc_id", pa.int64()), ("start", pa.int32())])
 
 
 def spark_type(schema: pa.Schema) -> str:
@@ -74,6 +74,24 @@ def _runs(hashes: np.ndarray, first: np.ndarray, length: int, gram: int) -> tupl
     return text[begin], begin, count, anchor, grams[begin + anchor].view(np.int64)
 
 
+def _sides(
+    sums: Sums, begin: np.ndarray, count: np.ndarray, anchor: np.ndarray, alone: np.ndarray, length: int, gram: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the minimiser with what stands before it, and with what follows it.
+
+    A window has half of its other units on one side of the minimiser at least, so
+    two equal windows share one of these.  A run whose windows all lie on the other
+    side gets a hash of its own, ``alone``.  32 bits do: equal hashes of different
+    texts only bring a run along that need not be compared.
+    """
+    half = (length - gram) // 2
+    at = begin + anchor
+    left, right = anchor >= half, anchor - count + 1 < half
+    before, after = np.where(left, at - half, at), np.where(right, at + length - half + 1, at)
+    found = (np.where(left, sums.spans(before, at + gram).view(np.int64), alone), np.where(right, sums.spans(at, after).view(np.int64), alone))
+    return found[0].astype(np.int32), found[1].astype(np.int32)
+
+
 def _again(text: np.ndarray, body: np.ndarray) -> np.ndarray:
     """Which runs equal an earlier run of the same text."""
     order = np.lexsort([body, text])
@@ -101,8 +119,10 @@ def runs(docs: DataFrame, length: int, gram: int, words: bool) -> DataFrame:
                 again, text, begin, anchor = again[part], text[part], begin[part], anchor[part]
                 count = np.add.reduceat(count, part) if len(part) else count
                 doc = ids[row + text]
-                key = np.where(again, mix((doc * 1_000_003 + begin).view(np.uint64)).view(np.int64), key[part])
-                columns = [key, body[part], doc, begin - first[text], np.where(again, -count, count), anchor]
+                alone = mix((doc * 1_000_003 + begin).view(np.uint64)).view(np.int64)
+                left, right = _sides(Sums(hashes), begin, count, anchor, alone, length, gram)
+                key = np.where(again, alone, key[part])
+                columns = [key, body[part], doc, begin - first[text], np.where(again, -count, count), anchor, left, right]
                 yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, _RUN)], schema=_RUN)
 
     return docs.mapInArrow(scan, spark_type(_RUN))
@@ -115,8 +135,8 @@ def _sliced(batches: Iterator[pa.RecordBatch], words: bool) -> Iterator[tuple]:
         for i, (doc, row) in enumerate(zip(batch.column(0).to_pylist(), text_slices(batch.column(1), 0))):
             _, _, data, offsets = row
             found = lists.slice(i, 1).flatten()
-            key, start, count, anchor = (found.field(k).to_numpy(zero_copy_only=False) for k in range(4))
-            yield doc, data, units(data, offsets, words), key, start, count, anchor
+            columns = (found.field(k).to_numpy(zero_copy_only=False) for k in range(5))
+            yield doc, data, units(data, offsets, words), *columns
 
 
 def repeated_spans(
@@ -133,30 +153,30 @@ def repeated_spans(
     """
     docs = docs.where("doc_id is not null")
     alike = Window.partitionBy("key", "body").orderBy("doc_id", "start")
-    kinds = F.count_if(F.col("turn") == 1).over(Window.partitionBy("key"))
+    shared = [F.count_if(~F.col("whole")).over(Window.partitionBy("key", side)) > 1 for side in ("left", "right")]
+    kinds = F.count_if(~F.col("whole")).over(Window.partitionBy("key"))
     found = staged(
         runs(docs, length, gram, words).repartition("key")
-        .withColumn("turn", F.rank().over(alike)).withColumn("kinds", kinds)
-        .where("turn > 1 or kinds > 1 or n < 0")
-        .select("key", "doc_id", "start", "n", "anchor", F.expr("turn > 1 or n < 0").alias("whole"), (F.col("kinds") > CROWDED).alias("crowded")),
+        .withColumn("whole", (F.rank().over(alike) > 1) | (F.col("n") < 0))
+        .withColumn("near", shared[0] | shared[1]).where("whole or near")
+        .select("key", "doc_id", "start", "n", "anchor", "whole", (kinds > CROWDED).alias("crowded")),
         "repeated-runs",
     )
     whole = found.where("whole").select("doc_id", "start", (F.col("start") + F.abs("n") + (length - 1)).alias("end"))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for doc, data, (_, _, begin, end), key, start, count, anchor in _sliced(batches, words):
-            body = data.tobytes()
-            packed = [body[begin[s] : end[s + n + length - 2]] for s, n in zip(start, count)]
-            columns = [key, np.full(len(key), doc), start, count, anchor, packed]
+        """The runs of joined documents as text, or window by window as hashes (``key``) if crowded."""
+        for doc, data, (hashes, _, begin, end), key, start, count, anchor, crowded in _sliced(batches, words):
+            body, few = data.tobytes(), ~crowded
+            packed = [body[begin[s] : end[s + n + length - 2]] for s, n in zip(start[few], count[few])]
+            places = np.concatenate([np.arange(s, s + n) for s, n in zip(start[crowded], count[crowded])] or [start[:0]])
+            single = Sums(hashes).spans(places, places + length).view(np.int64)
+            none = np.zeros(len(places), np.int32)
+            pairs = [(key[few], single), (start[few], places), (count[few], none), (anchor[few], none)]
+            keys, starts, counts, anchors = map(np.concatenate, pairs)
+            columns = [keys, np.full(len(keys), doc), starts, counts, anchors, packed + [None] * len(places)]
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, _PACKED)], schema=_PACKED)
 
-    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for doc, _, (hashes, _, _, _), _, start, count, _ in _sliced(batches, words):
-            places = np.concatenate([np.arange(s, s + n) for s, n in zip(start, count)])
-            values = Sums(hashes).spans(places, places + length).view(np.int64)
-            columns = [values, np.full(len(places), doc), places]
-            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, _HASHED)], schema=_HASHED)
-
     def spans(tables: Iterator[pa.Table]) -> Iterator[pa.RecordBatch]:
         for held in tables:
             place = np.stack([held[c].to_numpy() for c in ("key", "doc_id", "start")])
@@ -166,21 +186,15 @@ def repeated_spans(
             columns = [doc, start + first, start + last + length - 1]
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, _SPAN)], schema=_SPAN)
 
-    def texts(crowded: bool) -> DataFrame:
-        wanted = found.where(~F.col("whole") & (F.col("crowded") == crowded)).groupBy("doc_id")
-        listed = wanted.agg(F.collect_list(F.struct("key", "start", "n", "anchor")).alias("runs"))
-        return docs.join(listed, "doc_id").select("doc_id", "text", "runs")
-
-    packed = texts(False).mapInArrow(pack, spark_type(_PACKED))
-    cold = packed.repartition("key").sortWithinPartitions("key", "doc_id", "start").mapInArrow(
-        lambda batches: spans(_whole_keys(batches)), spark_type(_SPAN)
-    )
-    if not found.where("crowded").head(1):
-        return whole.unionByName(cold)
-    single = staged(texts(True).mapInArrow(hashed, spark_type(_HASHED)), "crowded-windows")
-    earliest = single.groupBy("hash").agg(F.min(F.struct("doc_id", "start")).alias("earliest"))
+    listed = found.where("not whole").groupBy("doc_id").agg(F.collect_list(F.struct("key", "start", "n", "anchor", "crowded")).alias("runs"))
+    candidates = docs.join(listed, "doc_id").select("doc_id", "text", "runs")
+    packed = staged(candidates.mapInArrow(pack, spark_type(_PACKED)), "packed-runs")
+    few = packed.where("packed is not null").repartition("key").sortWithinPartitions("key", "doc_id", "start")
+    cold = few.mapInArrow(lambda batches: spans(_whole_keys(batches)), spark_type(_SPAN))
+    single = packed.where("packed is null").select("key", "doc_id", "start")
+    earliest = single.groupBy("key").agg(F.min(F.struct("doc_id", "start")).alias("earliest"))
     hot = (
-        single.join(earliest, "hash")
+        single.join(earliest, "key")
         .where(F.struct("doc_id", "start") > F.col("earliest"))
         .select("doc_id", "start", (F.col("start") + length).alias("end"))
     )
