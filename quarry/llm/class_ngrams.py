@@ -190,9 +190,10 @@ def score_documents(docs: DataFrame, held_out) -> DataFrame:
     symbols = staged(symbols, "word-symbols")
     end = symbols.where(F.col("word") == END).first()
     end = end["symbol"] if end else size
-    # Within the symbol of a count's magnitude a word has its share of the symbol's tokens.
+    # Within the symbol of a count's magnitude a word has its share of the symbol's tokens;
+    # all words that training has not seen take one place beside those seen once.
     shared = np.zeros(size + RARE)
-    rare = symbols.where(F.col("symbol") >= size).groupBy("symbol").agg(F.count("*").alias("words"), F.sum("n").alias("n"))
+    rare = symbols.where(F.col("symbol") >= size).groupBy("symbol").agg(F.count_if(F.col("n") > 0).alias("words"), F.sum("n").alias("n"))
     for row in rare.collect():
         shared[row["symbol"]] = np.log10(row["words"] + 1 if row["symbol"] == size else row["n"])
     known = (

@@ -182,14 +182,15 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     """Per row: doc_id, counts and digest of the well-formed items, and
     ``found``: all spans as (start, kind, end) in order, kinds by their place in KINDS.
 
-    A null text is empty.  doc_id must be unique and not null; other columns are ignored.
+    A null text is empty.  Repeated rows of a doc_id must be equal; rows without
+    one get their well-formed items only.  Other columns are ignored.
     """
     scanned = staged(find_mentions(docs), "personal-mentions")
     mentions = scanned.select("doc_id", F.inline("mentions"))
     more = (
         mentions.where("kind < 0").join(score_instances(mentions), "item")
         .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("start", F.col("found").cast("int").alias("kind"), "end")).alias("more"))
+        .agg(F.collect_set(F.struct("start", F.col("found").cast("int").alias("kind"), "end")).alias("more"))
     )
     formed = F.transform(
         F.filter("mentions", lambda m: m["kind"] >= 0), lambda m: F.struct(m["start"], m["kind"], m["end"]).cast(_SPAN)
@@ -209,16 +210,22 @@ def mask_text(text: str, starts: list[int], kinds: list[int], ends: list[int]) -
 
 
 def mask_personal_data(docs: DataFrame) -> DataFrame:
-    """``docs`` with every span in ``text`` replaced by its kind, as in ``<email>``."""
+    """``docs`` with every span in ``text`` replaced by its kind, as in ``<email>``.
+
+    Repeated rows of a doc_id must be equal, and all stay.  Rows without a doc_id
+    are told apart by their texts.
+    """
 
     @F.pandas_udf("string")
     def masked(text: pd.Series, starts: pd.Series, kinds: pd.Series, ends: pd.Series) -> pd.Series:
         rows = zip(text, starts, kinds, ends)
         return pd.Series([t if s is None else mask_text(t, s, k, e) for t, s, k, e in rows], dtype=object)
 
-    spans = find_personal_data(docs).where(F.size("found") > 0).select(F.col("doc_id").alias("_id"), "found")
-    joined = docs.join(spans, docs["doc_id"] == spans["_id"], "left")
-    joined = joined.withColumn("text", masked("text", "found.start", "found.kind", "found.end"))
+    key = F.coalesce(docs["doc_id"].cast("long"), F.xxhash64(docs["text"]))
+    found = find_personal_data(docs.select(key.alias("doc_id"), docs["text"])).where(F.size("found") > 0)
+    spans = found.groupBy(F.col("doc_id").alias("_id")).agg(F.first("found").alias("_found"))
+    joined = docs.join(spans, key == spans["_id"], "left")
+    joined = joined.withColumn("text", masked("text", "_found.start", "_found.kind", "_found.end"))
     if "n_chars" in docs.columns:
         joined = joined.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
     return joined.select(*docs.columns)

@@ -6,6 +6,7 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from quarry.llm.page_text import main_text
 from quarry.llm.personal_data import KINDS, find_formed, find_personal_data, mask_personal_data, mask_text
@@ -98,3 +99,13 @@ def test_page_text(spark, copies):
     assert (got[50].text, got[51].text, got[52].text) == ("", "", "Plain text only")
     assert got[61].text == "Story number 1 is unlike all others 1" and got[61].n_chars == len(got[61].text)
     assert main_text(pages.limit(0)).count() == 0
+
+
+def test_rows_that_repeat_or_lack_an_id_are_masked_once(spark):
+    """Made-up addresses; one text stands twice, two have no id."""
+    rows = [(1, "write to ada@mail.example"), (1, "write to ada@mail.example"), (None, "or bo@mail.example"), (None, None), (None, "no one"), (2, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("found", F.lit("x"))
+    masked = sorted(((r.doc_id, r.text) for r in mask_personal_data(docs).collect()), key=repr)
+    expected = [(i, t and t.replace("ada@mail.example", "<email>").replace("bo@mail.example", "<email>")) for i, t in rows]
+    assert masked == sorted(expected, key=repr)
+    assert mask_personal_data(docs.limit(0)).count() == 0

@@ -53,6 +53,17 @@ def test_scores_of_repeated_rows_and_missing_ids(spark):
     assert sorted((r.doc_id or 0, r.n_tokens, r.train_tokens) for r in got) == [(0, 1, 10), (0, 3, 10), (1, 3, 10), (1, 3, 10)]
 
 
+def test_held_out_texts_teach_nothing(spark):
+    rows = made_up(2)
+    held = F.col("doc_id") % 5 == 0
+    score = lambda rows: {
+        r.doc_id: r.score
+        for r in class_ngrams.score_documents(spark.createDataFrame(rows, "doc_id long, text string"), held).collect() if r.doc_id % 5
+    }
+    changed = [(i, f"other{i} words{i} noun1 " * 30 if i % 5 == 0 else text) for i, text in rows]
+    assert score(changed) == pytest.approx(score(rows))
+
+
 def test_exchange_finds_turns():
     """Symbols 0-9 are always followed by 10-19 and the reverse."""
     bigrams = np.zeros((20, 20))
