@@ -16,12 +16,15 @@ Every draw comes from hashes of keys, so reruns agree.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.staging import staged, table, words
 
 BLOCK_DOCUMENTS = 1000
+SHARD_BYTES = 128 << 20
 
 
 def source_targets(
@@ -137,15 +140,29 @@ def mixing_plan(docs: DataFrame, depth: int = 4, seed: int = 17) -> DataFrame:
     return whole.select(*columns).unionByName(last.select(*columns))
 
 
-def mixed_documents(docs: DataFrame, depth: int = 4, seed: int = 17) -> DataFrame:
+def shard_depth(docs: DataFrame) -> int:
+    """Halvings that bring the mix, one and a half times ``docs``, to shards of about ``SHARD_BYTES`` of text."""
+    total = docs.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
+    return max(0, math.ceil(math.log2(max(1, 1.5 * total / SHARD_BYTES))))
+
+
+def mixed_documents(docs: DataFrame, depth: int | None = None, seed: int = 17) -> DataFrame:
     """The mix itself: the columns of ``docs``, one row per copy taken, in
-    2 ** depth shuffled output shards."""
+    2 ** depth shuffled output shards, by default as many as the data need.
+
+    Each shard is one task: Spark deals rows by a key's hash, so every shard
+    gets a number whose hash leads to a task of its own.
+    """
+    depth = shard_depth(docs) if depth is None else depth
+    shards = 2**depth
     plan = mixing_plan(docs, depth, seed).where(F.size("shards") > 0)
     copies = plan.select(F.col("doc_id").alias("_id"), F.posexplode("shards").alias("_copy", "_shard"))
+    task = F.pmod(F.hash("id"), F.lit(shards))
+    seats = docs.sparkSession.range(40 * shards).groupBy(task.alias("_shard")).agg(F.min("id").alias("_seat"))
     return (
-        docs.join(copies, docs["doc_id"] == copies["_id"])
-        .repartition(2**depth, "_shard")
-        .sortWithinPartitions("_shard", _draw(seed + 4, "_id", "_copy"))
+        docs.join(copies.join(seats, "_shard"), docs["doc_id"] == copies["_id"])
+        .repartition(shards, "_seat")
+        .sortWithinPartitions("_seat", _draw(seed + 4, "_id", "_copy"))
         .select(*docs.columns)
     )
 

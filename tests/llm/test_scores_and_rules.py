@@ -175,3 +175,13 @@ def test_tokens(spark):
     assert byte_bpe.encode_documents(docs.limit(0), ranks).count() == 0
     place = byte_bpe.PerfectHash(list(ranks))
     assert len({place(token) for token in ranks}) == len(ranks)
+
+
+def test_shards_grow_with_the_data(spark, monkeypatch):
+    docs = spark.createDataFrame([(i, "word " * 50, "ab"[i % 2]) for i in range(8000)], "doc_id long, text string, source string")
+    assert source_mixing.shard_depth(docs) == source_mixing.shard_depth(docs.limit(0)) == 0
+    monkeypatch.setattr(source_mixing, "SHARD_BYTES", 400_000)
+    assert source_mixing.shard_depth(docs.limit(2000)) == 1 and source_mixing.shard_depth(docs) == 3
+    mix = source_mixing.mixed_documents(docs)
+    rows = [r["count"] for r in mix.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(rows) == 8 and max(rows) < 3 * min(rows)  # twelve blocks of about a thousand documents: one or two each
