@@ -4,19 +4,18 @@ P(word | previous) = P(class | previous class) * P(word | class).
 
 1. ``encode_chunks`` writes the corpus once as chunks of word numbers, each
    chunk with the list of its own words, so later passes touch no text.
-2. Word counts over all training documents come from those lists, and every
-   chunk gets the counts of its words back.
-3. The ``CORE`` most frequent words are symbols of their own; all others share
-   one symbol per order of magnitude of their count.  Symbol bigrams are
-   counted over all training documents.
-4. Exchange clustering moves symbols between classes while the likelihood of
-   the bigrams rises.  The table of bigrams has a fixed largest size, so this
-   happens on the driver; all that grows with the corpus stays in Spark.
+2. Exchange clustering moves the ``CORE`` most frequent words between classes
+   while the likelihood of their bigrams rises.  That table has a fixed size,
+   so it happens on the driver.
+3. Every other training word joins the class whose neighbours are most like
+   its own.  Spark adds up what stands before and after each word in all
+   training documents; this and all else that grows with the corpus stays there.
+4. Class bigrams and each word's share of its class give the scores.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,13 +23,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.arrays import LOWER_BYTE, Sums, text_slices, word_spans
-from quarry.llm.staging import staged, table
+from quarry.llm.arrays import LOWER_BYTE, Sums, list_array, text_slices, word_spans
+from quarry.llm.staging import let, staged, table
 
 CHUNK_BYTES = 12 << 20
 CORE = 400
-RARE = 48  # one symbol for words seen at most once, then one for each doubling of the count
 CLASSES = 40
+OTHER = CLASSES  # in place of a class: words not clustered yet, and in the end those that training has not seen
+SIDES = 2 * (CLASSES + 1)  # what can stand before a word, then what can follow it
 SWEEPS = 4
 END = 1  # the word number hash of the end of a text
 
@@ -83,36 +83,58 @@ def encode_chunks(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(encode, types)
 
 
-def number_symbols(counts: DataFrame) -> tuple[DataFrame, int]:
-    """``counts`` (word, n) with each word's symbol, and how many words have one of their own."""
-    top = [r["word"] for r in counts.where("n > 0").orderBy(F.desc("n"), "word").limit(CORE).collect()]
-    core = counts.sparkSession.createDataFrame(list(enumerate(top)), "place int, word long")
-    level = F.least(F.floor(F.log2(F.greatest("n", F.lit(1)))), F.lit(RARE - 1)).cast("int")
-    numbered = counts.join(F.broadcast(core), "word", "left")
-    return numbered.select("word", "n", F.coalesce("place", level + len(top)).alias("symbol")), len(top)
+def frequent_words(chunks: DataFrame) -> np.ndarray:
+    """The end of a text and the ``CORE`` words used most in training, ordered by hash.
 
+    A chunk counts the words that make up over a 20,000th of it, so that rare ones are not shuffled.
+    """
+    size = F.aggregate("counts", F.lit(0).cast("long"), lambda total, n: total + n)
+    often = let(size, lambda size: F.filter(F.arrays_zip("words", "counts"), lambda w: (w["counts"] * 20_000 > size) & (w["words"] != END)))
+    counts = chunks.select(F.inline(often)).groupBy("words").agg(F.sum("counts").alias("n"))
+    return np.sort(np.array([END] + [r["words"] for r in counts.orderBy(F.desc("n"), "words").limit(CORE).collect()], np.int64))
+
+
+def core_symbols(words: np.ndarray, core: np.ndarray) -> np.ndarray:
+    """Each word's place in ``core``, or ``len(core)``."""
+    place = np.minimum(np.searchsorted(core, words), len(core) - 1)
+    return np.where(core[place] == words, place, len(core))
 
-def _stream(row: dict, end: int) -> tuple[np.ndarray, ...]:
-    """(symbols, counts, previous symbols, sizes) of a chunk's tokens; a text starts after an end."""
+
+def _row(batch: pa.RecordBatch, row: int) -> dict:
+    """One chunk's lists as NumPy arrays."""
+    out = {}
+    for name, column in zip(batch.schema.names, batch.columns):
+        value = column[row]
+        out[name] = value.values.to_numpy(zero_copy_only=False) if isinstance(value, pa.ListScalar) else value.as_py()
+    return out
+
+
+def _tokens(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(each token's place in the chunk's words, where texts start, which tokens are for training)."""
     sizes = row["sizes"]
     tokens = np.frombuffer(pa.decompress(row["tokens"], int(sizes.sum()) * 4, "zstd", asbytes=True), "<i4")
-    symbol = row["symbols"].astype(np.int64)[tokens]
+    return tokens, np.cumsum(sizes) - sizes, np.repeat(~np.array(row["held_out"], bool), sizes)
+
+
+def _before(symbol: np.ndarray, starts: np.ndarray, end: int) -> np.ndarray:
+    """The symbol before each token; a text starts after an end."""
     before = np.empty_like(symbol)
     before[1:] = symbol[:-1]
-    before[np.cumsum(sizes) - sizes] = end
-    return symbol, row["known"][tokens], before, sizes
+    before[starts] = end
+    return before
 
 
-def count_bigrams(chunks: DataFrame, size: int, end: int) -> np.ndarray:
-    """How often each symbol follows each other one in the training documents."""
+def count_bigrams(chunks: DataFrame, symbols: Callable[[dict], np.ndarray], size: int, end: int) -> np.ndarray:
+    """How often each of ``size`` symbols follows each other one in the training
+    documents; ``symbols`` gives the symbol of every word of a chunk."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(size * size, np.int64)
         for batch in batches:
             for row in range(len(batch)):
                 values = _row(batch, row)
-                symbol, _, before, sizes = _stream(values, end)
-                train = np.repeat(~np.array(values["held_out"], bool), sizes)
-                total += np.bincount(before[train] * size + symbol[train], minlength=size * size)
+                tokens, starts, train = _tokens(values)
+                symbol = symbols(values).astype(np.int64)[tokens]
+                total += np.bincount(_before(symbol, starts, end)[train] * size + symbol[train], minlength=size * size)
         pair = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(pair), pa.array(total[pair])], names=["pair", "n"])
 
@@ -122,23 +144,17 @@ def count_bigrams(chunks: DataFrame, size: int, end: int) -> np.ndarray:
     return out.reshape(size, size)
 
 
-def _row(batch: pa.RecordBatch, row: int) -> dict:
-    """One chunk's lists as NumPy arrays."""
-    out = {}
-    for name, column in zip(batch.schema.names, batch.columns):
-        value = column[row]
-        out[name] = value.values.to_numpy(zero_copy_only=False) if isinstance(value, pa.ListScalar) else value.as_py()
-    return out
-
-
 def exchange_classes(bigrams: np.ndarray, classes: int = CLASSES) -> np.ndarray:
-    """Class of every symbol: each in turn moves to where the likelihood of the bigrams is highest."""
+    """Class of every symbol but the last: each in turn moves to where the likelihood of the bigrams is highest.
+
+    The last symbol stands for all other words and stays alone in class ``classes``.
+    """
     entropy = lambda x: x * np.log(np.maximum(x, 1))
     volume = bigrams.sum(axis=0) + bigrams.sum(axis=1)
-    order = np.argsort(-volume, kind="stable")
-    member = np.empty(len(bigrams), np.int64)
-    member[order] = np.arange(len(bigrams)) % classes
-    one = np.eye(classes)
+    order = np.argsort(-volume[:-1], kind="stable")
+    member = np.full(len(bigrams), classes)
+    member[order] = np.arange(len(order)) % classes
+    one = np.eye(classes + 1)
     for _ in range(SWEEPS):
         moved = 0
         for w in order[volume[order] > 0]:
@@ -153,7 +169,7 @@ def exchange_classes(bigrams: np.ndarray, classes: int = CLASSES) -> np.ndarray:
             cell = np.diag(table_)
             gain += entropy(cell + after + before + self_) - entropy(cell + after) - entropy(cell + before) + entropy(cell)
             gain -= entropy(rows + bigrams[w].sum()) - entropy(rows) + entropy(columns + bigrams[:, w].sum()) - entropy(columns)
-            best = int(np.argmax(gain))
+            best = int(np.argmax(gain[:classes]))
             if gain[best] > gain[member[w]] + 1e-9:
                 member[w] = best
                 moved += 1
@@ -162,15 +178,85 @@ def exchange_classes(bigrams: np.ndarray, classes: int = CLASSES) -> np.ndarray:
     return member
 
 
-def class_model(bigrams: np.ndarray, member: np.ndarray) -> np.ndarray:
-    """log10 P(symbol | previous symbol), smoothed with the classes' own shares."""
-    held = np.eye(CLASSES)[member]
+def side_weights(bigrams: np.ndarray, member: np.ndarray) -> np.ndarray:
+    """log P(neighbour | class) for each of the ``SIDES`` and each class, smoothed with the neighbours' own shares."""
+    held = np.eye(CLASSES + 1)[member]
     pairs = held.T @ bigrams @ held
-    share = (pairs.sum(axis=0) + 1) / (pairs.sum() + CLASSES)
+    sides = []
+    for counts in (pairs, pairs.T):
+        share = (counts.sum(axis=1) + 1) / (counts.sum() + CLASSES + 1)
+        sides.append(np.log((counts + 10 * share[:, None]) / (counts.sum(axis=0) + 10))[:, :CLASSES])
+    return np.concatenate(sides)
+
+
+def count_sides(chunks: DataFrame, core: np.ndarray, member: np.ndarray) -> DataFrame:
+    """(word, sides) for every training word of a chunk: how often each of the
+    ``SIDES`` stands beside it, as count * SIDES + side."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(len(batch)):
+                values = _row(batch, row)
+                tokens, starts, train = _tokens(values)
+                near = member[core_symbols(values["words"], core)][tokens]
+                end = member[core_symbols(np.array([END]), core)[0]]
+                after = np.append(near[1:], end)
+                after[starts[1:] - 1] = end
+                key = tokens[train].astype(np.int64) * SIDES
+                key, n = np.unique(np.concatenate([key + _before(near, starts, end)[train], key + SIDES // 2 + after[train]]), return_counts=True)
+                word, first = np.unique(key // SIDES, return_index=True)
+                sides = list_array(n * SIDES + key % SIDES, np.diff(np.append(first, len(key))))
+                yield pa.RecordBatch.from_arrays([pa.array(values["words"][word]), sides], names=["word", "sides"])
+
+    return chunks.mapInArrow(count, "word long, sides array<long>")
+
+
+def assign_classes(chunks: DataFrame) -> DataFrame:
+    """(word, n, class) for every word of the training documents."""
+    core = frequent_words(chunks)
+    end = int(core_symbols(np.array([END]), core)[0])
+    bigrams = count_bigrams(chunks, lambda row: core_symbols(row["words"], core), len(core) + 1, end)
+    member = exchange_classes(bigrams)
+    weights = side_weights(bigrams, member)
+
+    def choose(words: np.ndarray, sides: np.ndarray) -> pa.RecordBatch:
+        symbol = core_symbols(words, core)
+        best = np.where(symbol < len(core), member[symbol], np.argmax(sides @ weights, axis=1))
+        n = sides[:, : SIDES // 2].sum(axis=1).astype(np.int64)
+        return pa.RecordBatch.from_arrays([pa.array(words), pa.array(n), pa.array(best.astype(np.int32))], names=["word", "n", "class"])
+
+    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words, sides = np.zeros(0, np.int64), np.zeros((0, SIDES))
+        for batch in batches:
+            if not len(batch):
+                continue
+            # Rows come in order of their word; the last word may go on in the next batch.
+            found = np.concatenate([words, batch.column(0).to_numpy()])
+            words, place = np.unique(found, return_inverse=True)
+            sizes = np.diff(batch.column(1).offsets.to_numpy())
+            packed = batch.column(1).flatten().to_numpy()
+            cell = np.repeat(place[len(found) - len(batch) :], sizes) * SIDES + packed % SIDES
+            total = np.bincount(cell, packed // SIDES, len(words) * SIDES).reshape(-1, SIDES)
+            total[: len(sides)] += sides
+            yield choose(words[:-1], total[:-1])
+            words, sides = words[-1:], total[-1:]
+        yield choose(words, sides)
+
+    rows = count_sides(chunks, core, member).repartition("word").sortWithinPartitions("word")
+    return rows.mapInArrow(assign, "word long, n long, class int")
+
+
+def class_model(pairs: np.ndarray, volume: np.ndarray, single: np.ndarray) -> np.ndarray:
+    """log10 of what a word's count is multiplied by, for each previous and each own class.
+
+    ``pairs`` counts class bigrams, ``volume`` the tokens of each class and
+    ``single`` its words seen once: so many tokens, and one more, are set aside
+    for words that training has not seen, which share the last row and column.
+    """
+    share = (pairs.sum(axis=0) + 1) / (pairs.sum() + len(pairs))
     follow = (pairs + 10 * share) / (pairs.sum(axis=1, keepdims=True) + 10)
-    count = bigrams.sum(axis=0) + 1
-    emit = count / np.bincount(member, count, CLASSES)[member]
-    return np.log10(follow[member][:, member] * emit)
+    aside = single + 1
+    follow = np.vstack([follow, aside / aside.sum() @ follow])
+    return np.log10(np.column_stack([follow / (volume + aside), follow @ (aside / (volume + aside))]))
 
 
 def score_documents(docs: DataFrame, held_out) -> DataFrame:
@@ -183,39 +269,35 @@ def score_documents(docs: DataFrame, held_out) -> DataFrame:
     """
     rows = docs.select(docs["doc_id"].cast("long"), "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
     chunks = staged(encode_chunks(rows), "encoded-chunks")
-    listed = chunks.select("chunk", F.posexplode(F.arrays_zip("words", "counts")).alias("at", "w")).select("chunk", "at", "w.*")
-    counts = staged(listed.groupBy(F.col("words").alias("word")).agg(F.sum("counts").alias("n")), "word-counts")
-    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.when(F.col("n") > 0, 1))).first()
-    symbols, size = number_symbols(counts)
-    symbols = staged(symbols, "word-symbols")
-    end = symbols.where(F.col("word") == END).first()
-    end = end["symbol"] if end else size
-    # Within the symbol of a count's magnitude a word has its share of the symbol's tokens;
-    # all words that training has not seen take one place beside those seen once.
-    shared = np.zeros(size + RARE)
-    rare = symbols.where(F.col("symbol") >= size).groupBy("symbol").agg(F.count_if(F.col("n") > 0).alias("words"), F.sum("n").alias("n"))
-    for row in rare.collect():
-        shared[row["symbol"]] = np.log10(row["words"] + 1 if row["symbol"] == size else row["n"])
+    classes = staged(assign_classes(chunks), "word-classes")
+    volume, single, words = np.zeros(CLASSES), np.zeros(CLASSES), 0
+    for row in classes.groupBy("class").agg(F.sum("n").alias("n"), F.count_if(F.col("n") == 1).alias("single"), F.count("*").alias("words")).collect():
+        volume[row["class"]], single[row["class"]] = row["n"], row["single"]
+        words += row["words"]
+    total = int(volume.sum())
+    listed = chunks.select("chunk", F.posexplode("words").alias("at", "word")).join(classes, "word", "left")
     known = (
-        listed.select("chunk", "at", F.col("words").alias("word")).join(symbols, "word")
-        .groupBy("chunk").agg(F.array_sort(F.collect_list(F.struct("at", "n", "symbol"))).alias("w"))
-        .select("chunk", F.col("w.n").alias("known"), F.col("w.symbol").alias("symbols"))
+        listed.groupBy("chunk").agg(F.array_sort(F.collect_list(F.struct("at", F.coalesce("n", F.lit(0)).alias("n"), F.coalesce("class", F.lit(OTHER)).alias("class")))).alias("w"))
+        .select("chunk", F.col("w.n").alias("known"), F.col("w.class").alias("classes"))
     )
     chunks = staged(chunks.drop("counts", "words").join(known, "chunk"), "counted-chunks")
-    bigrams = count_bigrams(chunks, size + RARE, end)
-    model = class_model(bigrams, exchange_classes(bigrams))
+    end = classes.where(F.col("word") == END).first()
+    end = end["class"] if end else OTHER
+    pairs = count_bigrams(chunks, lambda row: row["classes"], CLASSES + 1, end)[:CLASSES, :CLASSES]
+    model = class_model(pairs, volume, single)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(len(batch)):
                 values = _row(batch, row)
-                symbol, count, before, sizes = _stream(values, end)
-                word = np.where(symbol < size, 0.0, np.log10(np.maximum(count, 1)) - shared[symbol])
-                starts = np.cumsum(sizes) - sizes
-                base = np.log10((count + 1) / (total + distinct + 1))
+                tokens, starts, _ = _tokens(values)
+                own, count = values["classes"][tokens], values["known"][tokens]
+                base = np.log10((count + 1) / (total + words + 1))
+                sizes = values["sizes"]
                 columns = [
                     batch["doc_ids"][row].values, np.array(values["held_out"], bool), sizes, np.add.reduceat((count > 0).astype(np.int64), starts),
-                    np.full(len(sizes), total), np.add.reduceat(base, starts), np.add.reduceat(model[before, symbol] + word, starts),
+                    np.full(len(sizes), total), np.add.reduceat(base, starts),
+                    np.add.reduceat(model[_before(own, starts, end), own] + np.log10(np.maximum(count, 1)), starts),
                 ]
                 yield pa.RecordBatch.from_arrays(
                     [c if isinstance(c, pa.Array) else pa.array(c) for c in columns],

@@ -15,6 +15,7 @@ import tiktoken
 from pyspark.sql import functions as F
 
 from quarry.llm import byte_bpe, class_ngrams, line_quality, source_mixing
+from quarry.llm.arrays import LOWER_BYTE, Sums
 
 
 def split(text):
@@ -65,11 +66,40 @@ def test_held_out_texts_teach_nothing(spark):
 
 
 def test_exchange_finds_turns():
-    """Symbols 0-9 are always followed by 10-19 and the reverse."""
-    bigrams = np.zeros((20, 20))
-    bigrams[:10, 10:] = bigrams[10:, :10] = 50
+    """Symbols 0-9 are always followed by 10-19 and the reverse; the last one stands for all other words."""
+    bigrams = np.zeros((21, 21))
+    bigrams[:10, 10:20] = bigrams[10:20, :10] = 50
     member = class_ngrams.exchange_classes(bigrams, 2)
-    assert len(set(member[:10])) == len(set(member[10:])) == 1 and member[0] != member[10]
+    assert len(set(member[:10])) == len(set(member[10:20])) == 1 and member[0] != member[10] and member[20] == 2
+
+
+def test_every_word_joins_a_class(spark, monkeypatch):
+    """Nouns and verbs take turns; with few of them clustered beforehand, the others still join their kind."""
+    monkeypatch.setattr(class_ngrams, "CORE", 12)
+    rng = random.Random(4)
+    near = lambda kind: f"{kind}{min(int(rng.expovariate(0.1)), 59)}"
+    rows = [(i, " ".join(near(kind) for _ in range(40) for kind in ("noun", "verb"))) for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("held_out", F.lit(False)).repartition(4)
+    chunks = class_ngrams.encode_chunks(docs).cache()
+    found = {r.word: r for r in class_ngrams.assign_classes(chunks).collect()}
+    counts = Counter(w for _, text in rows for w in text.split())
+    assert sorted(r.n for r in found.values()) == sorted([*counts.values(), len(rows)])
+    kinds = Counter()
+    for name, n in counts.items():
+        letters = np.frombuffer(name.encode(), np.uint8)
+        word = found[Sums(LOWER_BYTE[letters]).spans(np.array([0]), np.array([len(letters)])).view(np.int64)[0]]
+        assert word.n == n
+        kinds[word["class"], name[:4]] += n
+    assert sum(max(kinds[c, "noun"], kinds[c, "verb"]) for c in {c for c, _ in kinds}) > 0.95 * sum(counts.values())
+
+
+def test_class_model_sums_to_one():
+    """The words of all classes and the place of unseen ones share every context's probability."""
+    rng = np.random.default_rng(3)
+    pairs = rng.integers(0, 50, (5, 5)).astype(float)
+    volume = pairs.sum(axis=0)
+    model = 10 ** class_ngrams.class_model(pairs, volume, np.array([0.0, 3, 1, 0, 7]))
+    assert (model[:, :5] * volume).sum(axis=1) + model[:, 5] == pytest.approx(np.ones(6))
 
 
 def repeated_words(words):
