@@ -8,7 +8,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from quarry.llm.page_text import main_text
+from quarry.llm.page_text import RUN, covered_tokens, main_text
 from quarry.llm.personal_data import KINDS, find_formed, find_personal_data, mask_personal_data, mask_text
 
 FORMS = {
@@ -101,6 +101,28 @@ def test_page_text(spark, copies):
     assert main_text(pages.limit(0)).count() == 0
 
 
+def test_pages_without_a_declared_article(spark):
+    """Copies of a page keep their text, also without an id; what different pages share goes."""
+    notice = " ".join(f"term{i}" for i in range(30))
+    story = lambda i: " ".join(f"story{i}word{k}" for k in range(12))
+    page = lambda i: f"<div>Home News Sport Weather Travel Contact</div><p>{story(i)} {notice} end{i}</p>"
+    rows = [(i, "http://a.example/", f"<p>{story(0)}</p>") for i in (1, 2, 2, None)] + [(10 + i, "http://b.example/", page(i)) for i in range(2)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").withColumn("host", F.lit(1)).withColumn("text", F.lit(1))
+    got = sorted(((r.page_id or 0, r.text) for r in main_text(pages).collect()))
+    assert got == [(0, story(0)), (1, story(0)), (2, story(0)), (2, story(0)), (10, f"{story(0)} end0"), (11, f"{story(1)} end1")]
+
+
+def test_repeated_runs_against_all_pairs(spark):
+    rng = random.Random(11)
+    streams = [("h" if i % 4 else "g", str(i), [rng.choice("ab") for _ in range(rng.randint(0, 40))]) for i in range(24)]
+    streams += [("h", f"menu{i}", list("uvwxyz")) for i in range(30)]
+    got = {r.stream: sorted(r.covered) for r in covered_tokens(spark.createDataFrame(streams, "host string, stream string, tokens array<string>")).collect()}
+    runs = {name: [(host, *tokens[i : i + RUN]) for i in range(len(tokens) - RUN + 1)] for host, name, tokens in streams}
+    for name, own in runs.items():
+        others = {run for other, found in runs.items() if other != name for run in found}
+        assert got.get(name, []) == [i for i, run in enumerate(own) if run in others]
+
+
 def test_rows_that_repeat_or_lack_an_id_are_masked_once(spark):
     """Made-up addresses; one text stands twice, two have no id."""
     rows = [(1, "write to ada@mail.example"), (1, "write to ada@mail.example"), (None, "or bo@mail.example"), (None, None), (None, "no one"), (2, "")]
