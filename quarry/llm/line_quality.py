@@ -198,7 +198,10 @@ def judge_documents(
 
 
 def clean_documents(docs: DataFrame) -> DataFrame:
-    """The documents that pass, with all their columns, without common lines."""
+    """The documents that pass, with all their columns, without common lines.
+
+    Repeated rows of a document all stay; rows without a doc_id go, as no verdict can name them.
+    """
     verdicts = judge_documents(docs).where("kept").select(F.col("doc_id").alias("_id"), "common_lines")
     stripped = F.array_join(
         F.filter(F.split("text", "\n"), lambda line: ~F.array_contains("common_lines", _line_hash(words(line)))), "\n"

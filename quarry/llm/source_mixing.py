@@ -150,9 +150,12 @@ def mixed_documents(docs: DataFrame, depth: int | None = None, seed: int = 17) -
     """The mix itself: the columns of ``docs``, one row per copy taken, in
     2 ** depth shuffled output shards, by default as many as the data need.
 
+    Repeated rows of a doc_id count as one document; rows without a doc_id are left out.
+
     Each shard is one task: Spark deals rows by a key's hash, so every shard
     gets a number whose hash leads to a task of its own.
     """
+    docs = docs.where(docs["doc_id"].isNotNull()).dropDuplicates(["doc_id"])
     depth = shard_depth(docs) if depth is None else depth
     shards = 2**depth
     plan = mixing_plan(docs, depth, seed).where(F.size("shards") > 0)
