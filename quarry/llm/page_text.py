@@ -1,11 +1,12 @@
 """Main text of web pages, from their markup and what their host repeats.
 
-The markup tells the declared article and the parts that never belong to it.
-What it leaves open is decided by the host's suffix array: the token streams of
-its different pages, outside the articles, are cut into suffixes, which Spark
-sorts; suffixes of different pages that agree in ``RUN`` tokens or more are
-neighbours then.  What these repeated stretches cover is boilerplate: whole
-blocks, and stretches of ``LONG`` tokens within a block; unique runs stay.
+Every page passes through the suffix array of its host: the token streams of the
+host's different pages, outside the articles, are cut into suffixes, which Spark
+sorts; the common prefix of neighbours gives the longest string from each place
+on that another page has too.  The markup tells the declared article and the
+parts that never belong to it; in what it leaves open, the repeated strings are
+boilerplate: those that hold a whole block, and ``LONG`` tokens or more within a
+block.  Unique text stays.
 Passages inside a declared article are never removed, however often other
 pages quote them.
 """
@@ -15,7 +16,6 @@ from __future__ import annotations
 import html as references
 import re
 from collections.abc import Iterator
-from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +29,7 @@ from quarry.llm.staging import let, staged, table
 RUN = 6
 LONG = 20
 ARTICLE, OPEN, FRAME, COMMENTS = 0, 1, 2, 3
+ORDER = ["host", "suffix", "stream", "at"]
 
 _TAG = re.compile(
     r"<!--.*?(?:-->|\Z)|<!\[CDATA\[|<[!?][^>]*(?:>|\Z)"
@@ -118,69 +119,103 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     )
 
 
-def repeated_suffixes(suffixes: DataFrame) -> DataFrame:
-    """The (host, suffix) that stand in more than one row of ``suffixes`` (host, suffix, stream).
+def repeated_lengths(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """(begins, length) of the sorted suffixes ``rows`` (host, suffix, stream, at).
 
-    Sorted by all three columns, a suffix that every page has is spread over
-    many tasks.  Each task compares neighbours; its first and last rows also
-    count by themselves, as their neighbours may be in the tasks beside it.
+    ``length`` counts the tokens that a suffix shares with the nearest one of another
+    stream, 0 below ``RUN``; ``begins`` marks where neighbours stop being of one stream.
     """
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def rows(batch: pa.RecordBatch, n: int) -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(np.full(len(batch), n))], names=["host", "suffix", "n"])
-
-        last, first = None, True
-        for batch in batches:
-            if not len(batch):
-                continue
-            if last is None:
-                yield rows(batch.slice(0, 1), 1)
-            else:
-                batch, first = pa.concat_batches([last, batch]), False
-            host, token = batch.column(0), batch.column(1).flatten().to_numpy().reshape(-1, RUN)
-            same = pc.equal(host.slice(1), host.slice(0, len(host) - 1)).to_numpy(zero_copy_only=False) & (token[1:] == token[:-1]).all(axis=1)
-            yield rows(batch.slice(1).filter(pa.array(same)), 2)
-            first = first and len(batch) == 1
-            last = batch.slice(len(batch) - 1)
-        if last is not None and not first:
-            yield rows(last, 1)
-
-    order = ["host", "suffix", "stream"]
-    ordered = suffixes.select(*order).repartitionByRange(*order).sortWithinPartitions(*order)
-    found = ordered.mapInArrow(compare, "host string, suffix array<int>, n long")
-    return found.groupBy("host", "suffix").agg(F.sum("n").alias("n")).where("n > 1").drop("n")
+    n = len(rows)
+    host, suffix, stream = rows.column(0), rows.column(1), rows.column(2)
+    size = pc.list_value_length(suffix).to_numpy(zero_copy_only=False)
+    tokens = np.zeros((n, LONG + 1), np.int32)
+    tokens[np.arange(LONG + 1) < size[:, None]] = suffix.flatten().to_numpy(zero_copy_only=False)
+    differ = tokens[1:] != tokens[:-1]
+    differ[:, LONG] = True
+    common = np.zeros(n + 1, np.int64)
+    common[1:n] = np.minimum(differ.argmax(axis=1), np.minimum(size[1:], size[:-1]))
+    common[1:n] *= pc.equal(host.slice(1), host.slice(0, n - 1)).to_numpy(zero_copy_only=False)
+    common[common < RUN] = 0
+    begins = common[:n] == 0
+    begins[1:] |= pc.not_equal(stream.slice(1), stream.slice(0, n - 1)).to_numpy(zero_copy_only=False)
+    # The least common prefix up to the nearest other stream; the offsets start it anew for each stretch.
+    offset = np.cumsum(begins) * 2 * LONG
+    before = np.minimum.accumulate(common[:n] - offset) + offset
+    after = np.minimum.accumulate((common[1:] + offset)[::-1])[::-1] - offset
+    return begins, np.maximum(before, after)
+
+
+def compare_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(host, suffix, stream, at, length) of the repeated ones of a task's sorted suffixes.
+
+    Those at both ends of the task keep their ``suffix``, repeated or not, as their
+    neighbours may be in the tasks beside it; for the others it is null.
+    """
+    def found(rows: pa.RecordBatch, length: np.ndarray, end: np.ndarray) -> pa.RecordBatch:
+        suffix = pc.if_else(pa.array(end), rows.column(1), pa.scalar(None, rows.column(1).type))
+        columns = [rows.column(0), suffix, *rows.columns[2:4], pa.array(length.astype(np.int32))]
+        return pa.RecordBatch.from_arrays(columns, names=[*ORDER, "length"]).filter(pa.array(end | (length > 0)))
+
+    held, opening = None, True
+    for batch in batches:
+        if not len(batch):
+            continue
+        rows = batch if held is None else pa.concat_batches([held, batch])
+        begins, length = repeated_lengths(rows)
+        starts = np.flatnonzero(begins[1:]) + 1
+        if not len(starts):
+            held = rows
+            continue
+        first, last = (0, max(starts[0] + 1, starts[-1])) if opening else (1, starts[-1])
+        end = opening & (np.arange(first, last) <= starts[0])
+        yield found(rows.slice(first, last - first), length[first:last], end)
+        held, opening = rows.slice(starts[-1] - 1), False
+    if held is not None:
+        yield found(held, repeated_lengths(held)[1], np.ones(len(held), bool))
 
 
 def covered_tokens(streams: DataFrame) -> DataFrame:
-    """(host, stream, covered): where repeated runs begin in the token streams
-    of ``streams`` (host, stream, tokens), a row for each different stream of a host."""
-    numbers = F.transform("tokens", lambda t: F.hash(t))
-    cut = let(numbers, lambda t: F.transform(F.sequence(F.lit(1), F.size(t) - (RUN - 1)), lambda i: F.slice(t, i, RUN)))
-    suffixes = staged(streams.where(F.size("tokens") >= RUN).select("host", "stream", cut.alias("suffixes")), "page-suffixes")
-    repeated = repeated_suffixes(suffixes.select("host", "stream", F.explode(F.array_distinct("suffixes")).alias("suffix")))
-    places = suffixes.select("host", "stream", F.posexplode("suffixes").alias("at", "suffix"))
-    return places.join(repeated, ["host", "suffix"]).groupBy("host", "stream").agg(F.collect_list("at").alias("covered"))
-
+    """(host, stream, covered, runs) of the token streams that share a run with another one.
 
-def unique_blocks(blocks: list[dict], covered: list[int]) -> list[str]:
-    """Texts of the article and of what the repeated runs, which begin at
-    ``covered``, leave of the blocks that the markup does not decide."""
-    gone = {i for at in covered for i in range(at, at + RUN)}
+    ``streams`` (host, stream, tokens) has a row for each different stream of a host.
+    ``covered`` are the places where repeated strings of ``RUN`` tokens or more begin;
+    ``runs`` has each place (at) with their length, up to ``LONG``: longer ones are
+    repeated from the next place on as well.  Sorted by all columns, a suffix that every
+    page has is spread over many tasks.
+    """
+    numbers = F.transform("tokens", lambda t: F.hash(t))
+    cut = let(numbers, lambda t: F.transform(F.sequence(F.lit(1), F.size(t) - (RUN - 1)), lambda i: F.slice(t, i, LONG)))
+    suffixes = streams.where(F.size("tokens") >= RUN).select("host", "stream", F.posexplode(cut).alias("at", "suffix")).select(ORDER)
+    schema = StructType([*suffixes.schema, *StructType.fromDDL("length int")])
+    ordered = suffixes.repartitionByRange(*ORDER).sortWithinPartitions(*ORDER)
+    found = staged(ordered.mapInArrow(compare_neighbours, schema), "page-repeats")
+    ends = found.where("suffix is not null").select(ORDER).distinct().repartition(1).sortWithinPartitions(*ORDER)
+    repeated = found.unionByName(ends.mapInArrow(compare_neighbours, schema)).where("length > 0")
+    runs = F.collect_list(F.struct("at", "length")).alias("runs")
+    return repeated.groupBy("host", "stream").agg(runs).select("host", "stream", F.array_distinct("runs.at").alias("covered"), "runs")
+
+
+def unique_blocks(blocks: list[dict], runs: list[dict]) -> list[str]:
+    """Texts of the article and of what the repeated ``runs`` leave of the blocks
+    that the markup does not decide."""
+    reach: dict[int, int] = {}
+    for run in runs:
+        reach[run["at"]] = max(run["length"], reach.get(run["at"], 0))
     kept, at = [], 0
     for block in blocks:
         if block["zone"] == ARTICLE:
             kept.append(block["text"])
             continue
-        words = block["text"].split(" ")
+        end = at + block["words"]
         if block["zone"] == OPEN:
-            left: list[str] = []
-            for repeated, run in groupby(range(len(words)), lambda i: at + i in gone):
-                run = list(run)
-                if not repeated or len(run) < min(LONG, len(words)):
-                    left += [words[i] for i in run]
-            if left:
+            gone: set[int] = set()
+            for start in range(at - LONG, end):
+                run = range(max(start, at), min(start + reach.get(start, 0), end))
+                if len(run) >= min(LONG, end - at):
+                    gone.update(run)
+            if left := [word for i, word in enumerate(block["text"].split(" "), at) if i not in gone]:
                 kept.append(" ".join(left))
-        at += len(words)
+        at = end
     return kept
 
 
@@ -190,28 +225,28 @@ def main_text(pages: DataFrame) -> DataFrame:
 
     Every row gives one, repeated rows and those without a page_id too; pages
     of a host with equal tokens outside their articles count as one page when
-    repeats are sought.  Other columns are ignored.
+    repeats are sought.  Other columns are ignored.  ``pages`` is read twice,
+    which takes less room than keeping all blocks.
     """
-    outside = F.flatten(F.transform(F.filter("blocks", lambda b: b["zone"] != ARTICLE), lambda b: F.split(b["text"], " ")))
-    parsed = staged(parse_pages(pages), "page-blocks")
-    is_open = F.exists("blocks", lambda b: b["zone"] == OPEN)
-    article = F.filter("blocks", lambda b: b["zone"] == ARTICLE)
-    plain = parsed.where(~is_open).select(
-        "page_id", "url", F.array_join(F.transform(article, lambda b: b["text"]), "\n\n").alias("text")
-    )
-    stream = F.sha2(F.array_join(outside, " "), 256).alias("stream")
-    hosts = parsed.where(is_open).select("host").distinct()
-    streams = parsed.join(hosts, "host", "left_semi").select("host", stream, outside.alias("tokens")).dropDuplicates(["host", "stream"])
-    undecided = parsed.where(is_open).select("*", stream).join(covered_tokens(streams), ["host", "stream"], "left")
+    words = F.flatten(F.transform(F.filter("blocks", lambda b: b["zone"] != ARTICLE), lambda b: F.split(b["text"], " ")))
+    parsed = parse_pages(pages).withColumn("tokens", words)
+    parsed = parsed.withColumn("stream", F.unhex(F.sha2(F.array_join("tokens", " "), 256)))
+    repeats = staged(covered_tokens(parsed.select("host", "stream", "tokens").dropDuplicates(["host", "stream"])), "page-runs")
+    needed = F.transform("blocks", lambda b: F.struct(
+        b["zone"].alias("zone"), F.size(F.split(b["text"], " ")).alias("words"),
+        F.when(b["zone"].isin(ARTICLE, OPEN), b["text"]).alias("text"),
+    ))
+    judged = parsed.select("page_id", "url", "host", "stream", needed.alias("blocks")).join(repeats, ["host", "stream"], "left")
 
     def unique(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())
-            texts = ["\n\n".join(unique_blocks(blocks, covered or [])) for blocks, covered in rows]
+            texts = ["\n\n".join(unique_blocks(blocks, runs or [])) for blocks, runs in rows]
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(texts, pa.string())], names=["page_id", "url", "text"])
 
-    decided = undecided.select("page_id", "url", "blocks", "covered").mapInArrow(unique, plain.schema)
-    return plain.unionByName(decided).withColumn("n_chars", F.char_length("text").cast("long"))
+    schema = StructType([pages.schema["page_id"], pages.schema["url"], *StructType.fromDDL("text string")])
+    texts = judged.select("page_id", "url", "blocks", "runs").mapInArrow(unique, schema)
+    return texts.withColumn("n_chars", F.char_length("text").cast("long"))
 
 
 def page_text(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,7 +8,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from quarry.llm.page_text import RUN, covered_tokens, main_text
+from quarry.llm.page_text import LONG, RUN, covered_tokens, main_text
 from quarry.llm.personal_data import KINDS, find_formed, find_personal_data, mask_personal_data, mask_text
 
 FORMS = {
@@ -123,6 +123,47 @@ def test_repeated_runs_against_all_pairs(spark):
         assert got.get(name, []) == [i for i, run in enumerate(own) if run in others]
 
 
+def test_repeated_lengths_against_all_pairs(spark):
+    """Made-up streams over few words, and more equal ones than an Arrow batch holds: the longest
+    string from each place on that another stream of the host has, in few and in many tasks."""
+    rng = random.Random(5)
+    streams = [("h" if i % 4 else "g", str(i), [rng.choice("ab") for _ in range(rng.randint(0, 60))]) for i in range(30)]
+    streams += [("h", "one word", ["c"] * 70), ("h", "the same word", ["c"] * 9)]
+    frame = spark.createDataFrame(streams, "host string, stream string, tokens array<string>")
+
+    def shared(a, b):
+        return next((n for n, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
+
+    want = {}
+    for host, name, tokens in streams:
+        others = [t[k : k + LONG] for h, other, t in streams if h == host and other != name for k in range(len(t))]
+        longest = [max(shared(tokens[i : i + LONG], o) for o in others) for i in range(len(tokens))]
+        want[name] = {i: n for i, n in enumerate(longest) if n >= RUN}
+    size = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    tasks = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        for rows, parts in ((7, 1), (10_000, 40)):
+            spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", rows)
+            spark.conf.set("spark.sql.shuffle.partitions", parts)
+            got = {name: {} for name in want}
+            for row in covered_tokens(frame).collect():
+                for at, length in sorted(row.runs):
+                    got[row.stream][at] = length
+            assert got == want
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", size)
+        spark.conf.set("spark.sql.shuffle.partitions", tasks)
+
+
+def test_phrases_in_common_are_no_repeated_passage(spark):
+    """Four phrases of six words, each on another page too, make up a paragraph that no other page has."""
+    phrase = lambda i: " ".join(f"phrase{i}word{k}" for k in range(6))
+    rows = [(i, "http://a.example/", f"<p>{phrase(i)} and page {i} goes on by itself</p>") for i in range(4)]
+    rows += [(4, "http://a.example/", f"<p>{' '.join(phrase(i) for i in range(4))}</p>")]
+    got = {r.page_id: r.text for r in main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got[4] == " ".join(phrase(i) for i in range(4))
+
+
 def test_rows_that_repeat_or_lack_an_id_are_masked_once(spark):
     """Made-up addresses; one text stands twice, two have no id."""
     rows = [(1, "write to ada@mail.example"), (1, "write to ada@mail.example"), (None, "or bo@mail.example"), (None, None), (None, "no one"), (2, "")]
