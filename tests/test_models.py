@@ -258,6 +258,12 @@ def test_saved_vocabularies_count_new_sentences(spark, small_folder, tmp_path):
     assert model.transform(new).first().counts[0] == 2.0
 
 
+def test_saved_vocabularies_count_the_sentences_once(spark, small_folder):
+    """The listed frequencies come from the counts that chose the terms, not from another pass."""
+    listed = sentences.saved_vocabularies(spark, small_folder)
+    assert listed.count() > 0 and not any("sentences.parquet" in file for file in listed.inputFiles())
+
+
 def test_mixed_record_hashing_matches_reference_hash(spark, mid_folder):
     got = {r["record_id"]: (r["indices"], r["values"]) for r in observations.mixed_record_hashing(spark, mid_folder).collect()}
     recs = spark.read.parquet(f"{mid_folder}/mixed_records.parquet").collect()
