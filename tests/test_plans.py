@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import pytest
 
+from quarry.operators.models import persisted
 from quarry.plans import files, numbers, observations, persons, points, sentences, specimens
+from quarry.sources.libsvm import ITEM_PATTERN, densify, sparse_points, valid_points
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "AggregateInPandas", "FlatMapGroupsInPandas", "MapInPandas")
 
@@ -47,3 +49,39 @@ def test_python_only_after_reducing_to_distinct_names(spark, small_folder):
     # Plan text lists the root first: an aggregate below the Python node means
     # rows were reduced to distinct names before normalisation.
     assert plan.find("HashAggregate", python_at) > python_at
+
+
+def test_point_lines_are_parsed_once(spark, small_folder):
+    """Leaving out invalid lines does not parse every line again."""
+    plan = plan_text(valid_points(spark, small_folder, "multiclass"))
+    assert plan.count(ITEM_PATTERN) == 1
+
+
+def test_shared_rows_are_cached_once(spark, tmp_path):
+    """A job reuses the lines and vectors that its caller cached, and leaves them cached."""
+    lines = [("points/multiclass/a.txt", i, f"{i % 3} 1:{i} 3:0.5") for i in range(6)]
+    spark.createDataFrame(lines, "path string, line_no int, line string").write.parquet(f"{tmp_path}/point_lines.parquet")
+
+    def parsed():
+        return valid_points(spark, str(tmp_path), "multiclass")
+
+    def cached(df):
+        return df.storageLevel.useMemory
+
+    with points.point_set(spark, str(tmp_path), "multiclass"):
+        assert cached(parsed()) and cached(sparse_points(parsed(), 3))
+        with persisted(parsed()):
+            pass
+        assert cached(parsed())
+    assert not cached(parsed()) and not cached(sparse_points(parsed(), 3))
+
+
+def test_dense_points_of_full_and_partial_lines(spark):
+    rows = [("a", 1, 0.0, [0, 1, 2], [5.0, 0.0, 7.0]), ("a", 2, 1.0, [1], [3.0]), ("a", 3, 1.0, [], [])]
+    schema = "path string, line_no int, label double, indices array<int>, values array<double>"
+    dense = {r.line_no: r for r in densify(spark.createDataFrame(rows, schema), 3).collect()}
+    assert {k: r.x for k, r in dense.items()} == {1: [5.0, 0.0, 7.0], 2: [0.0, 3.0, 0.0], 3: [0.0, 0.0, 0.0]}
+    assert all(r.features.toArray().tolist() == r.x for r in dense.values())
+    wide = spark.createDataFrame([("a", 1, 0.0, [0, 1, 3], [1.0, 2.0, 3.0])], schema)
+    with pytest.raises(Exception, match="more than 3 features: a line 1"):
+        densify(wide, 3).collect()
