@@ -264,6 +264,32 @@ def test_saved_vocabularies_count_the_sentences_once(spark, small_folder):
     assert listed.count() > 0 and not any("sentences.parquet" in file for file in listed.inputFiles())
 
 
+def test_saved_vocabularies_share_the_distinct_sentences(spark, tmp_path, monkeypatch):
+    """The models are fitted on the sentences that were merged for the counts, and nothing stays cached."""
+    # Sentences made up for the test: one delivered twice, one without text, one empty, one with repeated spaces.
+    rows = [(1, "b a"), (1, "b a"), (2, "A  b b"), (3, None), (4, ""), (5, "c")]
+    spark.createDataFrame(rows, "sentence_id bigint, text string").write.parquet(f"{tmp_path}/sentences.parquet")
+
+    def cached():
+        return sentences.sentences(spark, str(tmp_path), ("sentence_id", "text")).storageLevel.useMemory
+
+    def watched(job):
+        def run(*args, **kwargs):
+            shared.append(cached())
+            return job(*args, **kwargs)
+        return run
+
+    shared = []
+    for job in (sentences.count_vectors, sentences.sentence_topics):
+        monkeypatch.setattr(sentences, job.__name__, watched(job))
+    listed = sentences.saved_vocabularies(spark, str(tmp_path), str(tmp_path / "models"))
+    assert shared == [True, True] and not cached()
+    assert sorted(tuple(r) for r in listed.collect()) == [
+        ("sentence_count_vectors", 0, "b", 2, 3), ("sentence_count_vectors", 1, "", 2, 2),
+        ("sentence_count_vectors", 2, "a", 2, 2), ("sentence_lda_topics", 0, "b", 2, 3), ("sentence_lda_topics", 1, "a", 2, 2),
+    ]
+
+
 def test_mixed_record_hashing_matches_reference_hash(spark, mid_folder):
     got = {r["record_id"]: (r["indices"], r["values"]) for r in observations.mixed_record_hashing(spark, mid_folder).collect()}
     recs = spark.read.parquet(f"{mid_folder}/mixed_records.parquet").collect()
