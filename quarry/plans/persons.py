@@ -370,9 +370,10 @@ def line_names(spark: SparkSession, folder: str) -> DataFrame:
         .when((ext == "csv") & (F.col("line_no") != 1), csv_name)
         .when(ext == "txt", txt_name)
     )
-    return lines.select(
-        source.alias("source"), path_file_date(F.col("path")).alias("file_date"),
-        strip_whitespace(name).alias("name"),
+    # Copies of a line give the same name: merging names, Spark need not exchange the lines.
+    names = lines.select("path", "line_no", strip_whitespace(name).alias("name")).distinct()
+    return names.select(
+        source.alias("source"), path_file_date(F.col("path")).alias("file_date"), "name",
     ).where(F.col("source").isNotNull() & F.col("name").isNotNull() & (F.col("name") != ""))
 
 

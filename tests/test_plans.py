@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from quarry.operators.models import persisted
@@ -51,6 +53,28 @@ def test_python_only_after_reducing_to_distinct_names(spark, small_folder):
     assert plan.find("HashAggregate", python_at) > python_at
 
 
+def test_names_are_exchanged_without_their_lines(spark, small_folder):
+    plan = plan_text(persons.person_name_counts(spark, small_folder))
+    keys = re.findall(r"Exchange hashpartitioning\((.*)", plan)
+    assert any("path#" in key for key in keys) and not any("line#" in key for key in keys)
+
+
+def test_name_counts_of_odd_lines(spark, tmp_path):
+    """Copies of a line count once, equal lines of a file each; lines without a name do not count."""
+    # Names made up for the test.
+    files = {
+        "people/dt=2026-01-01/a.json": ['{"name": "Jos\u00e9"}', '{"name": "Jos\u00e9"}', '{"name": null}', '{"name": 5}', "{", ""],
+        "people/dt=2026-01-01/b.csv": ["name;age", ' "JOSE\u0301" ;3', ";4", "Ann;"],
+        "people/dt=2026-01-01/c.txt": ["ann,5", " ,6", ""],
+        "employees/dt=2026-01-01/d.json": ['{"name": " ann ", "salary": 1}'],
+        "other/e.log": ["ann,7"],
+    }
+    lines = [(path, i, line) for path, text in files.items() for i, line in enumerate(text, 1)]
+    spark.createDataFrame(lines + lines[:8], "path string, line_no int, line string").write.parquet(f"{tmp_path}/person_lines.parquet")
+    found = persons.person_name_counts(spark, str(tmp_path)).collect()
+    assert sorted(tuple(r) for r in found) == [("ann", 3, 3), ("jos\u00e9", 3, 2)]
+
+
 def test_point_lines_are_parsed_once(spark, small_folder):
     """Leaving out invalid lines does not parse every line again."""
     plan = plan_text(valid_points(spark, small_folder, "multiclass"))
