person_name_counts: normalise each distinct name once, not every line

Symptom: the scan of the person lines ran Python for each line, although only distinct names need normalising.
Evidence: the plan had a second Python step below all exchanges. The optimizer had moved the filter for empty normalised names down to the scan, where it parsed and normalised the name of each of 2,048,079 lines.
Fix: the filter is gone. Empty names are dropped before they are normalised, and normalising never empties a name.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 761 -> 562 s, shuffle 0.60 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 50 -> 28 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 4002 -> 2646 s, shuffle 3.41 -> 3.41 GB, spill 2.50 -> 2.50 GB, read 0.84 -> 0.84 GB, longest task 146 -> 74 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 1 GB of input CPU 759 -> 568 s, shuffle 0.60 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 47 -> 29 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -387,10 +387,11 @@ def person_name_counts(spark: SparkSession, folder: str) -> DataFrame:
 
     Rows are first counted per exact (name, source), which collapses the
     skewed names map-side; only those distinct names pass through the
-    Python normaliser.
+    Python normaliser.  No name has an empty key, as none is empty itself; a
+    filter on the key would normalise the name of every line in the scan.
     """
     per_raw = line_names(spark, folder).groupBy("name", "source").agg(F.count(F.lit(1)).alias("n"))
-    keyed = per_raw.select(name_key(F.col("name")).alias("name_key"), "source", "n").where(F.col("name_key") != "")
+    keyed = per_raw.select(name_key(F.col("name")).alias("name_key"), "source", "n")
     return keyed.groupBy("name_key").agg(
         F.sum("n").cast("bigint").alias("records"),
         F.countDistinct("source").cast("int").alias("sources"),

@@ -51,6 +51,7 @@ def test_python_only_after_reducing_to_distinct_names(spark, small_folder):
     # Plan text lists the root first: an aggregate below the Python node means
     # rows were reduced to distinct names before normalisation.
     assert plan.find("HashAggregate", python_at) > python_at
+    assert plan.count("ArrowEvalPython") == 1
 
 
 def test_names_are_exchanged_without_their_lines(spark, small_folder):
