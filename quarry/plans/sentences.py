term_document_frequency: count a sentence's terms within its row

Symptom: counting in how many sentences a term occurs shuffled several times the text, as every term travelled with its sentence's id.
Evidence: over ten times the sentences of sf0.1 the grouping by sentence and term wrote 7,237,665 rows and 116 of the job's 171 MB of shuffle.
Fix: each sentence's tokens are sorted in its row, where a term's count is the length of its run. Only the totals per term are exchanged, and the tokens are no longer split a second time in the scan for a filter on empty lists.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 471 -> 315 s, shuffle 1.82 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 789 -> 151 MB; at 6 GB of input CPU 2348 -> 1350 s, shuffle 10.75 -> 3.10 GB, spill 6.60 -> 0.00 GB, read 1.89 -> 1.89 GB, longest task 33 -> 30 s, peak JVM execution memory of a task 1292 -> 235 MB; with hot keys, at 1 GB of input CPU 492 -> 287 s, shuffle 1.82 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 20 -> 17 s, peak JVM execution memory of a task 789 -> 151 MB.

@@ -46,11 +46,20 @@ def sentence_tokens(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def term_counts(df: DataFrame, tokens: str, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Occurrences per ``(sentence, term)``: ``sentence_id, *keep, term, n``."""
+    """Occurrences per ``(sentence, term)``: ``sentence_id, *keep, term, n``, over rows of one sentence each.
+
+    Among a sentence's sorted tokens each term is one run, whose length is its
+    count, so that no token has to leave its row to be counted.
+    """
+    starts = F.transform("_sorted", lambda t, i: F.when((i == 0) | ~t.eqNullSafe(F.get("_sorted", i - 1)), i))
+    runs = F.transform("_starts", lambda start, k: F.struct(
+        F.get("_sorted", start).alias("term"),
+        (F.coalesce(F.get("_starts", k + 1), F.size("_sorted")) - start).cast("bigint").alias("n"),
+    ))
     return (
-        df.select("sentence_id", *keep, F.explode(tokens).alias("term"))
-        .groupBy("sentence_id", *keep, "term")
-        .agg(F.count(F.lit(1)).alias("n"))
+        df.select("sentence_id", *keep, F.sort_array(tokens).alias("_sorted"))
+        .withColumn("_starts", F.array_compact(starts))
+        .select("sentence_id", *keep, F.inline(runs))
     )
 
 

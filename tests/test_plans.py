@@ -54,6 +54,27 @@ def test_python_only_after_reducing_to_distinct_names(spark, small_folder):
     assert plan.count("ArrowEvalPython") == 1
 
 
+def test_terms_are_counted_within_their_sentence(spark, small_folder):
+    """Only the merging of redelivered sentences and the totals per term exchange rows."""
+    plan = plan_text(sentences.term_document_frequency(spark, small_folder))
+    assert plan.count("Exchange hashpartitioning") == 2
+
+
+def test_term_frequencies_of_odd_sentences(spark, tmp_path):
+    # Sentences made up for the test: one delivered twice, one without text, one empty, one with repeated spaces.
+    rows = [(1, "b a B"), (1, "b a B"), (2, " A  b b\t"), (3, None), (4, ""), (5, "  "), (6, "c")]
+    spark.createDataFrame(rows, "sentence_id bigint, text string").write.parquet(f"{tmp_path}/sentences.parquet")
+    found = sentences.term_document_frequency(spark, str(tmp_path)).collect()
+    assert sorted(tuple(r) for r in found) == [("a", 2, 2), ("b", 2, 4), ("c", 1, 1)]
+
+
+def test_term_counts_keep_columns_and_null_tokens(spark):
+    rows = [(1, "x", ["b", None, "a", "b", None]), (2, None, ["a"]), (3, "x", []), (4, "x", None)]
+    df = spark.createDataFrame(rows, "sentence_id bigint, label string, tokens array<string>")
+    counts = {tuple(r) for r in sentences.term_counts(df, "tokens", ("label",)).collect()}
+    assert counts == {(1, "x", None, 2), (1, "x", "a", 1), (1, "x", "b", 2), (2, None, "a", 1)}
+
+
 def test_names_are_exchanged_without_their_lines(spark, small_folder):
     plan = plan_text(persons.person_name_counts(spark, small_folder))
     keys = re.findall(r"Exchange hashpartitioning\((.*)", plan)
